@@ -9,7 +9,7 @@ from tests.oracle import assert_same, duck
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_current_sales_matches_sql(spark, scale):
-    root = data_root(scale) if scale != "odd" else data_root("odd")
+    root = data_root(scale)
     assert_same(sales.current_sales(spark, root), duck(root), sales.CURRENT_SALES_SQL)
 
 
@@ -19,5 +19,6 @@ def test_current_sales_matches_sql(spark, scale):
     (sales.sales_summary, sales.SALES_SUMMARY_SQL),
     (sales.rolling_stats, sales.ROLLING_STATS_SQL),
 ])
-def test_metrics_match_sql(spark, root, query, sql):
+def test_metrics_match_sql(spark, query, sql):
+    root = data_root("sf0.001")
     assert_same(query(spark, root), duck(root), sql)
