@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import cells
 from mercato.operators import merge
+from mercato.session import python_tasks
 
 FOLD_SCHEMA = "product_id string, seq long, kind string, accepted boolean, stock_after long"
 
@@ -73,7 +74,8 @@ def stock_fold(events: DataFrame) -> DataFrame:
     """
     ordered = (events.select("product_id", "seq", "kind", "order_id", F.col("quantity").cast("long"),
                              F.col("stock0").cast("long"), F.col("will_return").cast("boolean"))
-               .repartition("product_id").sortWithinPartitions("product_id", "seq"))
+               .repartition(python_tasks(events.sparkSession), "product_id")
+               .sortWithinPartitions("product_id", "seq"))
     return ordered.mapInPandas(_stock_fold, FOLD_SCHEMA)
 
 

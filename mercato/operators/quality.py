@@ -19,7 +19,7 @@ broadcasts that per-file side only when its measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import cells
@@ -79,13 +79,32 @@ def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFr
     return parsed.withColumns(flags)
 
 
+# Medians are taken over numbers scaled to integers by this factor, which keeps the
+# mean of the two middle values exact (six decimals, magnitudes below 4.5e9).
+MEDIAN_SCALE = 10 ** 6
+
+
+def _median_aggs() -> list:
+    kept = F.col("_date_ok") & F.col("_keys_ok")
+    out = []
+    for c in SALES_NUMERIC:
+        scaled = F.when(kept, (F.col(f"_num_{c}") * F.lit(MEDIAN_SCALE)).try_cast("long"))
+        out.append(F.percentile(scaled, F.lit(0.5)).alias(f"_pmed_{c}"))
+    return out
+
+
 def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per sales file with the counts behind every strict check."""
+    """One row per sales file: the counts behind every strict check, and column medians.
+
+    Everything is one aggregation keyed by file (partial aggregation before the
+    shuffle); the medians are exact and cover the file's kept lines.
+    """
     counts = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(~F.col(f"_blank_{c}")).alias(f"nonblank_{c}") for c in SALES_REQUIRED],
         *[F.count_if(F.col(f"_bad_{c}")).alias(f"nonnumeric_{c}") for c in SALES_NUMERIC],
         F.count_if(~F.col("_date_ok")).alias("bad_dates"),
+        *_median_aggs(),
     )
     files = sales_files(upload_files)
     checked = files.join(counts, "file_id", "left").fillna(0, subset=["rows"])
@@ -107,10 +126,17 @@ def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit("missing_column").alias("check_name"), name.alias("column_name"), F.lit(1).cast("long").alias("bad_count")))
     failed = F.when(F.size("missing_columns") > 0, missing_rows).otherwise(
         F.filter(F.array(*problems), lambda p: p["bad_count"] > 0))
+    medians = {f"_median_{c}": (F.col(f"_pmed_{c}").cast("decimal(38,1)") / F.lit(MEDIAN_SCALE))
+               .cast(cells.WIDE_DECIMAL) for c in SALES_NUMERIC}
     return (checked.withColumn("failed_checks", failed)
             .withColumn("accepted", F.size("failed_checks") == 0)
+            .withColumns(medians)
             .select("file_id", "owner_id", "uploaded_at", "file_path", "dataset_name", "rows",
-                    "accepted", "failed_checks"))
+                    "accepted", "failed_checks", *medians))
+
+
+def file_medians(checks: DataFrame) -> DataFrame:
+    return checks.select("file_id", *[f"_median_{c}" for c in SALES_NUMERIC])
 
 
 def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
@@ -120,36 +146,7 @@ def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame)
             .select("file_id", "f.check_name", "f.column_name", "f.bad_count"))
 
 
-def exact_medians(kept: DataFrame) -> DataFrame:
-    """Exact median of every numeric column per file, one row per file.
-
-    Values are counted per (file, column, value) first, so the ordered pass
-    runs over distinct values rather than lines.  The median of an even count
-    is the mean of the two middle values, computed in exact decimals.
-    """
-    long = (kept.select("file_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"_num_{c}").alias("value")) for c in SALES_NUMERIC])).alias("m"))
-        .select("file_id", "m.column", "m.value").where(F.col("value").isNotNull()))
-    counts = long.groupBy("file_id", "column", "value").agg(F.count(F.lit(1)).alias("n"))
-    ordered = Window.partitionBy("file_id", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("cum", F.sum("n").over(ordered))
-    per_col = counts.groupBy("file_id", "column").agg(F.sum("n").alias("total"))
-    # The two middle positions of the sorted values (equal when the count is odd).
-    positions = per_col.select("file_id", "column",
-                               F.floor((F.col("total") + 1) / 2).alias("lo"),
-                               (F.floor(F.col("total") / 2) + 1).alias("hi"))
-    picked = (cum.join(positions, ["file_id", "column"])
-              .groupBy("file_id", "column")
-              .agg(F.min(F.when(F.col("cum") >= F.col("lo"), F.col("value"))).alias("lo_v"),
-                   F.min(F.when(F.col("cum") >= F.col("hi"), F.col("value"))).alias("hi_v")))
-    medians = picked.select("file_id", "column",
-                            ((F.col("lo_v") + F.col("hi_v")) * F.lit(0.5)).cast(cells.WIDE_DECIMAL).alias("median"))
-    return (medians.groupBy("file_id").pivot("column", list(SALES_NUMERIC))
-            .agg(F.first("median"))
-            .select("file_id", *[F.col(c).alias(f"_median_{c}") for c in SALES_NUMERIC]))
-
-
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Lenient cleaning of annotated lines (see ``sales_lines``).
 
     Keeps lines with a real date and non-blank product id and name.  Blank or
@@ -158,7 +155,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     The result keeps the file's upload order and header flags for merging.
     """
     kept = lines.where(F.col("_date_ok") & F.col("_keys_ok"))
-    medians = exact_medians(kept)
+    if medians is None:
+        medians = lines.groupBy("file_id").agg(*_median_aggs()).select(
+            "file_id", *[(F.col(f"_pmed_{c}").cast("decimal(38,1)") / F.lit(MEDIAN_SCALE)).cast(cells.WIDE_DECIMAL)
+                         .alias(f"_median_{c}") for c in SALES_NUMERIC])
     filled = kept.join(medians, "file_id", "left")
     out = {}
     for c in COUNT_COLUMNS:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators import alerts, metrics
+from mercato.session import python_tasks
 
 
 def sales_to_text(sales: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def build_sales_index(texts: DataFrame, encoder: Callable[[pd.Series], pd.Series
             yield pdf.assign(embedding=encode(pdf["text"]).to_numpy())
 
     schema = "store_id string, product_id string, date date, text string, embedding array<float>"
-    return texts.select("store_id", "product_id", "date", "text").mapInPandas(embed, schema)
+    spread = texts.select("store_id", "product_id", "date", "text").repartition(python_tasks(texts.sparkSession))
+    return spread.mapInPandas(embed, schema)
 
 
 def _distance(a: str, b: str) -> F.Column:

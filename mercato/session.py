@@ -53,3 +53,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def python_tasks(spark: SparkSession) -> int:
+    """Task count for stages whose cost is Python compute rather than bytes.
+
+    Adaptive execution sizes partitions by bytes, which would pack a
+    model-fitting stage into one or two tasks; those stages repartition by
+    their key into this many tasks instead (one or two per core).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))

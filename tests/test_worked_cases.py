@@ -230,3 +230,19 @@ def test_forest_flags_planted_spikes_and_reloads():
     assert (scores[:8] < 0).all()
     assert abs((scores < 0).mean() - 0.05) < 0.02
     assert np.array_equal(scores, models.score_forest(bytes(blob), x))
+
+
+def test_fused_fit_and_score_equals_separate_passes(spark):
+    rnd = np.random.default_rng(5)
+    rows = []
+    for product in ("a", "b", "c"):
+        for i in range(30 if product != "c" else 1):
+            rows.append(("s", product, dt.date(2026, 1, 1) + dt.timedelta(days=i), *[float(v) for v in rnd.normal(size=10)]))
+    cols = ", ".join(f"{c} double" for c in features.FEATURE_COLUMNS)
+    feats = spark.createDataFrame(rows, f"store_id string, product_id string, date date, {cols}")
+    for c in ("day_of_week", "is_weekend", "is_holiday", "season_encoded"):
+        feats = feats.withColumn(c, F.col(c).cast("int"))
+    fused = {(r.product_id, r.date): r.anomaly_score for r in models.fit_and_score(feats).collect()}
+    separate = {(r.product_id, r.date): r.anomaly_score
+                for r in models.score_anomalies(feats, models.fit_anomaly_models(feats)).collect()}
+    assert fused == separate and len(fused) == 60
