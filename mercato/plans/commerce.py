@@ -154,3 +154,10 @@ def stream_daily_sales_batch(spark: SparkSession, root: str) -> DataFrame:
     sales = sales_of(spark, root)
     own = orders.orders_to_sales(outcomes, final_stock, t.products, t.upload_files)
     return orders.daily_sales_after_orders(sales, own, outcomes)
+
+
+def inventory_ledger(spark: SparkSession, root: str) -> DataFrame:
+    from mercato.operators import ledger
+    t = Tables(spark, root)
+    return ledger.inventory_ledger(t.catalog_changes, t.stock_adjustments, t.order_requests, t.order_decisions,
+                                   t.products, t.upload_files)
