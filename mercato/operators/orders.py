@@ -33,8 +33,10 @@ FOLD_SCHEMA = "product_id string, seq long, kind string, accepted boolean, stock
 def _stock_fold(batches):
     """Sequential stock check over events sorted by product and seq.
 
-    Events: ``kind`` 'R' (request of ``quantity``) or 'X' (a rejection that
-    returns the quantity of order ``order_id`` if that order was accepted).
+    Events: ``kind`` 'R' (request of ``quantity``), 'X' (a rejection that
+    returns the quantity of order ``order_id`` if that order was accepted in
+    this fold) or 'Y' (a rejection of an order accepted earlier, which always
+    returns its quantity).
     """
     current = None
     stock = 0
@@ -58,6 +60,9 @@ def _stock_fold(batches):
                     accepted[i] = True
                     if will_return[i]:
                         returnable.add(orders[i])
+            elif kinds[i] == "Y":
+                stock += int(qty[i])
+                accepted[i] = True
             elif orders[i] in returnable:
                 returnable.discard(orders[i])
                 stock += int(qty[i])
