@@ -74,3 +74,25 @@ def delete_chat_sessions(spark: SparkSession, root: str, sessions: DataFrame | N
 def chat_stock_actions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return chat.chat_stock_actions(t.chat_messages, t.products)
+
+
+# ---- reference SQL (DuckDB) over the same tables ----------------------------------------
+
+CHAT_SESSIONS_SQL = """
+SELECT store_id, session_id, count(*) AS message_count, max(sent_at) AS last_message
+FROM chat_messages WHERE session_id <> '' GROUP BY store_id, session_id
+"""
+
+SIMILARITY_SEARCH_SQL = """
+WITH cands AS (
+  SELECT DISTINCT store_id, product_id, date, embedding FROM sales_vectors WHERE embedding IS NOT NULL
+), pairs AS (
+  SELECT q.query_id, c.store_id, c.product_id, c.date,
+         sqrt(list_sum(list_transform(list_zip(q.embedding, c.embedding),
+                       lambda t: (CAST(t[1] AS DOUBLE) - CAST(t[2] AS DOUBLE)) ** 2))) AS distance
+  FROM vector_queries q JOIN cands c USING (store_id)
+)
+SELECT query_id, rank, store_id, product_id, date, distance FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, product_id, date) AS INT) AS rank
+  FROM pairs) WHERE rank <= 5
+"""

@@ -161,3 +161,23 @@ def inventory_ledger(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ledger.inventory_ledger(t.catalog_changes, t.stock_adjustments, t.order_requests, t.order_decisions,
                                    t.products, t.upload_files)
+
+
+# ---- reference SQL (DuckDB) over the same tables ----------------------------------------
+
+PRICE_ORDERS_SQL = """
+SELECT r.seq, r.order_id,
+  CASE WHEN p.product_id IS NULL THEN 'unknown_product' WHEN r.quantity < 1 THEN 'bad_quantity' END AS reject_reason,
+  p.owner_id, p.store_name, p.product_name, p.category, p.price AS price_per_unit,
+  CASE WHEN p.product_id IS NOT NULL AND r.quantity >= 1 THEN CAST(p.price * r.quantity AS DECIMAL(38,2)) END
+    AS total_price
+FROM order_requests r LEFT JOIN products p USING (product_id)
+"""
+
+CATALOG_CATEGORIES_SQL = "SELECT DISTINCT category FROM products"
+
+INVENTORY_STATUS_SQL = """
+SELECT product_id, owner_id, product_name, stock, stock < 20 AS low,
+  CASE WHEN stock = 0 THEN 'out' WHEN stock < 10 THEN 'low' ELSE 'ok' END AS band
+FROM products
+"""

@@ -49,3 +49,16 @@ def forecast_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_headline(spark: SparkSession, root: str) -> DataFrame:
     return alerts.forecast_headline(clipped_stand_in(spark, root))
+
+
+# ---- reference SQL (DuckDB) over the same tables ----------------------------------------
+
+LIST_ALERTS_SQL = """
+SELECT store_id, position, product_id, date, product_name, severity, deviation_percent, anomaly_score, message,
+       detected_at, acknowledged
+FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY detected_at DESC, product_id DESC, date DESC)
+         AS INT) AS position
+  FROM (SELECT DISTINCT * FROM alert_history))
+WHERE position <= 100
+"""

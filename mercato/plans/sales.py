@@ -331,3 +331,87 @@ SELECT store_id, product_id, date,
 FROM current_sales
 WINDOW w AS (PARTITION BY store_id, product_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """)
+
+SALES_BY_DATE_SQL = over_current_sales("""
+SELECT store_id, date, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(quantity_sold) AS BIGINT) AS units
+FROM current_sales GROUP BY store_id, date
+""")
+
+DISTINCT_PRODUCTS_SQL = over_current_sales("""
+SELECT DISTINCT store_id, product_id FROM current_sales
+""")
+
+BOTTOM_PRODUCTS_SQL = over_current_sales("""
+, totals AS (
+  SELECT store_id, product_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(quantity_sold) AS BIGINT) AS units,
+         arg_min(product_name, date) AS product_name
+  FROM current_sales GROUP BY store_id, product_id
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY revenue, product_id) AS INT) AS rank FROM totals
+)
+SELECT store_id, rank, product_id, product_name, revenue, units FROM ranked WHERE rank <= 5
+""")
+
+LOW_STOCK_HISTORY_SQL = over_current_sales("""
+, firsts AS (
+  SELECT store_id, product_id, arg_min(date, date) AS date, arg_min(product_name, date) AS product_name,
+         arg_min(stock_level, date) AS stock_level, arg_min(quantity_sold, date) AS quantity_sold
+  FROM current_sales WHERE stock_level < 20 GROUP BY store_id, product_id
+)
+SELECT store_id, product_id, date, product_name, stock_level, quantity_sold FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY product_id) AS rn FROM firsts) WHERE rn <= 5
+""")
+
+SALES_PAGE_SQL = over_current_sales("""
+SELECT store_id, position, date, product_id, product_name, category, quantity_sold, revenue, cost, stock_level,
+       total_rows
+FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY date DESC, product_id) AS BIGINT) AS position,
+         count(*) OVER (PARTITION BY store_id) AS total_rows
+  FROM current_sales)
+WHERE position <= 50
+""")
+
+CALENDAR_FEATURES_SQL = over_current_sales("""
+SELECT store_id, product_id, date,
+  CAST(isodow(date) - 1 AS INT) AS day_of_week,
+  CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend,
+  CAST(CASE WHEN date IN (DATE '2026-01-01', DATE '2026-10-24', DATE '2026-12-25') OR isodow(date) = 7
+       THEN 1 ELSE 0 END AS INT) AS is_holiday,
+  CAST(CASE WHEN month(date) IN (12, 1, 2) THEN 0 WHEN month(date) BETWEEN 3 AND 6 THEN 1
+            WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
+FROM current_sales
+""")
+
+LAG_FEATURES_SQL = over_current_sales("""
+SELECT store_id, product_id, date,
+  CAST(coalesce(lag(quantity_sold, 1) OVER w, 0) AS BIGINT) AS lag_1,
+  CAST(coalesce(lag(quantity_sold, 7) OVER w, 0) AS BIGINT) AS lag_7
+FROM current_sales
+WINDOW w AS (PARTITION BY store_id, product_id ORDER BY date)
+""")
+
+STORE_KPIS_SQL = over_current_sales("""
+, stores AS (SELECT store_id FROM current_sales UNION SELECT owner_id FROM products),
+totals AS (
+  SELECT store_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS total_revenue, CAST(sum(quantity_sold) AS BIGINT) AS total_units,
+         count(*) AS record_count, count(DISTINCT product_id) AS distinct_products
+  FROM current_sales GROUP BY store_id),
+cats AS (
+  SELECT store_id, CASE WHEN category IS NULL OR category = '' THEN 'Unknown' ELSE category END AS category,
+         sum(revenue) AS rev
+  FROM current_sales GROUP BY ALL),
+top AS (
+  SELECT store_id, category AS top_category FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY rev DESC, category) AS rn FROM cats) WHERE rn = 1),
+cat_size AS (SELECT owner_id AS store_id, count(*) AS catalog_size FROM products GROUP BY owner_id),
+open_alerts AS (
+  SELECT store_id, count(*) AS open_alerts FROM (SELECT DISTINCT * FROM alert_history) WHERE NOT acknowledged
+  GROUP BY store_id)
+SELECT s.store_id, coalesce(total_revenue, 0) AS total_revenue, coalesce(total_units, 0) AS total_units,
+       coalesce(record_count, 0) AS record_count, coalesce(record_count, 0) AS order_count,
+       coalesce(distinct_products, 0) AS distinct_products, coalesce(catalog_size, 0) AS catalog_size,
+       coalesce(open_alerts, 0) AS open_alerts, coalesce(top_category, 'N/A') AS top_category
+FROM stores s LEFT JOIN totals USING (store_id) LEFT JOIN top USING (store_id) LEFT JOIN cat_size USING (store_id)
+LEFT JOIN open_alerts USING (store_id)
+""")
