@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import alerts, features
-from mercato.plans.sales import alerts_of, sales_of
+from mercato.plans.sales import alerts_of, over_current_sales, sales_of
 
 
 def deviation_rule(spark: SparkSession, root: str, use_stock_rule: bool = True) -> DataFrame:
@@ -62,3 +62,26 @@ FROM (
   FROM (SELECT DISTINCT * FROM alert_history))
 WHERE position <= 100
 """
+
+CLIP_FORECAST_SQL = over_current_sales("""
+, s AS (
+  SELECT store_id, product_id, date, quantity_sold,
+         row_number() OVER (PARTITION BY store_id, product_id ORDER BY date DESC) AS rn,
+         count(*) OVER (PARTITION BY store_id, product_id) AS n,
+         max(date) OVER (PARTITION BY store_id, product_id) AS last_date
+  FROM current_sales),
+tail AS (SELECT *, least(n, 14) AS m, least(n, 14) - rn + 1 AS j FROM s WHERE rn <= 14 AND n >= 2),
+heads AS (SELECT DISTINCT store_id, product_id, last_date, m FROM tail),
+horizon AS (
+  SELECT h.store_id, h.product_id, CAST(h.last_date + CAST(r.i AS INT) AS DATE) AS date, ((r.i - 1) % h.m) + 1 AS j
+  FROM heads h CROSS JOIN range(1, 15) r(i)),
+raw AS (
+  SELECT h.store_id, h.product_id, h.date, CAST(t.quantity_sold AS DOUBLE) AS yhat
+  FROM horizon h JOIN tail t ON h.store_id = t.store_id AND h.product_id = t.product_id AND h.j = t.j),
+clip AS (SELECT *, avg(yhat) OVER (PARTITION BY store_id, product_id) AS mu FROM raw)
+SELECT store_id, product_id, date,
+  CAST(round(CAST(least(greatest(yhat, 0), 3 * greatest(1, mu)) AS DECIMAL(38,10)), 2) AS DOUBLE) AS predicted_sales,
+  CAST(round(CAST(greatest(0.8 * yhat, 0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS lower_bound,
+  CAST(round(CAST(greatest(1.2 * yhat, 0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS upper_bound
+FROM clip
+""")

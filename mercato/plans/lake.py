@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.calendar import with_calendar
 from mercato.operators import orders, quality, vendor
-from mercato.plans.sales import DEFAULT_AS_OF, alerts_of, sales_of
+from mercato.plans.sales import DEFAULT_AS_OF, SALES_LINES_CTES, alerts_of, sales_of
 from mercato.sources.tables import Tables
 
 
@@ -152,3 +152,28 @@ def vendor_orders_to_sales(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     alloc = orders.allocate_stock(t.order_requests, t.products)
     return vendor.vendor_orders_to_sales(alloc, t.order_requests, t.products)
+
+
+# ---- reference SQL (DuckDB) over the same tables ----------------------------------------
+
+LOAD_SALES_UPLOAD_SQL = SALES_LINES_CTES + r""",
+counters AS (
+  SELECT f.file_id, f.owner_id,
+    count(p.line_no) AS rows_before,
+    count(p.line_no) FILTER (WHERE p.d IS NOT NULL AND NOT p.blank_product_id AND NOT p.blank_product_name) AS rows_after,
+    count(p.line_no) FILTER (WHERE p.d IS NOT NULL AND (p.blank_product_id OR p.blank_product_name)) AS invalid_rows_dropped,
+    CAST(coalesce(sum(CASE WHEN p.d IS NOT NULL AND NOT p.blank_product_id AND NOT p.blank_product_name THEN
+      CAST(p.has_quantity_sold AND p.n_quantity_sold IS NULL AS INT) + CAST(p.has_revenue AND p.n_revenue IS NULL AS INT)
+      + CAST(p.has_cost AND p.n_cost IS NULL AS INT) + CAST(p.has_stock_level AND p.n_stock_level IS NULL AS INT)
+      ELSE 0 END), 0) AS BIGINT) AS nulls_imputed
+  FROM files f LEFT JOIN p USING (file_id)
+  GROUP BY f.file_id, f.owner_id
+)
+SELECT c.file_id, c.owner_id AS store_id,
+  CASE WHEN a.file_id IS NOT NULL THEN 'accepted' ELSE 'rejected' END AS status,
+  c.rows_before,
+  CASE WHEN a.file_id IS NOT NULL THEN c.rows_after END AS rows_after,
+  CASE WHEN a.file_id IS NOT NULL THEN c.nulls_imputed END AS nulls_imputed,
+  CASE WHEN a.file_id IS NOT NULL THEN c.invalid_rows_dropped END AS invalid_rows_dropped
+FROM counters c LEFT JOIN acc a USING (file_id)
+"""

@@ -172,7 +172,7 @@ def product_directory(spark: SparkSession, root: str) -> DataFrame:
 # Each statement states a query's result independently of the Spark code; the
 # tests run them on small tables and compare.
 
-CURRENT_SALES_SQL = r"""
+SALES_LINES_CTES = r"""
 WITH files AS (
   SELECT file_id, owner_id, uploaded_at,
          list_transform(string_split(header, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS names
@@ -249,7 +249,10 @@ acc AS (
   WHERE has_all AND nn_q = 0 AND nn_r = 0 AND nn_c = 0 AND nn_s = 0 AND bad_dates = 0
     AND (n_rows = 0 OR (nb_date > 0 AND nb_product_id > 0 AND nb_product_name > 0 AND nb_quantity_sold > 0
                         AND nb_revenue > 0 AND nb_store_id > 0))
-),
+)
+"""
+
+CURRENT_SALES_SQL = SALES_LINES_CTES + r""",
 kept AS (
   SELECT * FROM p
   WHERE file_id IN (SELECT file_id FROM acc) AND d IS NOT NULL AND NOT blank_product_id AND NOT blank_product_name
@@ -415,3 +418,64 @@ SELECT s.store_id, coalesce(total_revenue, 0) AS total_revenue, coalesce(total_u
 FROM stores s LEFT JOIN totals USING (store_id) LEFT JOIN top USING (store_id) LEFT JOIN cat_size USING (store_id)
 LEFT JOIN open_alerts USING (store_id)
 """)
+
+VALIDATE_SALES_FILES_SQL = SALES_LINES_CTES + r""",
+missing AS (
+  SELECT file_id, 'missing_column' AS check_name, c AS column_name, CAST(1 AS BIGINT) AS bad_count
+  FROM (SELECT file_id, unnest(list_filter(['date', 'product_id', 'product_name', 'quantity_sold', 'revenue',
+                                            'store_id'], lambda c: NOT list_contains(names, c))) AS c FROM files)
+),
+other AS (
+  SELECT file_id, 'empty_column' AS check_name, 'date' AS column_name, CASE WHEN n_rows > 0 AND nb_date = 0 THEN n_rows ELSE 0 END AS bad_count FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'empty_column', 'product_id', CASE WHEN n_rows > 0 AND nb_product_id = 0 THEN n_rows ELSE 0 END FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'empty_column', 'product_name', CASE WHEN n_rows > 0 AND nb_product_name = 0 THEN n_rows ELSE 0 END FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'empty_column', 'quantity_sold', CASE WHEN n_rows > 0 AND nb_quantity_sold = 0 THEN n_rows ELSE 0 END FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'empty_column', 'revenue', CASE WHEN n_rows > 0 AND nb_revenue = 0 THEN n_rows ELSE 0 END FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'empty_column', 'store_id', CASE WHEN n_rows > 0 AND nb_store_id = 0 THEN n_rows ELSE 0 END FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'non_numeric', 'quantity_sold', nn_q FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'non_numeric', 'revenue', nn_r FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'non_numeric', 'cost', nn_c FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'non_numeric', 'stock_level', nn_s FROM chk WHERE has_all
+  UNION ALL SELECT file_id, 'bad_date', 'date', bad_dates FROM chk WHERE has_all
+)
+SELECT * FROM missing
+UNION ALL SELECT file_id, check_name, column_name, CAST(bad_count AS BIGINT) FROM other WHERE bad_count > 0
+"""
+
+CLEANING_REPORT_SQL = SALES_LINES_CTES + r"""
+SELECT f.file_id,
+  count(p.line_no) AS rows_before,
+  count(p.line_no) FILTER (WHERE p.d IS NULL) AS invalid_dates_dropped,
+  count(p.line_no) FILTER (WHERE p.d IS NOT NULL AND (p.blank_product_id OR p.blank_product_name)) AS invalid_rows_dropped,
+  CAST(coalesce(sum(CASE WHEN p.d IS NOT NULL AND NOT p.blank_product_id AND NOT p.blank_product_name THEN
+    CAST(p.has_quantity_sold AND p.n_quantity_sold IS NULL AS INT) + CAST(p.has_revenue AND p.n_revenue IS NULL AS INT)
+    + CAST(p.has_cost AND p.n_cost IS NULL AS INT) + CAST(p.has_stock_level AND p.n_stock_level IS NULL AS INT)
+    ELSE 0 END), 0) AS BIGINT) AS nulls_imputed,
+  CAST(0 AS BIGINT) AS duplicates_removed,
+  count(p.line_no) FILTER (WHERE p.d IS NOT NULL AND NOT p.blank_product_id AND NOT p.blank_product_name) AS rows_after
+FROM files f LEFT JOIN p USING (file_id)
+GROUP BY f.file_id
+"""
+
+FORECAST_FRAME_SQL = over_current_sales("""
+SELECT store_id, product_id, date AS ds, CASE WHEN quantity_sold < 0 THEN 0.0 ELSE CAST(quantity_sold AS DOUBLE) END AS y,
+  CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend,
+  CAST(CASE WHEN date IN (DATE '2026-01-01', DATE '2026-10-24', DATE '2026-12-25') OR isodow(date) = 7
+       THEN 1 ELSE 0 END AS INT) AS is_holiday,
+  CAST(CASE WHEN month(date) IN (12, 1, 2) THEN 0 WHEN month(date) BETWEEN 3 AND 6 THEN 1
+            WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
+FROM current_sales
+""")
+
+DEVIATION_RULE_SQL = over_current_sales("""
+, d AS (
+  SELECT store_id, product_id, date, stock_level,
+         avg(quantity_sold) OVER (PARTITION BY store_id, product_id) AS mu,
+         100.0 * abs(quantity_sold - avg(quantity_sold) OVER (PARTITION BY store_id, product_id))
+           / greatest(avg(quantity_sold) OVER (PARTITION BY store_id, product_id), 1.0) AS dev
+  FROM current_sales)
+SELECT store_id, product_id, date, CAST(round(CAST(mu AS DECIMAL(38,10)), 2) AS DOUBLE) AS average_quantity,
+       CAST(round(CAST(dev AS DECIMAL(38,10)), 2) AS DOUBLE) AS deviation_percent,
+       dev >= 120 OR coalesce(stock_level <= 5, false) AS flagged
+FROM d
+""")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from mercato.functions import cells
 from mercato.operators import merge, orders, quality
 from mercato.operators.catalog import new_product_id
 
@@ -135,8 +136,7 @@ def catalog_change_statuses(changes: DataFrame, products: DataFrame) -> DataFram
                      F.coalesce(F.col("_owner") == F.col("owner_id"), F.lit(False)).alias("owned")))
     statuses = edits.groupBy("product_id").applyInPandasWithState(
         _catalog_state_fn, STATUS_SCHEMA, "alive boolean", "append", GroupStateTimeout.NoTimeout)
-    name = F.regexp_replace(F.col("product_name"), r"^\s+|\s+$", "")
-    add_ok = F.coalesce((name != "") & (F.col("price") > 0), F.lit(False))
+    add_ok = F.coalesce((cells.strip("product_name") != "") & (F.col("price") > 0), F.lit(False))
     adds = (changes.where(F.col("op") == "add")
             .select("seq", F.when(add_ok, "applied").otherwise("rejected").alias("status"),
                     F.when(add_ok, new_product_id(F.col("owner_id"), F.col("seq").cast("string"))).alias("product_id")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from mercato.plans import assist, commerce, insights, sales
+from mercato.plans import assist, commerce, insights, lake, sales
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -21,6 +21,12 @@ CASES = [
     (assist.chat_sessions, assist.CHAT_SESSIONS_SQL),
     (assist.similarity_search, assist.SIMILARITY_SEARCH_SQL),
     (insights.list_alerts, insights.LIST_ALERTS_SQL),
+    (sales.validate_sales_files, sales.VALIDATE_SALES_FILES_SQL),
+    (sales.cleaning_report, sales.CLEANING_REPORT_SQL),
+    (lake.load_sales_upload, lake.LOAD_SALES_UPLOAD_SQL),
+    (sales.forecast_frame, sales.FORECAST_FRAME_SQL),
+    (sales.deviation_rule, sales.DEVIATION_RULE_SQL),
+    (insights.clip_forecast, insights.CLIP_FORECAST_SQL),
 ]
 
 
