@@ -466,16 +466,3 @@ SELECT store_id, product_id, date AS ds, CASE WHEN quantity_sold < 0 THEN 0.0 EL
             WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
 FROM current_sales
 """)
-
-DEVIATION_RULE_SQL = over_current_sales("""
-, d AS (
-  SELECT store_id, product_id, date, stock_level,
-         avg(quantity_sold) OVER (PARTITION BY store_id, product_id) AS mu,
-         100.0 * abs(quantity_sold - avg(quantity_sold) OVER (PARTITION BY store_id, product_id))
-           / greatest(avg(quantity_sold) OVER (PARTITION BY store_id, product_id), 1.0) AS dev
-  FROM current_sales)
-SELECT store_id, product_id, date, CAST(round(CAST(mu AS DECIMAL(38,10)), 2) AS DOUBLE) AS average_quantity,
-       CAST(round(CAST(dev AS DECIMAL(38,10)), 2) AS DOUBLE) AS deviation_percent,
-       dev >= 120 OR coalesce(stock_level <= 5, false) AS flagged
-FROM d
-""")

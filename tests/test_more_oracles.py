@@ -25,7 +25,7 @@ CASES = [
     (sales.cleaning_report, sales.CLEANING_REPORT_SQL),
     (lake.load_sales_upload, lake.LOAD_SALES_UPLOAD_SQL),
     (sales.forecast_frame, sales.FORECAST_FRAME_SQL),
-    (sales.deviation_rule, sales.DEVIATION_RULE_SQL),
+    (insights.deviation_rule, insights.DEVIATION_RULE_SQL),
     (insights.clip_forecast, insights.CLIP_FORECAST_SQL),
 ]
 
