@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import chat, text
 from mercato.plans.commerce import lifecycle_of
-from mercato.plans.sales import alerts_of, sales_of
+from mercato.plans.sales import alerts_of, over_current_sales, sales_of
 from mercato.sources.tables import Tables
 
 
@@ -96,3 +96,12 @@ SELECT query_id, rank, store_id, product_id, date, distance FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, product_id, date) AS INT) AS rank
   FROM pairs) WHERE rank <= 5
 """
+
+SALES_TO_TEXT_SQL = over_current_sales("""
+SELECT store_id, product_id, date,
+  'Date: ' || strftime(date, '%Y-%m-%d') || ' | Product: ' || product_name || ' | Product ID: ' || product_id
+  || ' | Category: ' || coalesce(category, 'N/A') || ' | Quantity Sold: ' || CAST(quantity_sold AS VARCHAR)
+  || ' units | Revenue: ₹' || CAST(revenue AS VARCHAR) || ' | Stock Level: ' || coalesce(CAST(stock_level AS VARCHAR), 'N/A')
+  || ' units remaining | Cost: ₹' || coalesce(CAST(cost AS VARCHAR), 'N/A') || ' per unit' AS text
+FROM current_sales
+""")

@@ -252,7 +252,7 @@ acc AS (
 )
 """
 
-CURRENT_SALES_SQL = SALES_LINES_CTES + r""",
+ACCEPTED_CLEAN_CTES = SALES_LINES_CTES + r""",
 kept AS (
   SELECT * FROM p
   WHERE file_id IN (SELECT file_id FROM acc) AND d IS NOT NULL AND NOT blank_product_id AND NOT blank_product_name
@@ -284,6 +284,9 @@ clean AS (
     k.has_category, k.has_cost, k.has_stock_level
   FROM kept k JOIN med m USING (file_id)
 )
+"""
+
+CURRENT_SALES_SQL = ACCEPTED_CLEAN_CTES + r"""
 SELECT store_id, product_id, date,
   last(product_name ORDER BY uploaded_at, file_id, line_no) AS product_name,
   last(category ORDER BY uploaded_at, file_id, line_no) FILTER (WHERE has_category) AS category,
@@ -466,3 +469,39 @@ SELECT store_id, product_id, date AS ds, CASE WHEN quantity_sold < 0 THEN 0.0 EL
             WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
 FROM current_sales
 """)
+
+SUM_DUPLICATE_SALES_SQL = ACCEPTED_CLEAN_CTES + r""",
+per_file AS (
+  SELECT file_id, uploaded_at, store_id, product_id, date, has_category, has_cost, has_stock_level,
+    max(line_no) AS line_no, sum(quantity_sold) AS quantity_sold, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue,
+    arg_max_null(product_name, line_no) AS product_name, arg_max_null(category, line_no) AS category,
+    arg_max_null(cost, line_no) AS cost, arg_max_null(stock_level, line_no) AS stock_level
+  FROM clean GROUP BY ALL
+)
+SELECT store_id, product_id, date,
+  last(product_name ORDER BY uploaded_at, file_id, line_no) AS product_name,
+  last(category ORDER BY uploaded_at, file_id, line_no) FILTER (WHERE has_category) AS category,
+  last(quantity_sold ORDER BY uploaded_at, file_id, line_no) AS quantity_sold,
+  last(revenue ORDER BY uploaded_at, file_id, line_no) AS revenue,
+  last(cost ORDER BY uploaded_at, file_id, line_no) FILTER (WHERE has_cost) AS cost,
+  last(stock_level ORDER BY uploaded_at, file_id, line_no) FILTER (WHERE has_stock_level) AS stock_level
+FROM per_file
+GROUP BY store_id, product_id, date
+"""
+
+PRODUCT_DIRECTORY_SQL = over_current_sales("""
+, counts AS (
+  SELECT store_id, product_id, count(*) AS sales_rows, arg_min(product_name, date) AS sales_name
+  FROM current_sales GROUP BY store_id, product_id),
+cat AS (SELECT owner_id AS store_id, product_id, product_name FROM products),
+cands AS (
+  SELECT c.store_id, c.product_name, c.product_id, 'catalog' AS source, CAST(coalesce(n.sales_rows, 0) AS BIGINT) AS sales_rows
+  FROM cat c LEFT JOIN counts n USING (store_id, product_id)
+  UNION ALL
+  SELECT n.store_id, n.sales_name, n.product_id, 'sales', n.sales_rows
+  FROM counts n WHERE NOT EXISTS (SELECT 1 FROM cat c WHERE c.store_id = n.store_id AND c.product_id = n.product_id))
+SELECT store_id, product_name, product_id, source, sales_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id, product_name
+                               ORDER BY sales_rows DESC, CASE WHEN source = 'catalog' THEN 0 ELSE 1 END, product_id) AS rn
+  FROM cands) WHERE rn = 1
+""")

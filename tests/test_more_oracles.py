@@ -27,6 +27,9 @@ CASES = [
     (sales.forecast_frame, sales.FORECAST_FRAME_SQL),
     (insights.deviation_rule, insights.DEVIATION_RULE_SQL),
     (insights.clip_forecast, insights.CLIP_FORECAST_SQL),
+    (sales.sum_duplicate_sales, sales.SUM_DUPLICATE_SALES_SQL),
+    (sales.product_directory, sales.PRODUCT_DIRECTORY_SQL),
+    (assist.sales_to_text, assist.SALES_TO_TEXT_SQL),
 ]
 
 
