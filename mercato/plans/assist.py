@@ -105,3 +105,11 @@ SELECT store_id, product_id, date,
   || ' units remaining | Cost: ₹' || coalesce(CAST(cost AS VARCHAR), 'N/A') || ' per unit' AS text
 FROM current_sales
 """)
+
+CHAT_HISTORY_SQL = """
+SELECT store_id, session_id, position, sent_at, role, content FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY store_id, session_id ORDER BY sent_at, role, content) AS INT)
+         AS position
+  FROM chat_messages)
+WHERE position <= 50
+"""

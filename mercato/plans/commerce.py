@@ -181,3 +181,71 @@ SELECT product_id, owner_id, product_name, stock, stock < 20 AS low,
   CASE WHEN stock = 0 THEN 'out' WHEN stock < 10 THEN 'low' ELSE 'ok' END AS band
 FROM products
 """
+
+ALLOCATE_STOCK_SQL = """
+WITH RECURSIVE firsts AS (
+  SELECT order_id, min(seq) AS first_seq FROM order_requests GROUP BY order_id
+), cands AS (
+  SELECT r.seq, r.product_id, r.quantity, p.stock AS stock0,
+         row_number() OVER (PARTITION BY r.product_id ORDER BY r.seq) AS k
+  FROM order_requests r JOIN products p USING (product_id) JOIN firsts f ON f.order_id = r.order_id AND f.first_seq = r.seq
+  WHERE r.quantity >= 1
+), walk AS (
+  SELECT product_id, k, seq, stock0 >= quantity AS accepted,
+         CASE WHEN stock0 >= quantity THEN stock0 - quantity ELSE stock0 END AS stock_after
+  FROM cands WHERE k = 1
+  UNION ALL
+  SELECT c.product_id, c.k, c.seq, w.stock_after >= c.quantity,
+         CASE WHEN w.stock_after >= c.quantity THEN w.stock_after - c.quantity ELSE w.stock_after END
+  FROM walk w JOIN cands c ON c.product_id = w.product_id AND c.k = w.k + 1
+)
+SELECT seq, product_id, accepted, CAST(stock_after AS BIGINT) AS stock_after FROM walk
+"""
+
+ADJUST_STOCK_SQL = """
+WITH RECURSIVE targets AS (
+  SELECT owner_id, lower(product_name) AS key, min(product_id) AS product_id FROM products GROUP BY ALL
+), adj AS (
+  SELECT t.product_id, a.seq, a.change,
+         row_number() OVER (PARTITION BY t.product_id ORDER BY a.seq) AS k
+  FROM stock_adjustments a
+  JOIN targets t ON t.owner_id = a.owner_id
+   AND t.key = lower(regexp_replace(a.product_name, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'))
+), walk AS (
+  SELECT a.product_id, a.k, greatest(0, p.stock + a.change) AS stock FROM adj a JOIN products p USING (product_id)
+  WHERE a.k = 1
+  UNION ALL
+  SELECT a.product_id, a.k, greatest(0, w.stock + a.change) FROM walk w JOIN adj a ON a.product_id = w.product_id
+   AND a.k = w.k + 1
+)
+SELECT w.product_id, p.owner_id, CAST(w.stock AS BIGINT) AS stock, CAST(w.k AS BIGINT) AS adjustments_applied
+FROM walk w JOIN products p USING (product_id)
+WHERE w.k = (SELECT max(k) FROM adj x WHERE x.product_id = w.product_id)
+"""
+
+RESOLVE_CATALOG_COLUMNS_SQL = """
+WITH pos AS (
+  SELECT file_id, CAST(p.i AS INT) AS position,
+         regexp_replace(string_split(header, ',')[p.i], '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS header_name
+  FROM upload_files CROSS JOIN LATERAL (SELECT unnest(range(1, len(string_split(header, ',')) + 1)) AS i) p
+  WHERE kind = 'catalog'
+), mapped AS (
+  SELECT *, CASE
+    WHEN lower(header_name) IN ('product_name', 'name', 'product', 'product name', 'item', 'item name') THEN 'product_name'
+    WHEN lower(header_name) IN ('price', 'unit price', 'selling price', 'mrp', 'rate') THEN 'price'
+    WHEN lower(header_name) IN ('category', 'cat', 'type') THEN 'category'
+    WHEN lower(header_name) IN ('cost', 'cogs', 'unit cost', 'purchase price') THEN 'cost'
+    WHEN lower(header_name) IN ('stock', 'qty', 'quantity', 'inventory', 'stock quantity') THEN 'stock'
+    WHEN lower(header_name) IN ('description', 'desc', 'details') THEN 'description'
+    WHEN lower(header_name) IN ('image_url', 'image', 'img', 'photo', 'img url') THEN 'image_url'
+  END AS f FROM pos
+), firsts AS (
+  SELECT *, CASE WHEN f IS NOT NULL AND row_number() OVER (PARTITION BY file_id, f ORDER BY position) = 1 THEN f END
+         AS field
+  FROM mapped
+)
+SELECT file_id, position, header_name, field,
+       bool_or(field = 'product_name') OVER (PARTITION BY file_id) AND bool_or(field = 'price') OVER (PARTITION BY file_id)
+         AS usable
+FROM firsts
+"""

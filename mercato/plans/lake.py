@@ -177,3 +177,16 @@ SELECT c.file_id, c.owner_id AS store_id,
   CASE WHEN a.file_id IS NOT NULL THEN c.invalid_rows_dropped END AS invalid_rows_dropped
 FROM counters c LEFT JOIN acc a USING (file_id)
 """
+
+REGISTER_DATASETS_SQL = """
+WITH files AS (SELECT * FROM upload_files WHERE kind = 'sales'),
+counts AS (SELECT file_id, count(DISTINCT line_no) AS row_count FROM sales_upload_rows GROUP BY file_id),
+latest AS (
+  SELECT owner_id, file_path, arg_max(file_id, (uploaded_at, file_id)) AS dataset_id,
+         arg_max(dataset_name, (uploaded_at, file_id)) AS dataset_name,
+         min(uploaded_at) AS registered_at, max(uploaded_at) AS last_updated
+  FROM files GROUP BY owner_id, file_path)
+SELECT l.owner_id, l.file_path, l.dataset_id, l.dataset_name, CAST(coalesce(c.row_count, 0) AS BIGINT) AS row_count,
+       l.registered_at, l.last_updated
+FROM latest l LEFT JOIN counts c ON c.file_id = l.dataset_id
+"""

@@ -30,6 +30,11 @@ CASES = [
     (sales.sum_duplicate_sales, sales.SUM_DUPLICATE_SALES_SQL),
     (sales.product_directory, sales.PRODUCT_DIRECTORY_SQL),
     (assist.sales_to_text, assist.SALES_TO_TEXT_SQL),
+    (commerce.allocate_stock, commerce.ALLOCATE_STOCK_SQL),
+    (commerce.adjust_stock, commerce.ADJUST_STOCK_SQL),
+    (assist.chat_history, assist.CHAT_HISTORY_SQL),
+    (lake.register_datasets, lake.REGISTER_DATASETS_SQL),
+    (commerce.resolve_catalog_columns, commerce.RESOLVE_CATALOG_COLUMNS_SQL),
 ]
 
 
