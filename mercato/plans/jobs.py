@@ -69,3 +69,32 @@ def append_sales_csv_job(order_sales: DataFrame, datasets_root: str) -> None:
 def save_model_tables(forecast_models: DataFrame, anomaly_models: DataFrame, models_root: str, run_id: str) -> None:
     forecast_models.write.mode("errorifexists").parquet(f"{models_root}/forecast/{run_id}")
     anomaly_models.write.mode("errorifexists").parquet(f"{models_root}/anomaly/{run_id}")
+
+
+def purge_store_job(spark: SparkSession, sales_table: DataFrame, alert_table: DataFrame, model_tables: dict,
+                    stores: list[str], confirm: bool, out_root: str, run_id: str) -> DataFrame:
+    """Write sales, alert and model tables without the given stores; report removed rows.
+
+    Nothing is written and no rows are reported unless ``confirm`` is true.
+    """
+    wanted = spark.createDataFrame([(s,) for s in stores], "store_id string")
+    report = lake.purge_counts(sales_table, alert_table, wanted, confirm)
+    if not confirm:
+        return report
+    sales_table.join(wanted, "store_id", "left_anti").write.mode("errorifexists").parquet(
+        f"{out_root}/sales/{run_id}")
+    alert_table.join(wanted, "store_id", "left_anti").write.mode("errorifexists").parquet(
+        f"{out_root}/alerts/{run_id}")
+    for name, table in model_tables.items():
+        table.join(wanted, "store_id", "left_anti").write.mode("errorifexists").parquet(
+            f"{out_root}/models/{name}/{run_id}")
+    return report
+
+
+def refresh_layers_job(spark: SparkSession, tables_root: str, lake_root: str, run_id: str,
+                       stores: list[str] | None = None) -> None:
+    """New staged and curated snapshots for the given stores only (other stores' folders are untouched)."""
+    rows = sales.refresh_sales_layers(spark, tables_root, stores)
+    staged = rows.drop("day_of_week", "is_weekend", "is_holiday", "season_encoded")
+    write_layer(staged, lake_root, "staged", run_id)
+    write_layer(rows, lake_root, "curated", run_id)
