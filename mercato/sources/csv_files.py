@@ -96,3 +96,44 @@ def list_csv_files(spark: SparkSession, path: str, owner_of: Callable[[F.Column]
                .load(path).select("path", "length"))
     return listing.select(owner_of(F.col("path")).alias("owner_id"), F.col("path").alias("file_path"),
                           F.col("length").alias("byte_size"))
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it in file metadata (scheme and authority filled in)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return str(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString())
+
+
+def read_catalog_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Lines of catalog CSV files as (file_id, line_no, cells) in header order.
+
+    ``files``: file_id, file_path, encoding ('utf-8', 'utf-8-sig' or
+    'latin-1') of every catalog upload.  Files are read in groups of equal
+    encoding and header width; a UTF-8 byte-order mark is dropped from the
+    first header name.  Short lines give fewer cells.
+    """
+    spark_encoding = {"utf-8": "UTF-8", "utf-8-sig": "UTF-8", "latin-1": "ISO-8859-1"}
+    groups: dict[str, list[tuple[str, str]]] = {}
+    for r in files.select("file_id", "file_path", "encoding").collect():
+        groups.setdefault(spark_encoding.get(r.encoding, "UTF-8"), []).append((r.file_id, _qualified(spark, r.file_path)))
+    width = 64
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parts = []
+    for encoding, members in groups.items():
+        ids = spark.createDataFrame(members, "file_id string, file_path string")
+        rows = (spark.read.schema(schema).option("encoding", encoding).option("escape", '"')
+                .option("nullValue", "\u0000").option("emptyValue", "").csv([p for _, p in members])
+                .select("*", F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_id")))
+        # the header is read as line 1 here; data lines start at 2
+        numbered = _numbered(rows).withColumn("line_no", F.col("line_no") - 1)
+        # cells present on the line, in header order (a short line has trailing nulls)
+        cells = F.filter(F.array(*[F.col(f"c{i}") for i in range(width)]), lambda c: c.isNotNull())
+        parts.append(numbered.where(F.col("line_no") >= 2).join(ids, "file_path")
+                     .select("file_id", "line_no", cells.alias("cells")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -30,3 +30,17 @@ def test_files_with_different_headers_keep_their_columns(spark, scratch_dir):
                    ("C", 2): ("Rice", "9.5", "Grocery")}
     assert {r.owner_id for r in files.collect()} == {"store-a"}
     assert list_csv_files(spark, os.path.join(scratch_dir, "uploads"), owner).count() == 2
+
+
+def test_catalog_files_in_two_encodings(spark, scratch_dir):
+    utf = os.path.join(scratch_dir, "a.csv")
+    latin = os.path.join(scratch_dir, "b.csv")
+    with open(utf, "w", encoding="utf-8-sig") as f:
+        f.write("Product Name,MRP\nCrème,\"1,200\"\nTea,5\n")
+    with open(latin, "w", encoding="latin-1") as f:
+        f.write("item,rate\nJalapeño,3\n")
+    from mercato.sources.csv_files import read_catalog_csv
+    files = spark.createDataFrame([("f1", "file://" + utf, "utf-8-sig"), ("f2", "file://" + latin, "latin-1")],
+                                  "file_id string, file_path string, encoding string")
+    got = {(r.file_id, r.line_no): list(r.cells) for r in read_catalog_csv(spark, files).collect()}
+    assert got == {("f1", 2): ["Crème", "1,200"], ("f1", 3): ["Tea", "5"], ("f2", 2): ["Jalapeño", "3"]}
