@@ -63,7 +63,8 @@ FROM (
 WHERE position <= 100
 """
 
-CLIP_FORECAST_SQL = over_current_sales("""
+# The stand-in forecast: each series' last quantities repeated over 14 days, then clipped.
+_CLIP_CTES = """
 , s AS (
   SELECT store_id, product_id, date, quantity_sold,
          row_number() OVER (PARTITION BY store_id, product_id ORDER BY date DESC) AS rn,
@@ -79,12 +80,17 @@ raw AS (
   SELECT h.store_id, h.product_id, h.date, CAST(t.quantity_sold AS DOUBLE) AS yhat
   FROM horizon h JOIN tail t ON h.store_id = t.store_id AND h.product_id = t.product_id AND h.j = t.j),
 clip AS (SELECT *, avg(yhat) OVER (PARTITION BY store_id, product_id) AS mu FROM raw)
+"""
+
+_CLIPPED_SELECT = """
 SELECT store_id, product_id, date,
   CAST(round(CAST(least(greatest(yhat, 0), 3 * greatest(1, mu)) AS DECIMAL(38,10)), 2) AS DOUBLE) AS predicted_sales,
   CAST(round(CAST(greatest(0.8 * yhat, 0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS lower_bound,
   CAST(round(CAST(greatest(1.2 * yhat, 0) AS DECIMAL(38,10)), 2) AS DOUBLE) AS upper_bound
 FROM clip
-""")
+"""
+
+CLIP_FORECAST_SQL = over_current_sales(_CLIP_CTES + _CLIPPED_SELECT)
 
 DEVIATION_RULE_SQL = over_current_sales("""
 , d AS (
@@ -98,3 +104,54 @@ SELECT store_id, product_id, date, CAST(round(CAST(mu AS DECIMAL(38,10)), 2) AS
        dev >= 120 OR coalesce(stock_level <= 5, false) AS flagged
 FROM d
 """)
+
+def _over_clipped(select_sql: str) -> str:
+    """A statement over the clipped stand-in forecast, available as the CTE ``clipped``."""
+    return over_current_sales(_CLIP_CTES.rstrip() + ",\nclipped AS (" + _CLIPPED_SELECT + ")\n" + select_sql)
+
+
+FORECAST_SIGNALS_SQL = _over_clipped("""
+, x AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER BY date) AS k,
+         count(*) OVER (PARTITION BY store_id, product_id) AS n, isodow(date) >= 6 AS we
+  FROM clipped),
+agg AS (
+  SELECT store_id, product_id, sum(predicted_sales) AS total, avg(predicted_sales) AS mean,
+    arg_min(date, (-predicted_sales, date)) AS peak_date, arg_min(date, (predicted_sales, date)) AS low_date,
+    coalesce(avg(predicted_sales) FILTER (WHERE we), 0) AS weekend_mean,
+    coalesce(avg(predicted_sales) FILTER (WHERE NOT we), 0) AS weekday_mean,
+    coalesce(avg(predicted_sales) FILTER (WHERE k <= n // 2), 0) AS first_half,
+    coalesce(avg(predicted_sales) FILTER (WHERE k > n // 2), 0) AS second_half,
+    coalesce(stddev_samp(predicted_sales), 0) AS sd
+  FROM x GROUP BY store_id, product_id),
+t AS (SELECT *, 100.0 * (second_half - first_half) / greatest(first_half, 1) AS trend_raw,
+             100.0 * sd / greatest(mean, 1) AS vol FROM agg)
+SELECT store_id, product_id,
+  CAST(round(CAST(total AS DECIMAL(38,10)), 1) AS DOUBLE) AS total, CAST(round(CAST(mean AS DECIMAL(38,10)), 1) AS DOUBLE) AS mean,
+  peak_date, low_date,
+  CAST(round(CAST(weekend_mean AS DECIMAL(38,10)), 1) AS DOUBLE) AS weekend_mean,
+  CAST(round(CAST(weekday_mean AS DECIMAL(38,10)), 1) AS DOUBLE) AS weekday_mean,
+  CAST(round(CAST(trend_raw AS DECIMAL(38,10)), 1) AS DOUBLE) AS trend_pct,
+  CASE WHEN trend_raw > 5 THEN 'rising' WHEN trend_raw < -5 THEN 'falling' ELSE 'stable' END AS trend,
+  CAST(round(CAST(vol AS DECIMAL(38,10)), 1) AS DOUBLE) AS volatility_pct
+FROM t
+""")
+
+FORECAST_GROWTH_SQL = _over_clipped("""
+, agg AS (
+  SELECT store_id, product_id, sum(predicted_sales) AS total, max(predicted_sales) AS peak,
+         arg_min(predicted_sales, date) AS first_v, arg_max(predicted_sales, date) AS last_v
+  FROM clipped WHERE predicted_sales > 0 GROUP BY store_id, product_id),
+g AS (SELECT *, 100.0 * (last_v - first_v) / greatest(1, first_v) AS growth FROM agg)
+SELECT store_id, product_id, total, peak, CAST(round(CAST(growth AS DECIMAL(38,10)), 1) AS DOUBLE) AS growth_pct,
+  CASE WHEN growth > 10 THEN 'increasing' WHEN growth < -10 THEN 'decreasing' ELSE 'stable' END AS label
+FROM g
+""")
+
+FORECAST_HEADLINE_SQL = _over_clipped("""
+SELECT store_id, product_id, avg(predicted_sales) AS mean,
+  arg_min(date, (-predicted_sales, date)) AS peak_date,
+  CASE WHEN arg_max(predicted_sales, date) > arg_min(predicted_sales, date) THEN 'increase' ELSE 'decrease' END
+    AS direction
+FROM clipped GROUP BY store_id, product_id
+""")

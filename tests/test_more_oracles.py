@@ -35,6 +35,9 @@ CASES = [
     (assist.chat_history, assist.CHAT_HISTORY_SQL),
     (lake.register_datasets, lake.REGISTER_DATASETS_SQL),
     (commerce.resolve_catalog_columns, commerce.RESOLVE_CATALOG_COLUMNS_SQL),
+    (insights.forecast_signals, insights.FORECAST_SIGNALS_SQL),
+    (insights.forecast_growth, insights.FORECAST_GROWTH_SQL),
+    (insights.forecast_headline, insights.FORECAST_HEADLINE_SQL),
 ]
 
 
