@@ -82,7 +82,7 @@ def unregistered_files(storage: DataFrame, registry: DataFrame, line_counts: Dat
 def discover_datasets(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Paths uploaded after ``as_of`` that a registry built before it does not list yet."""
     t = Tables(spark, root)
-    cut = F.to_timestamp(F.lit(as_of))
+    cut = F.lit(as_of).cast("timestamp")
     files = t.upload_files.where(F.col("kind") == "sales")
     registry = dataset_registry(files.where(F.col("uploaded_at") < cut), t.sales_upload_rows)
     storage = files.select("owner_id", "file_path").distinct()

@@ -69,13 +69,13 @@ def sum_duplicate_sales(spark: SparkSession, root: str) -> DataFrame:
     return merge.merge_last_wins(merge.sum_within_file(rows))
 
 
-DEFAULT_AS_OF = "2026-07-01 00:00:00"
+DEFAULT_AS_OF = "2026-07-01T00:00:00Z"  # an instant, independent of the session time zone
 
 
 def upsert_sales(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Uploads at or after ``as_of`` merged onto the table built from earlier ones, with actions."""
     t = Tables(spark, root)
-    cut = F.to_timestamp(F.lit(as_of))
+    cut = F.lit(as_of).cast("timestamp")
     rows = accepted_clean_rows(t.upload_files, t.sales_upload_rows)
     before = merge.merge_last_wins(rows.where(F.col("uploaded_at") < cut))
     new_rows = rows.where(F.col("uploaded_at") >= cut)
@@ -505,3 +505,23 @@ SELECT store_id, product_name, product_id, source, sales_rows FROM (
                                ORDER BY sales_rows DESC, CASE WHEN source = 'catalog' THEN 0 ELSE 1 END, product_id) AS rn
   FROM cands) WHERE rn = 1
 """)
+
+_BEFORE_CUTOFF_SQL = CURRENT_SALES_SQL.replace(
+    "FROM upload_files WHERE kind = 'sales'",
+    "FROM upload_files WHERE kind = 'sales' AND uploaded_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'")
+
+UPSERT_SALES_SQL = f"""
+WITH before AS ({_BEFORE_CUTOFF_SQL}),
+after AS ({CURRENT_SALES_SQL}),
+touched AS ({ACCEPTED_CLEAN_CTES}
+  SELECT DISTINCT store_id, product_id, date FROM clean WHERE uploaded_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00')
+SELECT a.store_id, a.product_id, a.date,
+  CASE WHEN b.store_id IS NULL THEN 'insert'
+       WHEN a.product_name IS NOT DISTINCT FROM b.product_name AND a.category IS NOT DISTINCT FROM b.category
+        AND a.quantity_sold IS NOT DISTINCT FROM b.quantity_sold AND a.revenue IS NOT DISTINCT FROM b.revenue
+        AND a.cost IS NOT DISTINCT FROM b.cost AND a.stock_level IS NOT DISTINCT FROM b.stock_level THEN 'unchanged'
+       ELSE 'update' END AS action,
+  a.product_name, a.category, a.quantity_sold, a.revenue, a.cost, a.stock_level
+FROM after a JOIN touched t USING (store_id, product_id, date)
+LEFT JOIN before b USING (store_id, product_id, date)
+"""

@@ -38,6 +38,9 @@ CASES = [
     (insights.forecast_signals, insights.FORECAST_SIGNALS_SQL),
     (insights.forecast_growth, insights.FORECAST_GROWTH_SQL),
     (insights.forecast_headline, insights.FORECAST_HEADLINE_SQL),
+    (sales.upsert_sales, sales.UPSERT_SALES_SQL),
+    (assist.extract_actions, assist.EXTRACT_ACTIONS_SQL),
+    (assist.route_intents, assist.ROUTE_INTENTS_SQL),
 ]
 
 
