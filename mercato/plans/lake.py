@@ -190,3 +190,22 @@ SELECT l.owner_id, l.file_path, l.dataset_id, l.dataset_name, CAST(coalesce(c.ro
        l.registered_at, l.last_updated
 FROM latest l LEFT JOIN counts c ON c.file_id = l.dataset_id
 """
+
+RUN_SALES_ETL_SQL = SALES_LINES_CTES + r""",
+light AS (
+  SELECT file_id, line_no, owner_id AS store_id,
+    CASE WHEN regexp_full_match(s_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(s_date AS DATE) END AS date,
+    s_product_id AS product_id, s_product_name AS product_name,
+    CASE WHEN blank_category THEN NULL ELSE s_category END AS category,
+    CASE WHEN regexp_full_match(s_quantity_sold, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(s_quantity_sold AS DOUBLE) END AS quantity_sold,
+    CASE WHEN regexp_full_match(s_revenue, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(s_revenue AS DOUBLE) END AS revenue,
+    CASE WHEN regexp_full_match(s_cost, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(s_cost AS DOUBLE) END AS cost,
+    CASE WHEN regexp_full_match(s_stock_level, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(s_stock_level AS DOUBLE) END AS stock_level
+  FROM p WHERE NOT blank_product_id AND NOT blank_product_name)
+SELECT *,
+  CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend,
+  CAST(CASE WHEN date IN (DATE '2026-01-01', DATE '2026-10-24', DATE '2026-12-25') THEN 1 ELSE 0 END AS INT) AS is_holiday,
+  CAST(CASE WHEN month(date) IN (12, 1, 2) THEN 0 WHEN month(date) BETWEEN 3 AND 6 THEN 1
+            WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
+FROM light WHERE date IS NOT NULL
+"""

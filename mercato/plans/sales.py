@@ -525,3 +525,42 @@ SELECT a.store_id, a.product_id, a.date,
 FROM after a JOIN touched t USING (store_id, product_id, date)
 LEFT JOIN before b USING (store_id, product_id, date)
 """
+
+# Lenient cleaning keeps lines of every file, accepted or not.
+_ALL_CLEAN_CTES = ACCEPTED_CLEAN_CTES.replace(
+    "WHERE file_id IN (SELECT file_id FROM acc) AND d IS NOT NULL", "WHERE d IS NOT NULL")
+
+CLEAN_SALES_ROWS_SQL = _ALL_CLEAN_CTES + r"""
+SELECT file_id, line_no, store_id, product_id, date, product_name, category, quantity_sold, revenue, cost, stock_level
+FROM clean
+"""
+
+ANOMALY_FEATURES_SQL = over_current_sales("""
+SELECT store_id, product_id, date, product_name, stock_level,
+  CAST(quantity_sold AS DOUBLE) AS quantity_sold, CAST(revenue AS DOUBLE) AS revenue,
+  avg(quantity_sold) OVER w7 AS rolling_mean, coalesce(stddev_samp(quantity_sold) OVER w7, 0) AS rolling_std,
+  CAST(coalesce(lag(quantity_sold, 1) OVER w, 0) AS DOUBLE) AS lag_1,
+  CAST(coalesce(lag(quantity_sold, 7) OVER w, 0) AS DOUBLE) AS lag_7,
+  CAST(isodow(date) - 1 AS INT) AS day_of_week,
+  CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend,
+  CAST(CASE WHEN date IN (DATE '2026-01-01', DATE '2026-10-24', DATE '2026-12-25') OR isodow(date) = 7
+       THEN 1 ELSE 0 END AS INT) AS is_holiday,
+  CAST(CASE WHEN month(date) IN (12, 1, 2) THEN 0 WHEN month(date) BETWEEN 3 AND 6 THEN 1
+            WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
+FROM current_sales
+WINDOW w AS (PARTITION BY store_id, product_id ORDER BY date),
+       w7 AS (PARTITION BY store_id, product_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+""")
+
+FUTURE_CALENDAR_SQL = over_current_sales("""
+, last AS (SELECT store_id, product_id, max(date) AS last_date FROM current_sales GROUP BY ALL),
+days AS (SELECT store_id, product_id, CAST(last_date + CAST(r.i AS INT) AS DATE) AS date FROM last
+         CROSS JOIN range(1, 15) r(i))
+SELECT store_id, product_id, date,
+  CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend,
+  CAST(CASE WHEN date IN (DATE '2026-01-01', DATE '2026-10-24', DATE '2026-12-25') OR isodow(date) = 7
+       THEN 1 ELSE 0 END AS INT) AS is_holiday,
+  CAST(CASE WHEN month(date) IN (12, 1, 2) THEN 0 WHEN month(date) BETWEEN 3 AND 6 THEN 1
+            WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
+FROM days
+""")

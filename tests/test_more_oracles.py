@@ -41,6 +41,10 @@ CASES = [
     (sales.upsert_sales, sales.UPSERT_SALES_SQL),
     (assist.extract_actions, assist.EXTRACT_ACTIONS_SQL),
     (assist.route_intents, assist.ROUTE_INTENTS_SQL),
+    (sales.clean_sales_rows, sales.CLEAN_SALES_ROWS_SQL),
+    (sales.anomaly_features, sales.ANOMALY_FEATURES_SQL),
+    (sales.future_calendar, sales.FUTURE_CALENDAR_SQL),
+    (lake.run_sales_etl, lake.RUN_SALES_ETL_SQL),
 ]
 
 
