@@ -155,3 +155,41 @@ SELECT store_id, product_id, avg(predicted_sales) AS mean,
     AS direction
 FROM clipped GROUP BY store_id, product_id
 """)
+
+CLASSIFY_ALERTS_SQL = over_current_sales("""
+, f AS (
+  SELECT store_id, product_id, date, product_name, stock_level, CAST(quantity_sold AS DOUBLE) AS q,
+    ((((CAST(date - DATE '1970-01-01' AS DOUBLE) + quantity_sold) % 100) + 100) % 100 - 10) / 100.0 AS score,
+    avg(quantity_sold) OVER (PARTITION BY store_id, product_id) AS mu
+  FROM current_sales),
+d AS (SELECT *, 100.0 * abs(q - mu) / greatest(mu, 1.0) AS dev, coalesce(stock_level <= 5, false) AS low FROM f),
+a AS (
+  SELECT *, CASE WHEN dev >= 120 OR score < -0.05 OR (low AND dev >= 50) THEN 'critical' ELSE 'warning' END AS severity
+  FROM d WHERE score < 0 OR dev >= 120 OR low)
+SELECT store_id, product_id, date, product_name, q AS quantity_sold,
+  CAST(round(CAST(mu AS DECIMAL(38,10)), 2) AS DOUBLE) AS average_quantity,
+  CAST(round(CAST(dev AS DECIMAL(38,10)), 2) AS DOUBLE) AS deviation_percent,
+  CAST(round(CAST(score AS DECIMAL(38,10)), 4) AS DOUBLE) AS anomaly_score,
+  severity, stock_level,
+  upper(severity) || ' ALERT: ''' || product_name || ''' sales '
+    || CASE WHEN q > mu THEN 'increased' ELSE 'dropped' END || ' '
+    || CAST(CAST(round(CAST(dev AS DECIMAL(38,10)), 1) AS DECIMAL(38,1)) AS VARCHAR) || '% relative to normal.'
+    || CASE WHEN low THEN ' Stock is critically low (' || CAST(stock_level AS VARCHAR) || ').' ELSE '' END AS message
+FROM a
+""")
+
+ALERT_SIGNALS_SQL = """
+WITH al AS (SELECT DISTINCT * FROM alert_history),
+top AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY detected_at DESC, product_id DESC, date DESC) AS pos
+  FROM al),
+top50 AS (SELECT * FROM top WHERE pos <= 50)
+SELECT store_id, product_id, count(*) FILTER (WHERE severity = 'critical') AS critical_count,
+  count(*) FILTER (WHERE severity <> 'critical') AS warning_count,
+  list(date ORDER BY pos)[1:3] AS latest_dates
+FROM top50 GROUP BY store_id, product_id
+UNION ALL
+SELECT store_id, NULL, count(*) FILTER (WHERE severity = 'critical'), count(*) FILTER (WHERE severity <> 'critical'),
+  CAST([] AS DATE[])
+FROM top50 GROUP BY store_id
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.calendar import with_calendar
 from mercato.operators import orders, quality, vendor
-from mercato.plans.sales import DEFAULT_AS_OF, SALES_LINES_CTES, alerts_of, sales_of
+from mercato.plans.sales import CLEAN_SALES_ROWS_SQL, DEFAULT_AS_OF, SALES_LINES_CTES, alerts_of, sales_of
 from mercato.sources.tables import Tables
 
 
@@ -209,3 +209,18 @@ SELECT *,
             WHEN month(date) BETWEEN 7 AND 9 THEN 2 ELSE 3 END AS INT) AS season_encoded
 FROM light WHERE date IS NOT NULL
 """
+
+DERIVE_UNIT_ECONOMICS_SQL = r"""
+WITH clean AS (""" + CLEAN_SALES_ROWS_SQL + r"""),
+x AS (
+  SELECT file_id, line_no, CAST(cost AS DOUBLE) AS c,
+    CASE WHEN quantity_sold = 0 THEN 1.0 ELSE CAST(quantity_sold AS DOUBLE) END AS qty,
+    coalesce(CAST(revenue AS DOUBLE), 0.0) / CASE WHEN quantity_sold = 0 THEN 1.0 ELSE CAST(quantity_sold AS DOUBLE) END
+      AS unit_price
+  FROM clean),
+m AS (SELECT file_id, max(c) AS max_cost, max(unit_price) AS max_price FROM x GROUP BY file_id)
+SELECT x.file_id, x.line_no, x.unit_price,
+  CASE WHEN x.c IS NULL THEN NULL WHEN coalesce(m.max_cost < 1.2 * m.max_price, false) THEN x.c ELSE x.c / x.qty END
+    AS unit_cost
+FROM x JOIN m USING (file_id)
+"""

@@ -45,6 +45,9 @@ CASES = [
     (sales.anomaly_features, sales.ANOMALY_FEATURES_SQL),
     (sales.future_calendar, sales.FUTURE_CALENDAR_SQL),
     (lake.run_sales_etl, lake.RUN_SALES_ETL_SQL),
+    (lake.derive_unit_economics, lake.DERIVE_UNIT_ECONOMICS_SQL),
+    (insights.classify_alerts, insights.CLASSIFY_ALERTS_SQL),
+    (insights.alert_signals, insights.ALERT_SIGNALS_SQL),
 ]
 
 
