@@ -48,6 +48,7 @@ def assert_same(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql, df.columns)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set]
+    extra = [r for r in got if r not in want_set]
     assert not missing and not extra, f"first differences: missing {missing[:3]} extra {extra[:3]}"
