@@ -300,7 +300,7 @@ GROUP BY store_id, product_id, date
 
 
 def over_current_sales(select_sql: str) -> str:
-    """Wrap a SELECT over ``current_sales`` with the reference SQL of that table."""
+    """Wrap a SELECT over ``current_sales`` with the DuckDB statement of that table."""
     return f"WITH current_sales AS ({CURRENT_SALES_SQL})\n{select_sql}"
 
 
