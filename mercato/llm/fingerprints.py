@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.shared import words_of
+from mercato.llm.shared import checkpointed, words_of
 
 HALVES = ("ab", "ba")  # a pair hashed in either order gives two independent 64-bit hashes
 COUNTERS = 32
@@ -21,6 +21,8 @@ BITS = 128
 _TWO_BITS = 1 | 1 << 32
 # Documents whose ids fall into one slice of this width are put in order together.
 SLICE_IDS = 2048
+# Tables of two numbers a row go to all machines up to this many rows, some 30 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def _votes() -> list[Column]:
@@ -119,7 +121,9 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     heads = known.groupBy(slice_of.alias("own_slice")).agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy(F.desc("own_slice"))
     last = F.min("own_slice").over(Window.partitionBy())
-    hosts = heads.select("doc_id", F.coalesce(F.lag("own_slice").over(order), last).alias("slice"))
+    hosts = checkpointed(heads.select("doc_id", F.coalesce(F.lag("own_slice").over(order), last).alias("slice")))
+    if hosts.count() <= BROADCAST_ROWS:  # else both sides are shuffled
+        hosts = F.broadcast(hosts)
     guests = known.join(hosts, "doc_id").select("doc_id", "text", "slice", F.lit(True).alias("is_guest"))
     ahead = Window.partitionBy("slice").orderBy("is_guest", F.desc("doc_id"), "text")
     return own.unionByName(guests).select(
@@ -143,8 +147,8 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     both = edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                          F.posexplode(F.array("text", "edited")).alias("is_edited", "text"))
     prints = with_fingerprints(both, ["doc_id", "next_id", "n_chars", "edited_sha256", "is_edited"])
-    first = prints.groupBy("doc_id", "next_id", "n_chars", "edited_sha256").agg(*[
-        F.max(F.when(F.col("is_edited") == n, F.col(half))).alias(f"{half}{n}") for n in (0, 1) for half in ("high", "low")])
+    first = checkpointed(prints.groupBy("doc_id", "next_id", "n_chars", "edited_sha256").agg(*[
+        F.max(F.when(F.col("is_edited") == n, F.col(half))).alias(f"{half}{n}") for n in (0, 1) for half in ("high", "low")]))
     following = first.select(F.col("doc_id").alias("next_id"), F.col("high0").alias("next_high"), F.col("low0").alias("next_low"))
     own = ("high0", "low0")
     return first.join(following, "next_id").select(
