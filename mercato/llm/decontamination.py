@@ -221,7 +221,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, kept: list[str]) ->
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it: doc_id, item_id, similarity."""
     matches = benchmark_matches(docs, benchmark, ["doc_id"])
-    return matches.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+    # A plain explode would have Spark filter on the array first, and so search every document twice.
+    found = matches.select("doc_id", F.explode_outer("matches").alias("match"))
+    return found.where("match is not null").select("doc_id", "match.*")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
