@@ -52,7 +52,7 @@ def queue_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_r
 
     Adds size (words), source_size, target, and queue_end: the words of the
     source up to and including this document in shuffled order.  The order
-    hangs on the doc_id alone, so reruns agree; ties go by text.  Null texts
+    hangs on doc_id and text alone, so reruns agree.  Null texts
     have size zero.  Columns of ``docs`` with one of the added names are
     replaced.
     """
@@ -60,12 +60,12 @@ def queue_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_r
     sized = docs.drop(*added).withColumns({
         "size": F.size(words_of(F.col("text"))).cast("long"),
         SOURCE[0]: F.col("source").isNull(), SOURCE[1]: F.coalesce("source", F.lit("")),
-        "ticket": F.xxhash64("doc_id")}).withColumn("slice", F.shiftrightunsigned("ticket", 52))
+        "ticket": F.xxhash64("doc_id", "text")}).withColumn("slice", F.shiftrightunsigned("ticket", 52))
     slices = sized.groupBy(*SOURCE, "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy(*SOURCE).agg(F.sum("slice_size").alias("source_size")), weights, max_repeats)
     earlier = Window.partitionBy(*SOURCE).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))).join(targets, SOURCE)
-    within = Window.partitionBy(*SOURCE, "slice").orderBy("ticket", "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*SOURCE, "slice").orderBy("ticket", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     return (sized.join(starts, [*SOURCE, "slice"])
             .withColumn("queue_end", F.col("slice_start") + F.sum("size").over(within))
             .select(*[c for c in docs.columns if c not in added], *added))
