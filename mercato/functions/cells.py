@@ -86,8 +86,8 @@ def parse_ymd(col: Column | str, strict: bool = False) -> Column:
 
 
 def round_money(col: Column) -> Column:
-    """Round half away from zero to cents, as decimal(18,2)."""
-    return F.round(col.cast(WIDE_DECIMAL), 2).cast(MONEY)
+    """Round half away from zero to cents, as decimal(18,2); null if it does not fit."""
+    return F.round(col.try_cast(WIDE_DECIMAL), 2).try_cast(MONEY)
 
 
 def round_half_up(col: Column, places: int) -> Column:
@@ -96,8 +96,8 @@ def round_half_up(col: Column, places: int) -> Column:
 
 
 def truncate_long(col: Column) -> Column:
-    """Truncate toward zero to a long."""
-    return col.cast(WIDE_DECIMAL).cast("long")
+    """Truncate toward zero to a long; null if it does not fit."""
+    return col.try_cast(WIDE_DECIMAL).try_cast("long")
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -7,9 +7,9 @@ overwrite the snapshot they read.
 ``merge_last_wins`` is the upload merge: lines apply in upload order
 (``uploaded_at``, ``file_id``, ``line_no``) and the last line of a
 ``(store_id, product_id, date)`` key wins, except that a column absent from a
-file's header keeps the earlier value.  It is one hash aggregation with
-``max_by`` on an ordering struct, so it partially aggregates before the
-shuffle and needs no window or sort of the whole table.
+file's header keeps the earlier value.  It is one aggregation with ``max_by``
+on an ordering struct: each task collapses its own lines before the shuffle,
+and the rest is sorted by key within tasks.
 """
 
 from __future__ import annotations

@@ -13,13 +13,15 @@ operators here
 * and give the light cleaning of the batch lake job (``clean_sales_light``).
 
 All per-file statistics are plain aggregations keyed by ``file_id`` (partial
-aggregation before the shuffle); they are joined back to the lines, and Spark
-broadcasts that per-file side only when its measured size is small.
+aggregation before the shuffle); they are joined back to the lines, and the
+per-file side is broadcast only up to a checked number of files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import cells
@@ -42,22 +44,13 @@ def sales_files(upload_files: DataFrame) -> DataFrame:
             .drop("_names"))
 
 
-def unique_lines(sales_upload_rows: DataFrame) -> DataFrame:
-    return sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS).distinct()
-
-
 def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
-    """Every data line of a sales file, once, with parsed cells and its file's header flags.
+    """Every data line of a sales file with parsed cells and its file's header flags.
 
-    Repeated copies of a line (same file and line number) are exact copies, so
-    a hash ``distinct`` over the fixed column set collapses them; because every
-    consumer sees the same projection, Spark reuses that one shuffle across the
-    validation, median and cleaning branches of a plan.  A cell of a column
-    the header lacks is treated as absent even if present.
+    File and line number identify a line.  A cell of a column the header lacks
+    is treated as absent even if present.
     """
-    files = sales_files(upload_files)
-    lines = unique_lines(sales_upload_rows)
-    joined = lines.join(files, "file_id")
+    joined = sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS).join(sales_files(upload_files), "file_id")
     # Strip every cell once; flags and values below derive from the stripped text.
     stripped = joined.select(
         "file_id", "line_no", "owner_id", "uploaded_at", *[f"has_{c}" for c in SALES_COLUMNS],
@@ -79,22 +72,29 @@ def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFr
     return parsed.withColumns(flags)
 
 
-# Medians are taken over numbers scaled to integers by this factor, which keeps the
-# mean of the two middle values exact (six decimals, magnitudes below 4.5e9).
-MEDIAN_SCALE = 10 ** 6
+# The per-file table goes to all machines for up to this many files (some 20 MB), else both sides are shuffled.
+BROADCAST_FILES = 200_000
+KEPT = "_date_ok AND _keys_ok"
 
 
-def _median_aggs() -> list:
-    kept = F.col("_date_ok") & F.col("_keys_ok")
-    out = []
-    for c in SALES_NUMERIC:
-        scaled = F.when(kept, (F.col(f"_num_{c}") * F.lit(MEDIAN_SCALE)).try_cast("long"))
-        out.append(F.percentile(scaled, F.lit(0.5)).alias(f"_pmed_{c}"))
-    return out
+def _middle_values() -> list:
+    """The lower and the upper middle value of each numeric column over a file's kept lines.
+
+    Both are values of the column, not means, so nothing is rounded: a double
+    gives back every decimal number of up to 15 digits.
+    """
+    return [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY CAST(_num_{c} AS DOUBLE) {order}) FILTER (WHERE {KEPT})")
+            .alias(f"_{name}_{c}") for c in SALES_NUMERIC for name, order in (("low", "ASC"), ("high", "DESC"))]
+
+
+def _median(c: str) -> Column:
+    """The exact mean of the two middle values."""
+    low, high = (F.col(f"_{name}_{c}").try_cast("decimal(36,10)") for name in ("low", "high"))
+    return ((low + high) * F.lit(Decimal("0.5"))).cast(cells.WIDE_DECIMAL)
 
 
 def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per sales file: the counts behind every strict check, and column medians.
+    """One row per sales file: its failed strict checks, cleaning counters and column medians.
 
     Everything is one aggregation keyed by file (partial aggregation before the
     shuffle); the medians are exact and cover the file's kept lines.
@@ -104,10 +104,11 @@ def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
         *[F.count_if(~F.col(f"_blank_{c}")).alias(f"nonblank_{c}") for c in SALES_REQUIRED],
         *[F.count_if(F.col(f"_bad_{c}")).alias(f"nonnumeric_{c}") for c in SALES_NUMERIC],
         F.count_if(~F.col("_date_ok")).alias("bad_dates"),
-        *_median_aggs(),
+        *_line_counters(),
+        *_middle_values(),
     )
     files = sales_files(upload_files)
-    checked = files.join(counts, "file_id", "left").fillna(0, subset=["rows"])
+    checked = files.join(counts, "file_id", "left").fillna(0, subset=["rows", *COUNTERS])
     missing = F.filter(F.array(*[F.lit(c) for c in SALES_REQUIRED]),
                        lambda name: ~F.array_contains(cells.header_names("header"), name))
     checked = checked.withColumn("missing_columns", missing)
@@ -126,17 +127,12 @@ def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit("missing_column").alias("check_name"), name.alias("column_name"), F.lit(1).cast("long").alias("bad_count")))
     failed = F.when(F.size("missing_columns") > 0, missing_rows).otherwise(
         F.filter(F.array(*problems), lambda p: p["bad_count"] > 0))
-    medians = {f"_median_{c}": (F.col(f"_pmed_{c}").cast("decimal(38,1)") / F.lit(MEDIAN_SCALE))
-               .cast(cells.WIDE_DECIMAL) for c in SALES_NUMERIC}
+    medians = {f"_median_{c}": _median(c) for c in SALES_NUMERIC}
     return (checked.withColumn("failed_checks", failed)
             .withColumn("accepted", F.size("failed_checks") == 0)
             .withColumns(medians)
             .select("file_id", "owner_id", "uploaded_at", "file_path", "dataset_name", "rows",
-                    "accepted", "failed_checks", *medians))
-
-
-def file_medians(checks: DataFrame) -> DataFrame:
-    return checks.select("file_id", *[f"_median_{c}" for c in SALES_NUMERIC])
+                    "accepted", "failed_checks", *COUNTERS, *medians))
 
 
 def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
@@ -146,20 +142,17 @@ def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame)
             .select("file_id", "f.check_name", "f.column_name", "f.bad_count"))
 
 
-def clean_lines(lines: DataFrame, medians: DataFrame | None = None) -> DataFrame:
-    """Lenient cleaning of annotated lines (see ``sales_lines``).
+def clean_lines(lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """Lenient cleaning of annotated lines (see ``sales_lines``) of the files in ``checks`` (see ``file_checks``).
 
     Keeps lines with a real date and non-blank product id and name.  Blank or
     non-numeric cells take the file's median over its kept lines; counts are
     truncated toward zero and money rounded half away from zero to cents.
-    The result keeps the file's upload order and header flags for merging.
+    A number too large for its column becomes null.  The result keeps the
+    file's upload order and header flags for merging.
     """
-    kept = lines.where(F.col("_date_ok") & F.col("_keys_ok"))
-    if medians is None:
-        medians = lines.groupBy("file_id").agg(*_median_aggs()).select(
-            "file_id", *[(F.col(f"_pmed_{c}").cast("decimal(38,1)") / F.lit(MEDIAN_SCALE)).cast(cells.WIDE_DECIMAL)
-                         .alias(f"_median_{c}") for c in SALES_NUMERIC])
-    filled = kept.join(medians, "file_id", "left")
+    medians = checks.select("file_id", *[f"_median_{c}" for c in SALES_NUMERIC])
+    filled = lines.where(F.col("_date_ok") & F.col("_keys_ok")).join(medians, "file_id")
     out = {}
     for c in COUNT_COLUMNS:
         out[c] = F.when(F.col(f"has_{c}"), cells.truncate_long(F.coalesce(F.col(f"_num_{c}"), F.col(f"_median_{c}"))))
@@ -179,33 +172,38 @@ CLEAN_COLUMNS = ("file_id", "line_no", "store_id", "product_id", "date", "produc
 MERGE_COLUMNS = CLEAN_COLUMNS + ("uploaded_at", "has_category", "has_cost", "has_stock_level")
 
 
+def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_accepted: bool) -> DataFrame:
+    """Cleaned lines of all sales files, or of those that pass every strict check, with MERGE_COLUMNS."""
+    lines = sales_lines(upload_files, sales_upload_rows)
+    checks = file_checks(upload_files, lines)
+    if only_accepted:
+        checks = checks.where(F.col("accepted"))
+    if upload_files.count() <= BROADCAST_FILES:
+        checks = F.broadcast(checks)
+    return clean_lines(lines, checks).select(*MERGE_COLUMNS)
+
+
 def clean_sales_rows(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
     """Every kept line of every sales file, cleaned; same-day repeats all stay."""
-    return clean_lines(sales_lines(upload_files, sales_upload_rows)).select(*CLEAN_COLUMNS)
+    return cleaned_files(upload_files, sales_upload_rows, only_accepted=False).select(*CLEAN_COLUMNS)
 
 
-def line_counters(lines: DataFrame) -> DataFrame:
-    """Per-file counts of what lenient cleaning drops and fills."""
+COUNTERS = ("rows_before", "invalid_dates_dropped", "invalid_rows_dropped", "nulls_imputed", "rows_after")
+
+
+def _line_counters() -> list:
+    """Per-file counts of what lenient cleaning drops and fills, in the order of COUNTERS."""
     kept = F.col("_date_ok") & F.col("_keys_ok")
     imputed = sum((F.col(f"_fill_{c}").cast("int") for c in SALES_NUMERIC), F.lit(0))
-    return lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(~F.col("_date_ok")).alias("invalid_dates_dropped"),
-        F.count_if(F.col("_date_ok") & ~F.col("_keys_ok")).alias("invalid_rows_dropped"),
-        F.sum(F.when(kept, imputed).otherwise(0)).cast("long").alias("nulls_imputed"),
-        F.count_if(kept).alias("rows_after"),
-    )
+    counts = (F.count(F.lit(1)), F.count_if(~F.col("_date_ok")), F.count_if(F.col("_date_ok") & ~F.col("_keys_ok")),
+              F.sum(F.when(kept, imputed).otherwise(0)).cast("long"), F.count_if(kept))
+    return [count.alias(name) for name, count in zip(COUNTERS, counts)]
 
 
 def cleaning_report(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
     """One row per sales file with lenient cleaning's counters."""
-    files = sales_files(upload_files).select("file_id")
-    counters = line_counters(sales_lines(upload_files, sales_upload_rows))
-    zero = {c: 0 for c in ("rows_before", "invalid_dates_dropped", "invalid_rows_dropped",
-                           "nulls_imputed", "rows_after")}
-    return (files.join(counters, "file_id", "left").fillna(zero)
-            .select("file_id", "rows_before", "invalid_dates_dropped", "invalid_rows_dropped", "nulls_imputed",
-                    F.lit(0).cast("long").alias("duplicates_removed"), "rows_after"))
+    checks = file_checks(upload_files, sales_lines(upload_files, sales_upload_rows))
+    return checks.select("file_id", *COUNTERS[:-1], F.lit(0).cast("long").alias("duplicates_removed"), "rows_after")
 
 
 def clean_sales_light(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
@@ -216,7 +214,7 @@ def clean_sales_light(upload_files: DataFrame, sales_upload_rows: DataFrame) ->
     exactly ``yyyy-MM-dd`` or whose product id or name is blank are dropped.
     """
     files = sales_files(upload_files)
-    lines = (unique_lines(sales_upload_rows).join(files, "file_id")
+    lines = (sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS).join(files, "file_id")
              .withColumns({c: F.when(F.col(f"has_{c}"), F.col(c)) for c in SALES_COLUMNS}))
     keep = (~cells.is_blank("product_id") & ~cells.is_blank("product_name")
             & cells.parse_ymd("date", strict=True).isNotNull())

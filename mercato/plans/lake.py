@@ -17,11 +17,7 @@ from mercato.sources.tables import Tables
 
 def upload_report(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
     """Per sales file: accepted or rejected, and the cleaning counters of accepted files."""
-    lines = quality.sales_lines(upload_files, sales_upload_rows)
-    checks = quality.file_checks(upload_files, lines)
-    counters = quality.line_counters(lines)
-    j = checks.join(counters, "file_id", "left").fillna(0, subset=["rows_before", "rows_after", "nulls_imputed",
-                                                                    "invalid_rows_dropped"])
+    j = quality.file_checks(upload_files, quality.sales_lines(upload_files, sales_upload_rows))
     acc = F.col("accepted")
     return j.select("file_id", F.col("owner_id").alias("store_id"),
                     F.when(acc, "accepted").otherwise("rejected").alias("status"),
@@ -71,11 +67,12 @@ def unregistered_files(storage: DataFrame, registry: DataFrame, line_counts: Dat
     """Sales CSV paths in storage that the registry lacks, with their row counts (0 if unreadable).
 
     ``storage``: owner_id, file_path of every CSV found; catalog exports
-    named ``products.csv`` are skipped.
+    named ``products.csv`` are skipped.  ``line_counts``: owner_id, file_path
+    and row_count; two owners may use the same path.
     """
     found = storage.where(~F.col("file_path").endswith("/products.csv"))
     new = found.join(registry.select("owner_id", "file_path"), ["owner_id", "file_path"], "left_anti")
-    return (new.join(line_counts, "file_path", "left")
+    return (new.join(line_counts, ["owner_id", "file_path"], "left")
             .select("owner_id", "file_path", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
 
@@ -90,7 +87,7 @@ def discover_datasets(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
                 .agg(F.max_by("file_id", F.struct("uploaded_at", "file_id")).alias("file_id")))
     counts = (t.sales_upload_rows.select("file_id", "line_no").distinct().groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("row_count")))
-    line_counts = per_path.join(counts, "file_id", "left").select("file_path", "row_count").distinct()
+    line_counts = per_path.join(counts, "file_id", "left").select("owner_id", "file_path", "row_count")
     return unregistered_files(storage, registry, line_counts)
 
 

@@ -19,11 +19,7 @@ from mercato.sources.tables import Tables
 
 def accepted_clean_rows(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
     """Cleaned lines of the files that pass strict validation, with merge columns."""
-    lines = quality.sales_lines(upload_files, sales_upload_rows)
-    checks = quality.file_checks(upload_files, lines)
-    accepted = quality.file_medians(checks.where(F.col("accepted")))
-    return (quality.clean_lines(lines.join(accepted.select("file_id"), "file_id", "left_semi"), accepted)
-            .select(*quality.MERGE_COLUMNS))
+    return quality.cleaned_files(upload_files, sales_upload_rows, only_accepted=True)
 
 
 def build_current_sales(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:

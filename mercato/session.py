@@ -26,12 +26,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "mercato",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "mercato",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+    """Create (or reuse) a session with the library's defaults.
+
+    Without ``shuffle_partitions`` a local session gets eight, and a cluster
+    keeps its own setting.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

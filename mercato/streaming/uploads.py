@@ -86,8 +86,7 @@ def apply_upload_batch(spark: SparkSession, arrivals: DataFrame, table_dir: str,
     (rejected.select("file_id", "owner_id", "uploaded_at", F.explode("failed_checks").alias("f"))
      .select("file_id", "owner_id", "uploaded_at", "f.*")
      .write.mode("overwrite").parquet(_version_dir(quarantine_dir, batch_id)))
-    accepted = checks.where(F.col("accepted")).select("file_id")
-    new_rows = quality.clean_lines(annotated.join(accepted, "file_id", "left_semi")).select(*quality.MERGE_COLUMNS)
+    new_rows = quality.clean_lines(annotated, checks.where(F.col("accepted"))).select(*quality.MERGE_COLUMNS)
     before = _previous(spark, table_dir, batch_id, SALES_SCHEMA)
     after, _ = merge.upsert_with_actions(before, new_rows)
     after.write.mode("overwrite").parquet(_version_dir(table_dir, batch_id))
