@@ -151,6 +151,14 @@ def allocate_stock(order_requests: DataFrame, products: DataFrame) -> DataFrame:
     return folded.select("seq", "product_id", "accepted", "stock_after")
 
 
+def placed_orders(order_requests: DataFrame, products: DataFrame) -> DataFrame:
+    """The requests that allocation accepts, with owner and total, as they stand before any decision."""
+    accepted = allocate_stock(order_requests, products).where(F.col("accepted")).select("seq")
+    return (requests_with_products(order_requests, products).where(F.col("reason").isNull()).join(accepted, "seq", "left_semi")
+            .withColumns({"outcome": F.lit("pending"),
+                          "total_price": (F.col("price_per_unit") * F.col("quantity")).cast("decimal(38,2)")}))
+
+
 def resolve_orders(order_requests: DataFrame, order_decisions: DataFrame, products: DataFrame,
                    upload_files: DataFrame) -> DataFrame:
     """Status of every order that allocation accepts, from its first valid decision."""
@@ -318,16 +326,16 @@ def buyer_recent_orders(outcomes: DataFrame, order_requests: DataFrame, n: int =
                     "status", "ordered_at"))
 
 
-def recent_activity(sales: DataFrame, outcomes: DataFrame, products: DataFrame, sales_n: int = 40,
+def recent_activity(sales: DataFrame, placed: DataFrame, products: DataFrame, sales_n: int = 40,
                     orders_n: int = 15) -> DataFrame:
-    """Each store's latest sales rows and latest accepted orders, names filled from the catalog."""
+    """Each store's latest sales rows and latest placed orders (see ``placed_orders``), names filled from the catalog."""
     names = products.select("product_id", F.col("product_name").alias("_catalog_name"))
     ws = Window.partitionBy("store_id").orderBy(F.col("date").desc(), F.col("product_id").asc())
     s = (sales.withColumn("position", F.row_number().over(ws).cast("int")).where(F.col("position") <= sales_n)
          .select("store_id", F.lit("sale").alias("kind"), "position", F.col("date").alias("day"), "product_id",
                  "product_name", F.col("quantity_sold").cast("long").alias("quantity"),
                  F.col("revenue").cast("decimal(38,2)").alias("amount")))
-    o = accepted_orders(outcomes).withColumn("store_id", F.col("owner_id"))
+    o = placed.withColumn("store_id", F.col("owner_id"))
     o = (o.withColumn("position", F.row_number().over(_newest_first("store_id")).cast("int"))
          .where(F.col("position") <= orders_n)
          .select("store_id", F.lit("order").alias("kind"), "position", cells.utc_date("ordered_at").alias("day"),

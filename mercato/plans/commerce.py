@@ -133,7 +133,7 @@ def buyer_recent_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_activity(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return orders.recent_activity(sales_of(spark, root), lifecycle_of(spark, root)[0], t.products)
+    return orders.recent_activity(sales_of(spark, root), orders.placed_orders(t.order_requests, t.products), t.products)
 
 
 def basket_totals(spark: SparkSession, root: str) -> DataFrame:

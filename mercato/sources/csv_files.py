@@ -21,7 +21,7 @@ from mercato.operators.quality import SALES_COLUMNS
 
 
 def _file_id(path: F.Column) -> F.Column:
-    return F.concat(F.lit("upl-"), F.upper(F.substring(F.sha2(path, 256), 1, 12)))
+    return F.concat(F.lit("upl-"), F.upper(F.sha2(path, 256)))
 
 
 def header_lines(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -117,11 +117,13 @@ def read_catalog_csv(spark: SparkSession, files: DataFrame) -> DataFrame:
     groups: dict[str, list[tuple[str, str]]] = {}
     for r in files.select("file_id", "file_path", "encoding").collect():
         groups.setdefault(spark_encoding.get(r.encoding, "UTF-8"), []).append((r.file_id, _qualified(spark, r.file_path)))
-    width = 64
-    schema = ", ".join(f"c{i} string" for i in range(width))
     parts = []
     for encoding, members in groups.items():
         ids = spark.createDataFrame(members, "file_id string, file_path string")
+        # as many columns as the longest line has commas, and one more
+        commas = spark.read.text([p for _, p in members]).agg(F.max(F.length(F.regexp_replace("value", "[^,]", "")))).first()[0]
+        width = (commas or 0) + 1
+        schema = ", ".join(f"c{i} string" for i in range(width))
         rows = (spark.read.schema(schema).option("encoding", encoding).option("escape", '"')
                 .option("nullValue", "\u0000").option("emptyValue", "").csv([p for _, p in members])
                 .select("*", F.col("_metadata.file_path").alias("file_path"),

@@ -7,7 +7,9 @@ State between batches lives in versioned tables under ``state_dir``:
 * ``open/vNNNNNNNN``: orders still pending (decided orders leave the state);
 * ``outcomes/vNNNNNNNN``: per-batch deltas of request outcomes — new requests
   and orders decided in the batch; the current outcome of a request is its
-  row from the latest delta.
+  row from the latest delta;
+* ``applied/vNNNNNNNN``: the last ``seq`` applied.  Events up to it were
+  delivered before and are skipped.
 
 A batch validates its requests (duplicates against every order id seen so
 far), finds the first valid decision of each open or new order, and runs the
@@ -70,7 +72,12 @@ def current_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def apply_order_batch(spark: SparkSession, events: DataFrame, products: DataFrame, upload_files: DataFrame,
                       state_dir: str, batch_id: int) -> None:
-    stock_dir, open_dir, out_dir = (os.path.join(state_dir, n) for n in ("stock", "open", "outcomes"))
+    stock_dir, open_dir, out_dir, applied_dir = (os.path.join(state_dir, n) for n in ("stock", "open", "outcomes", "applied"))
+    applied = _snapshot_before(spark, applied_dir, batch_id, "seq long")
+    last = applied.first()
+    if last:
+        events = events.where(F.col("seq") > last["seq"])
+    events = events.dropDuplicates(["seq"])
     stock_prev = _snapshot_before(spark, stock_dir, batch_id, STOCK_SCHEMA)
     open_prev = _snapshot_before(spark, open_dir, batch_id, OPEN_SCHEMA)
     seen = _deltas_before(spark, out_dir, batch_id, OUTCOME_SCHEMA).select("order_id").distinct()
@@ -127,6 +134,8 @@ def apply_order_batch(spark: SparkSession, events: DataFrame, products: DataFram
     still_open.unionByName(newly_open).write.mode("overwrite").parquet(f"{open_dir}/v{batch_id:08d}")
     (stock_prev.join(final_stock, "product_id", "left_anti").unionByName(final_stock)
      .write.mode("overwrite").parquet(f"{stock_dir}/v{batch_id:08d}"))
+    (events.select("seq").unionByName(applied).agg(F.max("seq").alias("seq")).where("seq is not null")
+     .write.mode("overwrite").parquet(f"{applied_dir}/v{batch_id:08d}"))
 
 
 def start_order_stream(spark: SparkSession, arrivals_dir: str, products: DataFrame, upload_files: DataFrame,

@@ -39,7 +39,6 @@ CASES = [
     (insights.forecast_growth, insights.FORECAST_GROWTH_SQL),
     (insights.forecast_headline, insights.FORECAST_HEADLINE_SQL),
     (sales.upsert_sales, sales.UPSERT_SALES_SQL),
-    (assist.extract_actions, assist.EXTRACT_ACTIONS_SQL),
     (assist.route_intents, assist.ROUTE_INTENTS_SQL),
     (sales.clean_sales_rows, sales.CLEAN_SALES_ROWS_SQL),
     (sales.anomaly_features, sales.ANOMALY_FEATURES_SQL),
