@@ -26,6 +26,35 @@ def upload_report(upload_files: DataFrame, sales_upload_rows: DataFrame) -> Data
                                                                             "invalid_rows_dropped")])
 
 
+def retrain_report(upload_files: DataFrame, sales_upload_rows: DataFrame, current: DataFrame, stored_alerts: DataFrame,
+                   since: str | None = None) -> DataFrame:
+    """What an upload run changes for each store with a sales file uploaded at or after ``since`` (default: any).
+
+    ``current`` is the sales table after the run.  A store with an accepted
+    file loses its stored alerts and gets models for its series of two rows
+    or more; one whose files were all rejected keeps everything.
+    """
+    new = upload_files.where("kind = 'sales'")
+    if since is not None:
+        new = new.where(F.col("uploaded_at") >= F.lit(since).cast("timestamp"))
+    status = upload_report(upload_files, sales_upload_rows).join(new, "file_id", "left_semi")
+    files = status.groupBy("store_id").agg(F.count_if(F.col("status") == "accepted").alias("files_accepted"),
+                                           F.count_if(F.col("status") == "rejected").alias("files_rejected"))
+    series = current.groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+    held = series.groupBy("store_id").agg(F.sum("_n").alias("sales_rows"), F.count_if(F.col("_n") >= 2).alias("_series"))
+    alerts = stored_alerts.groupBy("store_id").agg(F.count(F.lit(1)).alias("_alerts"))
+    joined = files.join(held, "store_id", "left").join(alerts, "store_id", "left").fillna(0)
+    changed = F.col("files_accepted") > 0
+    return joined.select("store_id", "files_accepted", "files_rejected", "sales_rows",
+                         F.when(changed, F.col("_alerts")).otherwise(0).alias("alerts_cleared"),
+                         F.when(changed, F.col("_series")).otherwise(0).alias("series_trained"))
+
+
+def upload_and_retrain(spark: SparkSession, root: str, since: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    return retrain_report(t.upload_files, t.sales_upload_rows, sales_of(spark, root), t.alert_history, since)
+
+
 def load_sales_upload(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return upload_report(t.upload_files, t.sales_upload_rows)
