@@ -131,7 +131,7 @@ def winning_decisions(candidates: DataFrame, order_decisions: DataFrame, upload_
              F.col("w.dataset_id").alias("dataset_id"), F.col("w.decided_at").alias("decided_at"))
 
 
-def _request_events(candidates: DataFrame, winners: DataFrame | None) -> DataFrame:
+def request_events(candidates: DataFrame, winners: DataFrame | None) -> DataFrame:
     req = candidates.select("product_id", "seq", F.lit("R").alias("kind"), "order_id", "quantity", "stock0")
     if winners is None:
         return req.withColumn("will_return", F.lit(False))
@@ -147,7 +147,7 @@ def _request_events(candidates: DataFrame, winners: DataFrame | None) -> DataFra
 def allocate_stock(order_requests: DataFrame, products: DataFrame) -> DataFrame:
     """Accept valid, first-time requests per product in arrival order while stock covers them."""
     cands = requests_with_products(order_requests, products).where(F.col("reason").isNull())
-    folded = stock_fold(_request_events(cands, None))
+    folded = stock_fold(request_events(cands, None))
     return folded.select("seq", "product_id", "accepted", "stock_after")
 
 
@@ -199,7 +199,7 @@ def order_lifecycle(order_requests: DataFrame, order_decisions: DataFrame, produ
     r = requests_with_products(order_requests, products)
     cands = r.where(F.col("reason").isNull())
     wins = winning_decisions(cands, order_decisions, upload_files)
-    folded = stock_fold(_request_events(cands, wins))
+    folded = stock_fold(request_events(cands, wins))
     req_result = folded.where(F.col("kind") == "R").select("seq", "accepted")
     final_stock = folded.groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("stock"))
     out = r.join(req_result, "seq", "left").join(wins, "order_id", "left")

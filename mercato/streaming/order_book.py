@@ -1,157 +1,127 @@
 """The order book as a stream: requests and decisions arrive interleaved.
 
-Each micro-batch holds events with larger ``seq`` than every earlier batch.
-State between batches lives in versioned tables under ``state_dir``:
-
-* ``stock/vNNNNNNNN``: stock of every product an event has touched;
-* ``open/vNNNNNNNN``: orders still pending (decided orders leave the state);
-* ``outcomes/vNNNNNNNN``: per-batch deltas of request outcomes — new requests
-  and orders decided in the batch; the current outcome of a request is its
-  row from the latest delta;
-* ``applied/vNNNNNNNN``: the last ``seq`` applied.  Events up to it were
-  delivered before and are skipped.
-
-A batch validates its requests (duplicates against every order id seen so
-far), finds the first valid decision of each open or new order, and runs the
-per-product stock fold seeded with the stored stock.  All writes of batch
-``b`` go to version ``b``, so a batch replayed after a restart rewrites the
-same versions and nothing is applied twice.
+Each micro-batch holds events with larger ``seq`` than every earlier batch;
+events up to the last ``seq`` applied were delivered before and are skipped.
+Between batches the stream keeps four tables of changes: the stock of every
+product that an event has touched, orders still pending, the outcome of every
+request, and the last ``seq``.  Orders injected in a batch go on to the daily
+sales table, if one is kept.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.operators import orders
+from mercato.functions.calendar import with_calendar
+from mercato.operators import merge, orders
+from mercato.streaming.changes import ChangeTable
 
 EVENT_SCHEMA = ("seq long, event string, order_id string, user_id string, user_email string, product_id string, "
                 "quantity long, ordered_at timestamp, owner_id string, decision string, dataset_id string, "
                 "decided_at timestamp")
-OPEN_SCHEMA = ("order_id string, seq long, product_id string, owner_id string, quantity long, "
-               "price_per_unit decimal(18,2), total_price decimal(38,2)")
-STOCK_SCHEMA = "product_id string, stock long"
-OUTCOME_SCHEMA = ("seq long, order_id string, outcome string, owner_id string, price_per_unit decimal(18,2), "
-                  "total_price decimal(38,2), dataset_id string, decided_seq long, batch long")
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = str(st.getPath().getName())
-        if st.isDirectory() and name.startswith("v") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def _snapshot_before(spark, folder, batch_id, schema) -> DataFrame:
-    older = [v for v in _versions(spark, folder) if v < batch_id]
-    return spark.read.parquet(f"{folder}/v{older[-1]:08d}") if older else spark.createDataFrame([], schema)
-
-
-def _deltas_before(spark, folder, batch_id, schema) -> DataFrame:
-    older = [f"{folder}/v{v:08d}" for v in _versions(spark, folder) if v < batch_id]
-    return spark.read.schema(schema).parquet(*older) if older else spark.createDataFrame([], schema)
-
-
-def current_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Latest outcome of every request seen by the stream."""
-    deltas = _deltas_before(spark, os.path.join(state_dir, "outcomes"), 1 << 62, OUTCOME_SCHEMA)
-    latest = deltas.groupBy("seq").agg(F.max_by(F.struct(*[c for c in deltas.columns if c != "seq"]), "batch")
-                                       .alias("r"))
-    return latest.select("seq", "r.*").drop("batch")
-
-
-def apply_order_batch(spark: SparkSession, events: DataFrame, products: DataFrame, upload_files: DataFrame,
-                      state_dir: str, batch_id: int) -> None:
-    stock_dir, open_dir, out_dir, applied_dir = (os.path.join(state_dir, n) for n in ("stock", "open", "outcomes", "applied"))
-    applied = _snapshot_before(spark, applied_dir, batch_id, "seq long")
-    last = applied.first()
+ORDER = "product_id string, quantity long, ordered_at timestamp, owner_id string, price_per_unit decimal(18,2), total_price decimal(38,2)"
+OPEN_SCHEMA = f"order_id string, seq long, {ORDER}"
+OUTCOME_SCHEMA = f"seq long, order_id string, outcome string, dataset_id string, decided_seq long, decided_at timestamp, {ORDER}"
+DAILY_SCHEMA = ("store_id string, product_id string, date date, product_name string, category string, quantity_sold long, "
+                "revenue decimal(38,2), cost decimal(18,2), stock_level long, live_stock boolean, is_weekend int, is_holiday int, season_encoded int")
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+class OrderBook:
+    """The stream's tables under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.stock = ChangeTable(spark, f"{folder}/stock", "product_id string, stock long", ("product_id",))
+        self.open = ChangeTable(spark, f"{folder}/open", OPEN_SCHEMA, ("order_id",))
+        self.outcomes = ChangeTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA, ("seq",))
+        self.applied = ChangeTable(spark, f"{folder}/applied", "name string, seq long", ("name",))
+        self.daily = ChangeTable(spark, f"{folder}/daily_sales", DAILY_SCHEMA, merge.KEY)
+
+    def products(self, catalog: DataFrame) -> DataFrame:
+        """The products table with its current stock."""
+        left = self.stock.current().withColumnRenamed("stock", "left")
+        return catalog.join(left, "product_id", "left").withColumn("stock", F.coalesce("left", "stock")).select(*catalog.columns)
+
+    def daily_sales(self) -> DataFrame:
+        """The sales rows that injected orders have touched; rows that an order describes show the current stock."""
+        left = self.stock.current().withColumnRenamed("stock", "left")
+        return self.daily.current().join(left, "product_id", "left").withColumn(
+            "stock_level", F.when(F.col("live_stock"), F.coalesce("left", F.lit(0))).otherwise(F.col("stock_level"))).drop("left", "live_stock")
+
+
+def apply_events(book: OrderBook, events: DataFrame, products: DataFrame, upload_files: DataFrame, batch: int) -> None:
+    """Apply one micro-batch of requests and decisions to the order book."""
+    last = book.applied.current(batch).first()
     if last:
         events = events.where(F.col("seq") > last["seq"])
     events = events.dropDuplicates(["seq"])
-    stock_prev = _snapshot_before(spark, stock_dir, batch_id, STOCK_SCHEMA)
-    open_prev = _snapshot_before(spark, open_dir, batch_id, OPEN_SCHEMA)
-    seen = _deltas_before(spark, out_dir, batch_id, OUTCOME_SCHEMA).select("order_id").distinct()
-
-    requests = events.where(F.col("event") == "request").select(
-        "seq", "order_id", "user_id", "user_email", "product_id", "quantity", "ordered_at")
-    decisions = events.where(F.col("event") == "decision").select(
-        "seq", "order_id", "owner_id", "decision", "dataset_id", "decided_at")
-
-    # Stock each product starts this batch with: the stored value, else the catalog's.
-    start = (products.select("product_id", F.col("stock").alias("_catalog"))
-             .join(stock_prev, "product_id", "left")
-             .select("product_id", F.coalesce("stock", "_catalog").alias("_start")))
-    r = (orders.requests_with_products(requests, products)
-         .join(start, "product_id", "left").withColumn("stock0", F.col("_start")).drop("_start"))
-    r = r.join(seen.withColumn("_seen", F.lit(True)), "order_id", "left").withColumn(
-        "reason", F.when(F.col("_seen").isNotNull(), "duplicate").otherwise(F.col("reason"))).drop("_seen")
-    cands = r.where(F.col("reason").isNull())
-    old_open = open_prev.select("order_id", "seq", "product_id", "owner_id", "quantity")
-    wins = orders.winning_decisions(cands.select("order_id", "seq", "owner_id")
-                                    .unionByName(old_open.select("order_id", "seq", "owner_id")),
+    open_before = book.open.current(batch)
+    seen = book.outcomes.changes(batch).select("order_id").distinct()
+    requests = events.where("event = 'request'").select("seq", "order_id", "user_id", "user_email", "product_id", "quantity", "ordered_at")
+    decisions = events.where("event = 'decision'").select("seq", "order_id", "owner_id", "decision", "dataset_id", "decided_at")
+
+    start = book.stock.current(batch, first=products).withColumnRenamed("stock", "start")
+    r = orders.requests_with_products(requests, products).join(start, "product_id", "left").withColumn("stock0", F.col("start")).drop("start")
+    r = r.join(seen.withColumn("was_seen", F.lit(True)), "order_id", "left").withColumn(
+        "reason", F.when(F.col("was_seen"), "duplicate").otherwise(F.col("reason"))).drop("was_seen")
+    placed = r.where("reason is null")
+    wins = orders.winning_decisions(placed.select("order_id", "seq", "owner_id").unionByName(open_before.select("order_id", "seq", "owner_id")),
                                     decisions, upload_files)
-    new_events = orders._request_events(cands, wins)
-    old_returns = (old_open.join(wins.where(F.col("decision") == "reject"), "order_id")
-                   .join(start, "product_id")
-                   .select("product_id", F.col("decided_seq").alias("seq"), F.lit("Y").alias("kind"), "order_id",
-                           "quantity", F.col("_start").alias("stock0"), F.lit(False).alias("will_return")))
-    folded = orders.stock_fold(new_events.unionByName(old_returns))
-    accepted = folded.where(F.col("kind") == "R").select("seq", "accepted")
-    final_stock = folded.groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("stock"))
-
-    out = r.join(accepted, "seq", "left").join(wins, "order_id", "left")
-    ok = F.col("reason").isNull() & F.coalesce(F.col("accepted"), F.lit(False))
-    outcome = (F.when(F.col("reason").isNotNull(), F.col("reason")).when(~ok, "insufficient_stock")
-               .when(F.col("decision") == "inject", "injected").when(F.col("decision") == "reject", "rejected")
-               .otherwise("pending"))
-    total = (F.col("price_per_unit") * F.col("quantity")).cast("decimal(38,2)")
-    new_rows = out.select(
-        "seq", "order_id", outcome.alias("outcome"), F.when(ok, F.col("owner_id")).alias("owner_id"),
-        F.when(ok, F.col("price_per_unit")).alias("price_per_unit"), F.when(ok, total).alias("total_price"),
-        F.when(ok, F.col("dataset_id")).alias("dataset_id"), F.when(ok, F.col("decided_seq")).alias("decided_seq"),
-        F.lit(batch_id).cast("long").alias("batch"))
-    decided_old = (open_prev.join(wins, "order_id")
-                   .select("seq", "order_id",
-                           F.when(F.col("decision") == "inject", "injected").otherwise("rejected").alias("outcome"),
-                           "owner_id", "price_per_unit", "total_price", "dataset_id", "decided_seq",
-                           F.lit(batch_id).cast("long").alias("batch")))
-    new_rows.unionByName(decided_old).write.mode("overwrite").parquet(f"{out_dir}/v{batch_id:08d}")
-
-    still_open = open_prev.join(wins.select("order_id"), "order_id", "left_anti")
-    newly_open = (out.where(ok & F.col("decision").isNull())
-                  .select("order_id", "seq", "product_id", "owner_id", "quantity", "price_per_unit",
-                          total.alias("total_price")))
-    still_open.unionByName(newly_open).write.mode("overwrite").parquet(f"{open_dir}/v{batch_id:08d}")
-    (stock_prev.join(final_stock, "product_id", "left_anti").unionByName(final_stock)
-     .write.mode("overwrite").parquet(f"{stock_dir}/v{batch_id:08d}"))
-    (events.select("seq").unionByName(applied).agg(F.max("seq").alias("seq")).where("seq is not null")
-     .write.mode("overwrite").parquet(f"{applied_dir}/v{batch_id:08d}"))
-
-
-def start_order_stream(spark: SparkSession, arrivals_dir: str, products: DataFrame, upload_files: DataFrame,
-                       state_dir: str, checkpoint_dir: str, files_per_batch: int = 1):
-    source = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(arrivals_dir))
-    return (source.writeStream.option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda df, batch_id: apply_order_batch(spark, df, products, upload_files, state_dir,
-                                                                 batch_id))
-            .trigger(availableNow=True).start())
+    returns = (open_before.join(wins.where("decision = 'reject'"), "order_id").join(start, "product_id")
+               .select("product_id", F.col("decided_seq").alias("seq"), F.lit("Y").alias("kind"), "order_id", "quantity",
+                       F.col("start").alias("stock0"), F.lit(False).alias("will_return")))
+    folded = orders.stock_fold(orders.request_events(placed, wins).unionByName(returns))
+
+    accepted = folded.where("kind = 'R'").select("seq", "accepted")
+    out = r.join(accepted, "seq", "left").join(wins, "order_id", "left").withColumn(
+        "total_price", (F.col("price_per_unit") * F.col("quantity")).cast("decimal(38,2)"))
+    ok = F.col("reason").isNull() & F.coalesce("accepted", F.lit(False))
+    decided = F.when(F.col("decision") == "inject", "injected").when(F.col("decision") == "reject", "rejected")
+    outcome = F.when(F.col("reason").isNotNull(), F.col("reason")).when(~ok, "insufficient_stock").otherwise(F.coalesce(decided, F.lit("pending")))
+    only_placed = {c: F.when(ok, F.col(c)) for c in ("owner_id", "price_per_unit", "total_price", "dataset_id", "decided_seq", "decided_at")}
+    new = out.withColumn("outcome", outcome).withColumn("is_open", ok & F.col("decision").isNull()).withColumns(only_placed)
+    old = open_before.join(wins, "order_id").withColumn("outcome", decided)
+    columns = _names(OUTCOME_SCHEMA)
+    book.outcomes.write(new.select(*columns).unionByName(old.select(*columns)), batch)
+    book.open.write(new.where("is_open").select(*_names(OPEN_SCHEMA)), batch, removed=old)
+    book.stock.write(folded.groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("stock")), batch)
+    book.applied.write(events.agg(F.lit("events").alias("name"), F.max("seq").alias("seq")).where("seq is not null"), batch)
+
+
+def book_sales(book: OrderBook, sales: DataFrame, products: DataFrame, upload_files: DataFrame, batch: int) -> None:
+    """Add the orders that a batch injected to the daily sales table, which starts as ``sales``."""
+    injected = book.outcomes.changes(batch + 1).where((F.col("batch") == batch) & (F.col("outcome") == "injected"))
+    own = orders.orders_to_sales(injected, book.stock.current(batch + 1), products, upload_files)
+    keys = list(merge.KEY)
+    first = with_calendar(sales.withColumn("live_stock", F.lit(False)), "date")
+    before = book.daily.current(batch, first=first)
+    touched = orders.daily_sales_after_orders(before, own, injected)
+    described = own.select(*keys).distinct().withColumn("by_order", F.lit(True))
+    live = before.where("live_stock").select(*keys, "live_stock")
+    rows = touched.join(described, keys, "left").join(live, keys, "left").withColumn("live_stock", F.coalesce("by_order", "live_stock", F.lit(False)))
+    book.daily.write(with_calendar(rows.drop("by_order"), "date"), batch)
+
+
+def start_order_stream(spark: SparkSession, arrivals: str, products: DataFrame, upload_files: DataFrame, folder: str,
+                       checkpoint: str, sales: DataFrame | None = None):
+    """Process the events that have arrived since the last start; with ``sales``, keep daily sales as well."""
+    book = OrderBook(spark, folder)
+
+    def apply(events: DataFrame, batch: int) -> None:
+        apply_events(book, events, products, upload_files, batch)
+        if sales is not None:
+            book_sales(book, sales, products, upload_files, batch)
+
+    source = spark.readStream.schema(EVENT_SCHEMA).parquet(arrivals)
+    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
 
 
 def events_of(order_requests: DataFrame, order_decisions: DataFrame) -> DataFrame:
     """Requests and decisions as one event table in the stream's arrival schema."""
-    req = order_requests.select("seq", F.lit("request").alias("event"), "order_id", "user_id", "user_email",
-                                "product_id", "quantity", "ordered_at")
-    dec = order_decisions.select("seq", F.lit("decision").alias("event"), "order_id", "owner_id", "decision",
-                                 "dataset_id", "decided_at")
-    return req.unionByName(dec, allowMissingColumns=True)
+    req = order_requests.withColumn("event", F.lit("request"))
+    dec = order_decisions.withColumn("event", F.lit("decision"))
+    return req.unionByName(dec, allowMissingColumns=True).select(*_names(EVENT_SCHEMA))

@@ -1,185 +1,85 @@
-"""Streaming ingest of sales uploads, catalog edits and order bookings.
-
-Each stream reads Parquet arrivals with a fixed schema and keeps a table
-current with ``foreachBatch`` or ``applyInPandasWithState``.  Tables are
-written as versioned snapshots, one folder per micro-batch id
-(``v00000012``): a replayed batch after a restart rewrites the same folder
-from the same inputs, so no upload or order is applied twice, and readers
-take the newest complete version (marked by a ``_SUCCESS`` file).
+"""Sales uploads and catalog edits as streams.
+
+Each stream keeps its table current with one set of changed rows a
+micro-batch, so the cost of a batch follows what arrives in it, and a batch
+that runs again after a restart is not applied twice.
 """
 
 from __future__ import annotations
 
-import os
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from mercato.functions import cells
-from mercato.operators import merge, orders, quality
-from mercato.operators.catalog import new_product_id
+from mercato.operators import catalog, merge, quality
+from mercato.streaming.changes import ChangeTable
+
+FILE_SCHEMA = ("file_id string, owner_id string, kind string, dataset_name string, file_path string, header string, encoding string, "
+               "byte_size long, uploaded_at timestamp")
+# One row for each data line, with its file's record.
+UPLOAD_SCHEMA = f"{FILE_SCHEMA}, line_no long, " + ", ".join(f"{c} string" for c in quality.SALES_COLUMNS)
+SALES_SCHEMA = ("store_id string, product_id string, date date, product_name string, category string, "
+                "quantity_sold long, revenue decimal(18,2), cost decimal(18,2), stock_level long")
+CHANGE_SCHEMA = ("seq long, op string, owner_id string, product_id string, product_name string, "
+                 "category string, price decimal(18,2), cost decimal(18,2), stock long, description string, "
+                 "image_url string, changed_at timestamp")
+PRODUCT_SCHEMA = ("product_id string, owner_id string, store_name string, product_name string, category string, price decimal(18,2), "
+                  "cost decimal(18,2), stock long, description string, image_url string, created_at timestamp, updated_at timestamp")
+STATUS_SCHEMA = "seq long, status string, product_id string"
+
 
-# Arrival rows of the upload stream: one row per data line, carrying its file's record.
-UPLOAD_ARRIVAL_SCHEMA = (
-    "file_id string, owner_id string, kind string, dataset_name string, file_path string, header string, "
-    "encoding string, byte_size long, uploaded_at timestamp, line_no long, date string, product_id string, "
-    "product_name string, quantity_sold string, revenue string, store_id string, category string, cost string, "
-    "stock_level string")
+def _start(spark: SparkSession, schema: str, arrivals: str, checkpoint: str, apply):
+    source = spark.readStream.schema(schema).parquet(arrivals)
+    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
 
-UPLOAD_ARRIVAL_SCHEMA_COLUMNS = [c.split()[0] for c in UPLOAD_ARRIVAL_SCHEMA.split(", ")]
 
-FILE_COLUMNS = ("file_id", "owner_id", "kind", "dataset_name", "file_path", "header", "encoding", "byte_size",
-                "uploaded_at")
-LINE_COLUMNS = ("file_id", "line_no", *quality.SALES_COLUMNS)
+def sales_table(spark: SparkSession, folder: str) -> ChangeTable:
+    return ChangeTable(spark, f"{folder}/sales", SALES_SCHEMA, merge.KEY)
 
-SALES_SCHEMA = ("store_id string, product_id string, date date, product_name string, category string, "
-                "quantity_sold long, revenue decimal(18,2), cost decimal(18,2), stock_level long")
 
+def quarantine(spark: SparkSession, folder: str) -> ChangeTable:
+    """Failed checks of rejected files."""
+    return ChangeTable(spark, f"{folder}/quarantine", "file_id string, check_name string, column_name string, bad_count long",
+                       ("file_id", "check_name", "column_name"))
 
-def _version_dir(table_dir: str, batch_id: int) -> str:
-    return os.path.join(table_dir, f"v{batch_id:08d}")
-
-
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete snapshot under ``table_dir``, if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(path) if s.isDirectory())
-    for name in reversed(names):
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/_SUCCESS")):
-            return f"{table_dir}/{name}"
-    return None
-
-
-def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    path = latest_version(spark, table_dir)
-    return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
-
-
-def _previous(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
-    """The snapshot a batch builds on: the newest complete version older than the batch."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        names = sorted(str(s.getPath().getName()) for s in fs.listStatus(path) if s.isDirectory())
-        for name in reversed(names):
-            if (name.startswith("v") and int(name[1:]) < batch_id
-                    and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/_SUCCESS"))):
-                return spark.read.parquet(f"{table_dir}/{name}")
-    return spark.createDataFrame([], schema)
-
-
-def apply_upload_batch(spark: SparkSession, arrivals: DataFrame, table_dir: str, quarantine_dir: str,
-                       batch_id: int) -> None:
-    """Validate, clean and merge one micro-batch of uploads onto the sales table."""
-    files = arrivals.select(*FILE_COLUMNS).dropDuplicates(["file_id"])
-    lines = arrivals.where(F.col("line_no").isNotNull()).select(*LINE_COLUMNS)
-    annotated = quality.sales_lines(files, lines)
-    checks = quality.file_checks(files, annotated)
-    rejected = checks.where(~F.col("accepted"))
-    (rejected.select("file_id", "owner_id", "uploaded_at", F.explode("failed_checks").alias("f"))
-     .select("file_id", "owner_id", "uploaded_at", "f.*")
-     .write.mode("overwrite").parquet(_version_dir(quarantine_dir, batch_id)))
-    new_rows = quality.clean_lines(annotated, checks.where(F.col("accepted"))).select(*quality.MERGE_COLUMNS)
-    before = _previous(spark, table_dir, batch_id, SALES_SCHEMA)
-    after, _ = merge.upsert_with_actions(before, new_rows)
-    after.write.mode("overwrite").parquet(_version_dir(table_dir, batch_id))
-
-
-def start_upload_stream(spark: SparkSession, arrivals_dir: str, table_dir: str, quarantine_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True):
-    """Start the upload stream; returns the ``StreamingQuery``."""
-    source = (spark.readStream.schema(UPLOAD_ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(arrivals_dir))
-    writer = (source.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: apply_upload_batch(spark, df, table_dir, quarantine_dir, batch_id)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-# ---- catalog edits --------------------------------------------------------------------------
-
-CHANGE_ARRIVAL_SCHEMA = ("seq long, op string, owner_id string, product_id string, product_name string, "
-                         "category string, price decimal(18,2), cost decimal(18,2), stock long, description string, "
-                         "image_url string, changed_at timestamp")
-STATUS_SCHEMA = "seq long, status string, product_id string"
+
+def apply_uploads(arrived: DataFrame, folder: str, batch: int) -> None:
+    """Validate, clean and merge the files of one micro-batch; whole files arrive together."""
+    spark = arrived.sparkSession
+    files = arrived.select(*[c.split()[0] for c in FILE_SCHEMA.split(", ")]).dropDuplicates(["file_id"])
+    lines = arrived.where("line_no is not null").select("file_id", "line_no", *quality.SALES_COLUMNS)
+    quarantine(spark, folder).write(quality.validate_sales_files(files, lines), batch)
+    rows = quality.cleaned_files(files, lines, only_accepted=True)
+    table = sales_table(spark, folder)
+    before = table.current(batch).join(rows.select(*merge.KEY).distinct(), list(merge.KEY), "left_semi")
+    table.write(merge.merge_last_wins(merge.snapshot_as_rows(before).unionByName(rows.withColumn("_tier", F.lit(1)))), batch)
+
+
+def start_upload_stream(spark: SparkSession, arrivals: str, folder: str, checkpoint: str):
+    """Merge the uploads that have arrived since the last start into the sales table."""
+    return _start(spark, UPLOAD_SCHEMA, arrivals, checkpoint, lambda arrived, batch: apply_uploads(arrived, folder, batch))
+
+
+def product_table(spark: SparkSession, folder: str) -> ChangeTable:
+    return ChangeTable(spark, f"{folder}/products", PRODUCT_SCHEMA, ("product_id",))
+
+
+def change_statuses(spark: SparkSession, folder: str) -> ChangeTable:
+    return ChangeTable(spark, f"{folder}/statuses", STATUS_SCHEMA, ("seq",))
+
+
+def apply_changes(arrived: DataFrame, products: DataFrame, folder: str, batch: int) -> None:
+    """Apply one micro-batch of owners' edits to the products table, which starts as ``products``."""
+    spark = arrived.sparkSession
+    known = change_statuses(spark, folder)
+    new = arrived.join(known.changes(batch).select("seq"), "seq", "left_anti").dropDuplicates(["seq"])
+    table = product_table(spark, folder)
+    statuses, after = catalog.apply_catalog_changes(new, table.current(batch, first=products))
+    touched = statuses.where("status = 'applied'").select("product_id").distinct()
+    changed = after.join(touched, "product_id", "left_semi")
+    table.write(changed, batch, removed=touched.join(changed, "product_id", "left_anti"))
+    known.write(statuses, batch)
 
 
-def _catalog_state_fn(key, batches, state):
-    """Per product: is it still present?  Edits apply in seq order across batches."""
-    alive = state.get[0] if state.exists else None
-    rows = pd.concat(list(batches)).sort_values("seq")
-    out = []
-    for r in rows.itertuples(index=False):
-        if alive is None:
-            alive = bool(r.owner_known)
-        ok = alive and bool(r.owned)
-        out.append((int(r.seq), "applied" if ok else "rejected", r.product_id))
-        if ok and r.op == "delete":
-            alive = False
-    state.update((alive,))
-    yield pd.DataFrame(out, columns=["seq", "status", "product_id"])
-
-
-def catalog_change_statuses(changes: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming form of edit validation: adds statically, updates and deletes with per-product state."""
-    owners = products.select("product_id", F.col("owner_id").alias("_owner"))
-    edits = (changes.where(F.col("op").isin("update", "delete")).join(owners, "product_id", "left")
-             .select("seq", "op", "product_id", F.col("_owner").isNotNull().alias("owner_known"),
-                     F.coalesce(F.col("_owner") == F.col("owner_id"), F.lit(False)).alias("owned")))
-    statuses = edits.groupBy("product_id").applyInPandasWithState(
-        _catalog_state_fn, STATUS_SCHEMA, "alive boolean", "append", GroupStateTimeout.NoTimeout)
-    add_ok = F.coalesce((cells.strip("product_name") != "") & (F.col("price") > 0), F.lit(False))
-    adds = (changes.where(F.col("op") == "add")
-            .select("seq", F.when(add_ok, "applied").otherwise("rejected").alias("status"),
-                    F.when(add_ok, new_product_id(F.col("owner_id"), F.col("seq").cast("string"))).alias("product_id")))
-    others = (changes.where(~F.col("op").isin("add", "update", "delete"))
-              .select("seq", F.lit("rejected").alias("status"), "product_id"))
-    return statuses.unionByName(adds).unionByName(others)
-
-
-def start_catalog_stream(spark: SparkSession, arrivals_dir: str, products: DataFrame, status_dir: str,
-                         checkpoint_dir: str, files_per_batch: int = 1):
-    source = (spark.readStream.schema(CHANGE_ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(arrivals_dir))
-    return (catalog_change_statuses(source, products).writeStream.format("parquet")
-            .option("path", status_dir).option("checkpointLocation", checkpoint_dir)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-# ---- daily sales from decisions ----------------------------------------------------------------
-
-DECISION_ARRIVAL_SCHEMA = ("seq long, order_id string, owner_id string, decision string, dataset_id string, "
-                           "decided_at timestamp")
-DAILY_SCHEMA = ("store_id string, product_id string, date date, product_name string, category string, "
-                "quantity_sold long, revenue decimal(38,2), cost decimal(18,2), stock_level long")
-
-
-def apply_decision_batch(spark: SparkSession, decisions: DataFrame, outcomes: DataFrame, order_sales: DataFrame,
-                         sales: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Book the orders whose deciding decision arrived in this batch, once, onto the sales table."""
-    deciding = decisions.select(F.col("seq").alias("decided_seq")).distinct()
-    booked_own = order_sales.join(deciding, "decided_seq", "left_semi")
-    booked_ext = outcomes.join(deciding, "decided_seq", "left_semi")
-    before = _previous(spark, table_dir, batch_id, DAILY_SCHEMA)
-    base = sales.select(*merge.SALES_COLUMNS) if before.isEmpty() else before
-    touched = orders.daily_sales_after_orders(base, booked_own, booked_ext)
-    after = base.join(touched.select(*merge.KEY), list(merge.KEY), "left_anti").unionByName(
-        touched.withColumn("revenue", F.col("revenue").cast("decimal(38,2)")), allowMissingColumns=True)
-    after.select(*merge.SALES_COLUMNS).write.mode("overwrite").parquet(_version_dir(table_dir, batch_id))
-
-
-def start_daily_sales_stream(spark: SparkSession, arrivals_dir: str, outcomes: DataFrame, order_sales: DataFrame,
-                             sales: DataFrame, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1):
-    source = (spark.readStream.schema(DECISION_ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(arrivals_dir))
-    return (source.writeStream.option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda df, batch_id: apply_decision_batch(spark, df, outcomes, order_sales, sales,
-                                                                    table_dir, batch_id))
-            .trigger(availableNow=True).start())
+def start_catalog_stream(spark: SparkSession, arrivals: str, products: DataFrame, folder: str, checkpoint: str):
+    """Apply the edits that have arrived since the last start."""
+    return _start(spark, CHANGE_SCHEMA, arrivals, checkpoint, lambda arrived, batch: apply_changes(arrived, products, folder, batch))
