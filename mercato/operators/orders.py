@@ -425,3 +425,42 @@ def daily_sales_after_orders(sales: DataFrame, order_sales: DataFrame, outcomes:
     for c in ("product_name", "category", "cost", "stock_level"):
         out[c] = F.when(F.col("_has_own"), F.col(f"_d.{c}")).otherwise(F.col(c))
     return j.withColumns(out).select(*merge.SALES_COLUMNS)
+
+
+def sales_ledger(uploads: DataFrame, order_sales: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The sales table from uploads and injected orders in the order in which they happened.
+
+    ``uploads`` are cleaned lines of accepted files.  A line sets its key's
+    quantity and revenue, and every other column that its file has; an order
+    decided later adds to quantity and revenue.  An order booked to an owner's
+    dataset also sets the other columns; one booked outside leaves them.  At
+    equal times uploads come first.
+    """
+    keys, described = list(merge.KEY), ("product_name", "category", "cost", "stock_level")
+    decided = outcomes.select("order_id", "decided_at")
+    own = order_sales.join(decided, "order_id").select(
+        *keys, *described, "quantity_sold", "revenue", F.struct(F.col("decided_at").alias("at"), F.lit(1).alias("kind"), F.lit("").alias("file_id"),
+                                                               F.col("decided_seq").alias("place")).alias("_when"))
+    outside = outcomes.where("outcome = 'injected' and dataset_id = 'external'").select(
+        F.col("owner_id").alias("store_id"), "product_id", cells.utc_date("ordered_at").alias("date"),
+        F.col("quantity").alias("quantity_sold"), F.col("total_price").alias("revenue"), F.col("decided_at").alias("_at"))
+    lines = uploads.select(*keys, *described, "quantity_sold", "revenue", *[f"has_{c}" for c in merge.OPTIONAL],
+                           F.struct(F.col("uploaded_at").alias("at"), F.lit(0).alias("kind"), "file_id", F.col("line_no").alias("place")).alias("_when"))
+    settings = lines.unionByName(own.drop("quantity_sold", "revenue").withColumns({f"has_{c}": F.lit(True) for c in merge.OPTIONAL}), allowMissingColumns=True)
+    upload = F.when(F.col("_when.kind") == 0, F.col("_when"))
+    base = settings.groupBy(*keys).agg(
+        F.max_by("product_name", "_when").alias("product_name"),
+        *[F.max_by(c, F.when(F.col(f"has_{c}"), F.col("_when"))).alias(c) for c in merge.OPTIONAL],
+        F.max_by(F.struct("quantity_sold", "revenue", "_when"), upload).alias("_last"))
+    added = own.select(*keys, "quantity_sold", "revenue", F.col("_when.at").alias("_at")).unionByName(outside)
+    later = (added.join(base.select(*keys, F.col("_last._when.at").alias("_uploaded")), keys, "left")
+             .where("_uploaded is null or _at >= _uploaded").groupBy(*keys)
+             .agg(F.sum("quantity_sold").alias("_quantity"), F.sum("revenue").alias("_revenue")))
+    both = base.join(later, keys, "full")
+    return both.select(
+        *keys, "product_name", "category",
+        F.when(F.col("_quantity").isNull(), F.col("_last.quantity_sold")).otherwise(
+            F.coalesce("_last.quantity_sold", F.lit(0)) + F.col("_quantity")).cast("long").alias("quantity_sold"),
+        F.when(F.col("_quantity").isNull(), F.col("_last.revenue")).otherwise(
+            F.coalesce("_last.revenue", F.lit(0)) + F.coalesce("_revenue", F.lit(0))).cast("decimal(38,2)").alias("revenue"),
+        "cost", "stock_level")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from mercato.functions import cells
 
 
-def derive_unit_economics(clean: DataFrame) -> DataFrame:
-    """Unit price and unit cost per cleaned line; per file, cost is per unit or a line total."""
+def with_unit_economics(clean: DataFrame) -> DataFrame:
+    """Cleaned lines with unit_price and unit_cost; per file, cost is per unit or a line total."""
     q = F.col("quantity_sold").cast("double")
     qty = F.when(q == 0, F.lit(1.0)).otherwise(q)
     unit_price = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)) / qty
@@ -25,16 +25,20 @@ def derive_unit_economics(clean: DataFrame) -> DataFrame:
     per_unit = F.coalesce(F.col("_max_cost") < F.lit(1.2) * F.col("_max_price"), F.lit(False))
     unit_cost = F.when(F.col("_cost").isNull(), F.lit(None).cast("double")).when(per_unit, F.col("_cost")) \
         .otherwise(F.col("_cost") / F.col("_qty"))
-    return x.join(per_file, "file_id").select("file_id", "line_no", "unit_price", unit_cost.alias("unit_cost"))
+    return x.join(per_file, "file_id").select(*clean.columns, "unit_price", unit_cost.alias("unit_cost"))
+
+
+def derive_unit_economics(clean: DataFrame) -> DataFrame:
+    return with_unit_economics(clean).select("file_id", "line_no", "unit_price", "unit_cost")
 
 
-def catalog_snapshot(clean: DataFrame, economics: DataFrame, files: DataFrame) -> DataFrame:
+def catalog_snapshot(clean: DataFrame, files: DataFrame) -> DataFrame:
     """Per file, name and category: mean unit price and cost, and last known stock.
 
     ``files`` carries ``file_id`` and ``has_stock_level``; a file without a
     stock column reports the group's row count as stock.
     """
-    x = (clean.join(economics, ["file_id", "line_no"])
+    x = (with_unit_economics(clean)
          .where(F.col("product_name").isNotNull() & F.col("category").isNotNull())
          .join(files.select("file_id", "has_stock_level"), "file_id"))
     agg = x.groupBy("file_id", "product_name", "category").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import catalog, orders
-from mercato.plans.sales import sales_of
+from mercato.plans.sales import accepted_clean_rows, sales_of
 from mercato.sources.tables import Tables
 
 
@@ -102,6 +102,13 @@ def orders_to_sales(spark: SparkSession, root: str) -> DataFrame:
     return order_sales_of(spark, root).drop("decided_seq")
 
 
+def sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    outcomes, stock = lifecycle_of(spark, root)
+    booked = orders.orders_to_sales(outcomes, stock, t.products, t.upload_files)
+    return orders.sales_ledger(accepted_clean_rows(t.upload_files, t.sales_upload_rows), booked, outcomes)
+
+
 def increment_sales(spark: SparkSession, root: str) -> DataFrame:
     return orders.increment_sales(sales_of(spark, root), order_sales_of(spark, root))
 

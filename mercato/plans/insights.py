@@ -39,6 +39,10 @@ def clip_forecast(spark: SparkSession, root: str) -> DataFrame:
     return clipped_stand_in(spark, root)
 
 
+def restock_plan(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.restock_plan(sales_of(spark, root), clipped_stand_in(spark, root))
+
+
 def forecast_signals(spark: SparkSession, root: str) -> DataFrame:
     return alerts.forecast_signals(clipped_stand_in(spark, root))
 

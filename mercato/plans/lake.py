@@ -158,7 +158,7 @@ def derive_unit_economics(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshots_of(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     clean, files = _clean_and_files(spark, root)
-    return vendor.catalog_snapshot(clean, vendor.derive_unit_economics(clean), files), files
+    return vendor.catalog_snapshot(clean, files), files
 
 
 def catalog_snapshot(spark: SparkSession, root: str) -> DataFrame:
