@@ -317,10 +317,15 @@ def buyer_recent_orders(outcomes: DataFrame, order_requests: DataFrame, n: int =
     addresses = (order_requests.where(F.col("user_id").isNotNull() & F.col("user_email").isNotNull())
                  .select(F.col("user_id").alias("buyer"), F.lower(cells.strip("user_email")).alias("_email"))
                  .distinct())
-    by_id = o.where(F.col("user_id").isNotNull()).withColumn("buyer", F.col("user_id"))
-    by_mail = o.where(F.col("_email").isNotNull()).join(addresses, "_email")
+
+    def latest(rows: DataFrame, by: str) -> DataFrame:
+        """The newest ``n`` orders of each account or address; a buyer's newest are among them."""
+        return rows.withColumn("_place", F.row_number().over(_newest_first(by))).where(F.col("_place") <= n).drop("_place")
+
+    by_id = latest(o.where(F.col("user_id").isNotNull()), "user_id").withColumn("buyer", F.col("user_id"))
+    by_mail = latest(o.where(F.col("_email").isNotNull()), "_email").join(addresses, "_email")
     matched = by_id.unionByName(by_mail).dropDuplicates(["buyer", "seq"])
-    w = Window.partitionBy("buyer").orderBy(F.col("ordered_at").desc(), F.col("seq").desc())
+    w = _newest_first("buyer")
     return (matched.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
             .select("buyer", "position", "owner_id", "order_id", "user_id", "product_id", "quantity", "total_price",
                     "status", "ordered_at"))
