@@ -390,7 +390,8 @@ def normalize_orders(outcomes: DataFrame, order_requests: DataFrame) -> DataFram
 
     def present(c):
         col = F.col(c)
-        return F.when(col.isNotNull() & (col.cast("string") != "") & (col.cast("string") != "0"), col)
+        is_zero = F.coalesce(col.cast("string").try_cast("double") == 0, F.lit(False))
+        return F.when((col.cast("string") != "") & ~is_zero, col)
 
     status = F.coalesce(present("order_status"), present("status"), F.lit("pending"))
     return o.select(

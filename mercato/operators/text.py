@@ -168,7 +168,8 @@ def context_digests(sales: DataFrame, products: DataFrame, stored_alerts: DataFr
     w = Window.orderBy(F.col("created_at").desc(), F.col("product_id"))
     market = (products.where(F.col("stock") > 0).withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") <= market_items))
-    cats = products.select("category").distinct().agg(F.sort_array(F.collect_list("category")).alias("c"))
+    common = products.groupBy("category").count().orderBy(F.desc("count"), "category").limit(market_items)
+    cats = common.agg(F.sort_array(F.collect_list("category")).alias("c"))
     items = market.agg(F.sort_array(F.collect_list(F.struct("_rn", F.format_string(
         "%s (%s) at %s", "product_name", "category", F.col("price").cast("string")).alias("s")))).alias("l"))
     one = F.lit(1).alias("_one")
@@ -190,17 +191,19 @@ PRIORITY_ORDER = ["critical", "high", "medium", "low"]
 def parse_insights(messages: DataFrame) -> DataFrame:
     """Insight lists written by the assistant, fences stripped, sorted by priority.
 
-    Only assistant messages whose text (after removing a Markdown code
-    fence) is a JSON array are read; anything else gives no rows.  Insights
-    sort stably by critical, high, medium, low (missing = low), then others.
+    Only assistant messages whose text, after removing a Markdown code fence,
+    begins a JSON array are read.  One that cannot be read gives one row with
+    ``unreadable`` set.  Insights sort stably by critical, high, medium, low
+    (missing = low), then others.
     """
     body = F.regexp_replace(F.regexp_replace(F.col("content"), r"^\s*```(?:json)?\s*", ""), r"\s*```\s*$", "")
     m = (messages.where(F.col("role") == "assistant").select("store_id", "session_id", "sent_at", body.alias("body"))
          .where(F.col("body").startswith("[")))
-    parsed = m.withColumn("items", F.from_json("body", INSIGHT_SCHEMA)).where(F.col("items").isNotNull())
-    x = parsed.select("store_id", "session_id", "sent_at", F.posexplode("items").alias("pos", "i"))
+    parsed = m.withColumn("items", F.from_json("body", INSIGHT_SCHEMA)).withColumn("unreadable", F.col("items").isNull())
+    x = parsed.select("store_id", "session_id", "sent_at", "unreadable", F.posexplode_outer("items").alias("pos", "i")).where(
+        "unreadable or pos is not null")
     pr = F.lower(F.coalesce(F.col("i.priority"), F.lit("low")))
     order = F.coalesce(F.array_position(F.array(*[F.lit(p) for p in PRIORITY_ORDER]), pr), F.lit(len(PRIORITY_ORDER) + 1))
     w = Window.partitionBy("store_id", "session_id", "sent_at").orderBy(order, "pos")
     return x.select("store_id", "session_id", "sent_at", F.row_number().over(w).cast("int").alias("rank"),
-                    F.col("i.*"))
+                    F.col("i.*"), "unreadable")
