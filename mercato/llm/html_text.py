@@ -29,13 +29,16 @@ NESTED = {"article", "aside", "blockquote", "body", "button", "details", "dialog
           "header", "main", "menu", "nav", "ol", "section", "table", "td", "th", "ul"}
 MAIN = {"article", "main"}
 FRAME = {"aside", "button", "dialog", "fieldset", "footer", "form", "menu", "nav"}
-# Words in class, id and role that name a part of the frame around an article.
-FRAME_WORDS = {
-    "ad", "ads", "adsense", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-    "consent", "contentinfo", "cookie", "cookies", "discussion", "disqus", "footer", "form", "gdpr", "login", "masthead", "menu", "modal", "nav",
-    "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies",
-    "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Words in class, id and role that name a part of the frame around an article, or the article.
+FRAME_WORDS = {"ad", "ads", "alert", "banner", "complementary", "consent", "contentinfo", "dialog", "discussion", "disqus", "form", "gdpr", "login",
+               "masthead", "menu", "modal", "nav", "notice", "notices", "pager", "popup", "promo", "promos", "related", "replies", "reply", "search",
+               "share", "signup", "skip", "social", "toolbar", "widget", "widgets"}
+FRAME_STEMS = ("adsense", "advert", "breadcrumb", "comment", "cookie", "footer", "navbar", "navigation", "newsletter", "pagination", "promoted",
+               "recommend", "sharing", "sidebar", "sponsor", "subscri")
+MAIN_WORDS = {"article", "content", "entry", "main", "post", "story"}
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Names such as has-sidebar say what else the page has.
+ASIDE_NAMES = re.compile(r"\b(?:has|with|no)-\S+", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
 
@@ -69,20 +72,25 @@ def place_of(tag: str, attributes: str, outer: int) -> int:
     """Where the content of an element stands, given where the element itself stands."""
     if outer == IN_FRAME or tag in FRAME:
         return IN_FRAME
-    if tag != "body":
-        names = {p.lower() for value in NAMES.findall(attributes) for p in NAME_PARTS.findall(value)}
-        if names & FRAME_WORDS:
-            return IN_FRAME
+    if tag in MAIN and outer == ELSEWHERE:
+        return IN_MAIN
+    if tag == "body" or not attributes:
+        names = set()
+    else:
+        values = " ".join(ASIDE_NAMES.sub("", "".join(v)) for v in NAMES.findall(attributes))
+        names = {part.lower() for part in NAME_PARTS.findall(values)}
+    if names & FRAME_WORDS or any(name.startswith(FRAME_STEMS) for name in names):
+        return IN_FRAME
     if tag == "header" and outer != IN_MAIN:  # an article's own header holds its title
         return IN_FRAME
-    return IN_MAIN if tag in MAIN else outer
+    return IN_MAIN if names & MAIN_WORDS else outer
 
 
 def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, character references decoded and white space reduced."""
     blocks: list[Block] = []
     open_tags: list[tuple[str, int]] = []
-    place, link_depth = ELSEWHERE, 0
+    place, block_place, link_depth = ELSEWHERE, ELSEWHERE, 0
     parts: list[str] = []
     linked: list[str] = []
 
@@ -95,7 +103,7 @@ def text_blocks(html: str) -> list[Block]:
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
             words = text.count(" ") + 1
-            blocks.append(Block(text, place, words, min(1.0, len("".join(linked).split()) / words)))
+            blocks.append(Block(text, block_place, words, min(1.0, len("".join(linked).split()) / words)))
         parts.clear()
         linked.clear()
 
@@ -113,21 +121,30 @@ def text_blocks(html: str) -> list[Block]:
             continue
         if tag == "a":
             link_depth = 0 if closing else 1
-        if tag in INLINE and not (tag == "span" and NAMES.search(attributes)):
+        if tag in INLINE and tag != "span":
             continue
-        if tag not in NESTED and tag != "span":
+        if tag not in NESTED and tag != "span":  # a paragraph or the like: its own names hold for its block alone
             close_block()
-        elif not closing:
-            if (inner := place_of(tag, attributes, place)) != place or tag != "span":
-                close_block()
-                open_tags.append((tag, place))
-                place = inner
+            block_place = place if closing else place_of(tag, attributes, place)
+            continue
+        if not closing:
+            open_tags.append((tag, place))
+            inner = place_of(tag, attributes, place)
+        elif tag == "span":
+            if not open_tags or open_tags[-1][0] != "span":
+                continue
+            inner = open_tags.pop()[1]
         elif any(tag == name for name, _ in open_tags):
-            close_block()
             while True:
-                name, place = open_tags.pop()
+                name, inner = open_tags.pop()
                 if name == tag:
                     break
+        else:
+            inner = place
+        if tag != "span" or inner != place:
+            close_block()
+            block_place = inner
+        place = inner
     add(html[at:])
     close_block()
     return blocks

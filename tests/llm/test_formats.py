@@ -54,6 +54,10 @@ PAGES = {
     "<li><a href=y>Two links</a></ul><form>Your name <input></form>": "Words of a heading above a story " + ("many plain words of a story " * 9).strip(),
     "<main><div class='cookie-notice'>We use cookies</div><p title='a > b'>Kept <!-- <p>not</p> -->text</p><header><h3>Kept too</h3></header></main>":
         "Kept text Kept too",
+    "<body><div class='site-header'><p>Name of the site</p></div><div id=content><h1>Title</h1><p>A<span>b</span>c.</p><p class=advert>Buy this now</p>"
+    "<p>Mid <span class='ad-slot'>ad</span>dle.</p><ol class=commentlist><li><article class=comment><p>First to say so in so many words here</p></article></ol>"
+    "<p>End.</p></div><div class=cookieBar>We use cookies on this site to make it work for you</div>": "Title Abc. Mid dle. End.",
+    "<main class='with-sidebar'><section class='has-comments story'><p>Short.</p></section></main><section id=related><p>More words to read on</p></section>": "Short.",
     "": "", "<p>": "", "<!-- open": "", "<article>a<article": "a<article"}
 
 
