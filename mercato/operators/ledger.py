@@ -120,7 +120,7 @@ def inventory_ledger(catalog_changes: DataFrame, stock_adjustments: DataFrame, o
     r = orders.requests_with_products(order_requests, products)
     cands = r.where(F.col("reason").isNull())
     wins = orders.winning_decisions(cands, order_decisions, upload_files)
-    req_events = orders._request_events(cands, wins).withColumnRenamed("quantity", "amount")
+    req_events = orders.request_events(cands, wins).withColumnRenamed("quantity", "amount")
     events = edits.unionByName(adjustments).unionByName(req_events.select(*edits.columns))
     ordered = (events.repartition(python_tasks(events.sparkSession), "product_id")
                .sortWithinPartitions("product_id", "seq"))

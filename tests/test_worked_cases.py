@@ -62,8 +62,7 @@ def test_lenient_cleaning_imputes_medians_and_reports(spark):
 
 
 def test_last_wins_and_sum_modes(spark):
-    lines = quality.sales_lines(_upload(spark), _dirty_lines(spark))
-    rows = quality.clean_lines(lines).select(*quality.MERGE_COLUMNS)
+    rows = quality.cleaned_files(_upload(spark), _dirty_lines(spark), only_accepted=False)
     last = {r.date.isoformat(): r.quantity_sold for r in merge.merge_last_wins(rows).collect()}
     assert last == {"2026-01-03": 2, "2026-01-04": 5}
     summed = {r.date.isoformat(): r.quantity_sold for r in merge.merge_last_wins(merge.sum_within_file(rows)).collect()}
@@ -77,7 +76,7 @@ def test_absent_columns_keep_earlier_values(spark):
         ("f1", 2, "2026-01-03", "A", "Tea", "2", "20", "x", "Drinks", None, None),
         ("f2", 2, "2026-01-03", "A", "Tea", "4", "40", "x", None, None, None),
     ], LINE_SCHEMA)
-    rows = quality.clean_lines(quality.sales_lines(first.unionByName(second), lines)).select(*quality.MERGE_COLUMNS)
+    rows = quality.cleaned_files(first.unionByName(second), lines, only_accepted=False)
     (r,) = merge.merge_last_wins(rows).collect()
     assert (r.quantity_sold, r.category) == (4, "Drinks")
 
