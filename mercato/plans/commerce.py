@@ -155,7 +155,6 @@ def normalize_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_sales_batch(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the daily-sales stream: every injected order added once to current sales."""
-    from mercato.operators import merge
     t = Tables(spark, root)
     outcomes, final_stock = lifecycle_of(spark, root)
     sales = sales_of(spark, root)
