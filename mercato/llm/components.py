@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.shared import checkpointed
+from mercato.llm.shared import checkpointed, join_facts
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,4 +29,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
         hooked = checkpointed(labels.union(news).groupBy("node").agg(F.min("root").alias("root")))
         parents = hooked.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        labels = hooked.join(parents, "root").select("node", F.col("top").alias("root"))
+        labels = join_facts(hooked, parents, ["root"]).select("node", F.col("top").alias("root"))

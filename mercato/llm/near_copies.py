@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from xxhash import xxh64_intdigest
 
 from mercato.llm.components import connected_components
-from mercato.llm.shared import checkpointed
+from mercato.llm.shared import checkpointed, join_facts
 
 BITS = 64
 SEED = 42
@@ -93,7 +93,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
         *[F.col("fingerprint").bitwiseAND(F.lit(_signed(m))) for m in masks])).alias("mask", "kept"))
     shared = (keyed.groupBy("mask", "kept").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
               .where("low < high").select("mask", "kept"))
-    near = keyed.join(shared, ["mask", "kept"])
+    near = join_facts(keyed, shared, ["mask", "kept"])
     options = F.element_at(F.array(*[F.array(*map(F.lit, f)) for f in flips]), F.col("mask") + 1)
     values = near.select("fingerprint", F.explode(options).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
@@ -112,14 +112,14 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     (null if none of its rows has an id).  Other columns are ignored.
     """
     prints = checkpointed(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    firsts = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits))
     rooted = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     rooted = checkpointed(rooted)
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = checkpointed(rooted.join(groups, "root").select("fingerprint", "component_id"))
-    return prints.join(named, "fingerprint").select(
+    named = checkpointed(join_facts(rooted, groups, ["root"]).select("fingerprint", "component_id"))
+    return join_facts(prints, named, ["fingerprint"]).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

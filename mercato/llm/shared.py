@@ -39,3 +39,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, so that losing an executor loses nothing."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has one row for each key, however many rows share a key.
+
+    Keys with more than a thousandth of all rows are fewer than a thousand, so
+    their facts go to all machines and their rows stay where they are.  The
+    other rows are shuffled by key.
+    """
+    total = rows.count()
+    busy = F.broadcast(rows.groupBy(*keys).count().where(F.col("count") * 1000 > total).select(*keys))
+    spread = rows.join(busy, keys, "left_anti").join(facts, keys)
+    return rows.join(F.broadcast(facts.join(busy, keys, "left_semi")), keys).unionByName(spread)
