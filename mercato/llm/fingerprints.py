@@ -19,8 +19,8 @@ HALVES = ("ab", "ba")  # a pair hashed in either order gives two independent 64-
 COUNTERS = 32
 BITS = 128
 _TWO_BITS = 1 | 1 << 32
-# Documents whose ids fall into one slice of this width are put in order together.
-SLICE_IDS = 2048
+# About so many documents, neighbours by id, are put in order together.
+SLICE_ROWS = 2048
 # Tables of two numbers a row go to all machines up to this many rows, some 30 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -107,16 +107,19 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, max_bits: int = 3,
             .select("query_id", "doc_id", "bits"))
 
 
-def with_next_document(docs: DataFrame) -> DataFrame:
+def with_next_document(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Every document (doc_id, text) with next_id and next_text, in descending order of doc_id.
 
-    The first document follows the last.  Ids are dealt into slices of fixed
+    The first document follows the last.  Ids are dealt into slices of equal
     width, each ordered on its own; the first document of a slice also goes
-    to the slice before it.  Only one id a slice is ordered in one place.
+    to the slice before it.  Only one id a slice is ordered in one place, and
+    the width follows from how far apart the ids lie.
     Null texts count as empty and rows without an id are left out.
     """
     known = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    slice_of = F.floor(F.col("doc_id") / SLICE_IDS)
+    ids = known.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
+    width = max(1.0, (ids["high"] - ids["low"]) / ids["n"] * slice_rows) if ids["n"] else 1.0
+    slice_of = F.floor(F.col("doc_id") / width)
     own = known.withColumns({"slice": slice_of, "is_guest": F.lit(False)})
     heads = known.groupBy(slice_of.alias("own_slice")).agg(F.max("doc_id").alias("doc_id"))
     order = Window.orderBy(F.desc("own_slice"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from mercato.llm.fingerprints import edit_fingerprints, near_fingerprints, with_fingerprints
+from mercato.llm.fingerprints import edit_fingerprints, near_fingerprints, with_fingerprints, with_next_document
 
 
 def test_edits_and_next_documents(documents):
@@ -32,6 +32,16 @@ def test_edits_and_next_documents(documents):
     assert only["near_next"] == 1.0
 
 
+def test_next_document_across_many_slices(documents):
+    rng = random.Random(3)
+    for width in (200, 60_000, 2 ** 63 - 1):  # dense, loose and hashed ids
+        ids = sorted({rng.randrange(-width, width) for _ in range(150)} | {0, width}, reverse=True)
+        rows = with_next_document(documents([(d, f"text {d}") for d in ids]), slice_rows=4).collect()
+        assert {(r["doc_id"], r["next_id"], r["next_text"]) for r in rows} == {
+            (a, b, f"text {b}") for a, b in zip(ids, ids[1:] + ids[:1])}
+        assert len(rows) == len(ids)
+
+
 def test_search_finds_every_near_fingerprint(spark):
     rng = random.Random(5)
     prints = []
