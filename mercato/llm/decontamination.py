@@ -1,19 +1,21 @@
 """Finding benchmark passages in documents.
 
-A window of as many words as a benchmark item slides over every document.
-Each window has a SimHash fingerprint of its word pairs; since running sums
-give the votes of any window, all windows of one length cost a few array
-operations.  A multi-index over four blocks of the fingerprints finds every
-item within the chosen distance, and the weighted similarity of five-word
-shingles decides.
+A window of as many words as a benchmark item slides over every document, and
+the weighted similarity of five-word shingles decides.  Only windows that can
+reach it are compared: a passage that is similar enough lacks few shingles of
+its item, so it holds at least one of any few more.  The index has the
+fingerprints of that many shingles of each item, those that the fewest items
+share.  Equal shingles have equal fingerprints, so no passage is missed,
+however long it is and wherever it was changed.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,13 +26,8 @@ from xxhash import xxh64_intdigest
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-MAX_BITS = 11
-# Four blocks of 16 bits: a pair within 11 bits differs by at most 2 in one of them.
-BLOCKS, BLOCK_BITS = 4, 16
-# One-byte vote counters hold windows of up to this many words; longer items are found by this much of either end.
-LONGEST_WINDOW = 250
-# Neighbouring window lengths differ by this factor at most.
-LADDER = 1.25
+# The index first looks at this many bits of a fingerprint.
+TABLE_BITS = 20
 # Words handled at once; bounds the memory that long texts take.
 CHUNK_WORDS = 60_000
 ITEMS_AT_ONCE = 5_000
@@ -81,58 +78,86 @@ def similarity(one: list[bytes], other: Counter) -> float:
 
 
 def shingles(words: list[bytes]) -> Counter:
-    if len(words) < SHINGLE_WORDS:
-        return Counter([tuple(words)] if words else [])
-    return Counter(zip(*(words[k:] for k in range(SHINGLE_WORDS))))
+    return Counter(shingle_list(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else [tuple(words)] if words else [])
+
+
+def shingle_list(words: list[bytes], length: int) -> list[tuple[bytes, ...]]:
+    return list(zip(*(words[k:] for k in range(length))))
+
+
+def best_similarity(words: list[bytes], item: Counter, length: int, starts: list[int]) -> float:
+    """The highest similarity to an item of all its windows that hold a shingle at one of ``starts``, which ascend.
+
+    Windows have as many shingles as the item, each of ``length`` words; at
+    the ends of the document they are cut, as the passage may be.
+    """
+    size = item.total()
+    runs: list[list[int]] = []  # first and last start of neighbouring windows
+    for start in starts:
+        if runs and start - size <= runs[-1][1]:
+            runs[-1][1] = start
+        else:
+            runs.append([start - size + 1, start])
+    best = 0.0
+    for first, last in runs:
+        low = max(first, 0)
+        near = shingle_list(words[low:last + size + length - 1], length)
+        inside = dict.fromkeys(item, 0)
+        common = end = 0
+        for start in range(first - low, last - low + 1):
+            while end < min(start + size, len(near)):
+                if (new := near[end]) in inside:
+                    common += inside[new] < item[new]
+                    inside[new] += 1
+                end += 1
+            if start > 0 and (old := near[start - 1]) in inside:
+                inside[old] -= 1
+                common -= inside[old] < item[old]
+            best = max(best, common / (size + end - max(start, 0) - common))
+    return best
 
 
 @dataclass
-class WindowIndex:
-    """Fingerprints of the items' first and last words at one window length, found by blocks of bits."""
+class ShingleIndex:
+    """Fingerprints of the items' shingles of one length, with the items that have them."""
 
     length: int
-    prints: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray  # of the window within its item
-    tables: np.ndarray  # block x value: whether an item has a block so near
+    prints: np.ndarray  # ascending
+    items: list[list[int]]
+    table: np.ndarray  # whether a fingerprint ends in these bits
 
     @classmethod
-    def of(cls, length: int, words: dict[int, list[bytes]]) -> WindowIndex:
-        prints, items, offsets = [], [], []
-        for item, own in words.items():
-            for offset in {0, len(own) - length}:
-                prints += list(window_prints(running_votes(pair_hashes(own[offset:offset + length])), length - 1))
-                items.append(item)
-                offsets.append(offset)
-        flips = [sum(1 << b for b in bits) for n in range(MAX_BITS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
-        tables = np.zeros((BLOCKS, 1 << BLOCK_BITS), bool)
-        for block, table in enumerate(tables):
-            values = np.array(prints, np.uint64) >> np.uint64(block * BLOCK_BITS) & np.uint64(0xFFFF)
-            table[(values[:, None] ^ np.array(flips, np.uint64)).astype(np.int64).ravel()] = True
-        return cls(length, np.array(prints, np.uint64), np.array(items), np.array(offsets), tables)
+    def of(cls, length: int, words: dict[int, list[bytes]]) -> ShingleIndex:
+        lists = {item: shingle_list(own, length) for item, own in words.items()}
+        shared = Counter(shingle for own in lists.values() for shingle in set(own))
+        found: dict[int, set[int]] = {}
+        for item, own in lists.items():
+            prints = window_prints(running_votes(pair_hashes(words[item])), length - 1)
+            may_lack = len(own) - math.ceil(SIMILARITY * len(own) - 1e-9)
+            for k in sorted(range(len(own)), key=lambda k: shared[own[k]])[:may_lack + 1]:
+                found.setdefault(int(prints[k]), set()).add(item)
+        prints = np.array(sorted(found), np.uint64)
+        table = np.zeros(1 << TABLE_BITS, bool)
+        table[prints & np.uint64(len(table) - 1)] = True
+        return cls(length, prints, [sorted(found[p]) for p in prints.tolist()], table)
 
     def search(self, sums: np.ndarray):
-        """(window start, item, offset) of every window within MAX_BITS of an item."""
+        """(start, items) of every shingle that the index has."""
         if sums.shape[1] < self.length:
             return
         windows = window_prints(sums, self.length - 1)
-        blocks = windows.view(np.uint16).reshape(-1, BLOCKS)
-        near = self.tables[0][blocks[:, 0]]
-        for k in range(1, BLOCKS):
-            near |= self.tables[k][blocks[:, k]]
-        starts = np.flatnonzero(near)
-        windows = windows[starts]
-        for own, item, offset in zip(self.prints, self.items, self.offsets):
-            for start in starts[np.bitwise_count(windows ^ own) <= MAX_BITS]:
-                yield int(start), int(item), int(offset)
+        starts = np.flatnonzero(self.table[windows & np.uint64(len(self.table) - 1)])
+        places = np.searchsorted(self.prints, windows[starts]).clip(max=len(self.prints) - 1)
+        same = self.prints[places] == windows[starts]
+        for start, place in zip(starts[same].tolist(), places[same].tolist()):
+            yield start, self.items[place]
 
 
 @dataclass
 class BenchmarkIndex:
     ids: list
-    words: list[list[bytes]]
     shingles: list[Counter]
-    windows: list[WindowIndex]
+    indexes: list[ShingleIndex]
     short: dict[bytes, list[int]]  # items of one word, by that word
 
     @classmethod
@@ -140,37 +165,30 @@ class BenchmarkIndex:
         words = [plain_words(t) for t in texts]
         groups: dict[int, dict[int, list[bytes]]] = {}
         short: dict[bytes, list[int]] = {}
-        length = 0
-        for item in sorted(range(len(words)), key=lambda k: len(words[k])):
-            own = words[item]
+        for item, own in enumerate(words):
             if len(own) == 1:
                 short.setdefault(own[0], []).append(item)
             elif own:
-                if len(own) > length * LADDER:
-                    length = len(own)
-                length = min(length, LONGEST_WINDOW)
-                groups.setdefault(length, {})[item] = own
-        return cls(ids, words, [shingles(w) for w in words], [WindowIndex.of(n, g) for n, g in groups.items()], short)
+                groups.setdefault(min(len(own), SHINGLE_WORDS), {})[item] = own
+        return cls(ids, [shingles(w) for w in words], [ShingleIndex.of(n, g) for n, g in groups.items()], short)
 
     def matches(self, docs: list[list[bytes]]) -> list[dict[int, float]]:
         """The best similarity of each document to each item that it contains."""
-        ends = np.cumsum([len(d) for d in docs])
+        ends = np.cumsum([len(d) for d in docs]).tolist()
         words = [w for d in docs for w in d]
         best: list[dict[int, float]] = [{} for _ in docs]
-        if len(words) > 1 and self.windows:
+        if len(words) > 1 and self.indexes:
             sums = running_votes(pair_hashes(words))
-            seen = set()
-            for index in self.windows:
-                for start, item, offset in index.search(sums):
-                    doc = int(np.searchsorted(ends, start, side="right"))
-                    first = start - offset
-                    if (first, item) in seen or start + index.length > ends[doc]:
-                        continue
-                    seen.add((first, item))
-                    low = max(first, ends[doc] - len(docs[doc]))
-                    window = words[low:min(first + len(self.words[item]), ends[doc])]
-                    if (found := similarity(window, self.shingles[item])) >= SIMILARITY:
-                        best[doc][item] = max(found, best[doc].get(item, 0.0))
+            for index in self.indexes:
+                near: dict[tuple[int, int], list[int]] = {}
+                for start, items in index.search(sums):
+                    doc = bisect_right(ends, start)
+                    if start + index.length <= ends[doc]:
+                        for item in items:
+                            near.setdefault((doc, item), []).append(start - ends[doc] + len(docs[doc]))
+                for (doc, item), starts in near.items():
+                    if (found := best_similarity(docs[doc], self.shingles[item], index.length, starts)) >= SIMILARITY:
+                        best[doc][item] = found
         for word, items in self.short.items():
             for doc, own in enumerate(docs):
                 if word in own:

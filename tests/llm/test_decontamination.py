@@ -64,3 +64,15 @@ def test_odd_rows(spark, documents):
     assert kept.columns == renamed.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5, 5]
     assert without_benchmark(docs, benchmark.limit(0)).count() == 7
     assert np.isclose(contaminated_documents(docs, benchmark).agg({"similarity": "min"}).first()[0], 1.0)
+
+
+def test_documents_shorter_than_an_item(spark, documents):
+    rng = random.Random(6)
+    items = {n: plain_words(text_of(rng, n)) for n in (6, 15, 16, 19, 24, 59)}
+    docs = [(n * 10 + cut, words[:-cut]) for n, words in items.items() for cut in (1, 2)] + [(n * 10 + 5, words[1:]) for n, words in items.items()]
+    expected = {(d, n) for d, words in docs for n in items if similarity(words, shingles(items[n])) >= SIMILARITY}
+    # Alone in its task, and beside others.
+    for parts in (len(docs), 1):
+        rows = documents([(d, b" ".join(words).decode()) for d, words in docs]).repartition(parts)
+        got = contaminated_documents(rows, spark.createDataFrame([(n, b" ".join(w).decode()) for n, w in items.items()], ITEMS)).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in got} == expected and (151, 15) in expected
