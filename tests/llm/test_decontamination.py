@@ -76,3 +76,16 @@ def test_documents_shorter_than_an_item(spark, documents):
         rows = documents([(d, b" ".join(words).decode()) for d, words in docs]).repartition(parts)
         got = contaminated_documents(rows, spark.createDataFrame([(n, b" ".join(w).decode()) for n, w in items.items()], ITEMS)).collect()
         assert {(r["doc_id"], r["item_id"]) for r in got} == expected and (151, 15) in expected
+
+
+def test_changed_passages_of_long_items(spark, documents):
+    rng = random.Random(8)
+    items = {n: text_of(rng, n).split() for n in (59, 200, 1000, 2000)}
+    changed = {59: [28, 29], 200: range(90, 107), 1000: [*range(48), *range(952, 1000)], 2000: [*range(100), *range(1900, 2000)]}
+    docs = []
+    for n, words in items.items():
+        for k in range(20):
+            passage = [f"new{k}" if at in changed[n] else w for at, w in enumerate(words)]
+            docs.append((n * 100 + k, " ".join([*text_of(rng, 50).split(), *passage, *text_of(rng, 50).split()])))
+    got = contaminated_documents(documents(docs), spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], ITEMS)).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(d, d // 100) for d, _ in docs}
