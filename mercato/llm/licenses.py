@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of common public licences and notices, with the identifiers that rules use.
+# Sentences of common public licences and notices, with the identifiers that rules use.  Each is what stands between two
+# ends of sentences, so what a notice says before a colon is a sentence of its own.
 SENTENCES = {
     "mit_title": "MIT License",
     "mit_grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
@@ -26,7 +27,7 @@ SENTENCES = {
     "apache_comply": "you may not use this file except in compliance with the License.",
     "apache_copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "gpl3_licensed": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl_free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl_terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl_hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "bsd_conditions": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd_source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
@@ -44,10 +45,10 @@ RULES = (
     ("MIT", ("mit_grant", "mit_notice", "mit_as_is")),
     ("Apache-2.0", ("apache_header", "apache_comply", "apache_copy")),
     ("Apache-2.0", ("apache_header", "apache_comply")),
-    ("GPL-3.0-or-later", ("gpl_free", "gpl_hope")),
+    ("GPL-3.0-or-later", ("gpl_terms", "gpl_hope")),
     ("BSD-3-Clause", ("bsd_conditions", "bsd_source", "bsd_binary", "bsd_endorse")),
     ("BSD-2-Clause", ("bsd_conditions", "bsd_source", "bsd_binary")),
-    ("GPL-3.0-or-later", ("gpl_free",)),
+    ("GPL-3.0-or-later", ("gpl_terms",)),
     ("GPL-3.0", ("gpl3_licensed",)),
     ("Apache-2.0", ("apache_licensed",)),
     ("MIT", ("mit_released",)),

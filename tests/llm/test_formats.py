@@ -6,12 +6,13 @@ import base64
 import datetime as dt
 import hashlib
 import random
+import textwrap
 
 from pyspark.sql import functions as F
 
 from mercato.llm.chat_format import conversation_digests, format_conversations, learned_text, parse
 from mercato.llm.html_text import page_texts
-from mercato.llm.licenses import document_licenses
+from mercato.llm.licenses import RULES, SENTENCES, document_licenses
 from mercato.llm.url_lists import host_of, judge_captures
 from mercato.llm.warc import LoserTree, archive_pages, whole_records
 
@@ -45,6 +46,17 @@ def test_licenses(documents):
     assert got == {k: v[1] for k, v in rows.items()}
 
 
+def test_every_rule_matches_its_own_sentences(documents):
+    texts = [" ".join(SENTENCES[name] for name in rule) for _, rule in RULES]
+    notice = """    Foo is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+    rows = [*texts, *(textwrap.fill(t, 60) for t in texts), notice, notice.replace("Foo is free software:", "This program is free software;")]
+    got = {r["doc_id"]: r["licenses"] for r in document_licenses(documents(list(enumerate(rows)))).collect()}
+    assert got == dict(enumerate([[license_id] for license_id, _ in RULES] * 2 + [["GPL-3.0-or-later"]] * 2))
+
+
 # Made-up pages: what belongs to the frame says so in a tag, a class or its mere links.
 PAGES = {
     "<html><head><title>No</title></head><body class='has-sidebar'><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two<br>three"
