@@ -63,7 +63,6 @@ RULES = (
 
 # A sentence ends at a stop before white space, or at an empty line.
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
-LINE_END = r"(?<=[.!?;:])\s+|\n"
 
 
 def normalised(sentence: Column) -> Column:
@@ -71,11 +70,22 @@ def normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def known_sentences(text: Column, ends: str) -> Column:
-    """The identifiers of the known sentences in ``text``, in order; ``ends`` is where sentences end."""
-    table = F.create_map(*[part for name, s in SENTENCES.items() for part in (normalised(F.lit(s)), F.lit(name))])
-    names = F.transform(F.split(text, ends), lambda s: F.try_element_at(table, normalised(s)))
-    return F.array_compact(names)
+def known_sentences(text: Column) -> Column:
+    """The identifiers of the known sentences in ``text``, in order.
+
+    Full licence texts wrap their sentences over lines, while notices stand
+    on a line of their own, often below a heading without a stop.  So what is
+    not known as a whole is looked up line by line.
+    """
+    table = F.create_map(*[part for name, s in SENTENCES.items() for part in (normalised(F.lit(s)), F.array(F.lit(name)))])
+
+    def known(sentence: Column) -> Column:
+        return F.try_element_at(table, normalised(sentence))
+
+    def known_lines(sentence: Column) -> Column:
+        return F.flatten(F.array_compact(F.transform(F.split(sentence, "\n"), known)))
+
+    return F.flatten(F.transform(F.split(text, SENTENCE_END), lambda s: F.coalesce(known(s), known_lines(s))))
 
 
 def matched_licenses(identifiers: Column) -> Column:
@@ -93,12 +103,7 @@ def document_licenses(docs: DataFrame) -> DataFrame:
     """Every document with its licence sentences and the licences they make up.
 
     Returns doc_id, sentences and licenses, both arrays; they are empty for
-    null and empty texts and where nothing is known.  Notices stand on a line
-    of their own, while full licence texts wrap their sentences over lines;
-    so each text is read both ways and the reading with more known sentences
-    counts.
+    null and empty texts and where nothing is known.
     """
-    lines, wrapped = (known_sentences(F.coalesce("text", F.lit("")), ends) for ends in (LINE_END, SENTENCE_END))
-    read = docs.select("doc_id", lines.alias("lines"), wrapped.alias("wrapped"))
-    chosen = read.select("doc_id", F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines")).alias("sentences"))
-    return chosen.select("doc_id", "sentences", matched_licenses(F.col("sentences")).alias("licenses"))
+    read = docs.select("doc_id", known_sentences(F.coalesce("text", F.lit(""))).alias("sentences"))
+    return read.select("doc_id", "sentences", matched_licenses(F.col("sentences")).alias("licenses"))

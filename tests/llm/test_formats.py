@@ -57,6 +57,16 @@ def test_every_rule_matches_its_own_sentences(documents):
     assert got == dict(enumerate([[license_id] for license_id, _ in RULES] * 2 + [["GPL-3.0-or-later"]] * 2))
 
 
+def test_wrapped_texts_and_single_lines_in_one_document(documents):
+    mit = "\n\n".join(textwrap.fill(SENTENCES[name], 60) for name in ("mit_grant", "mit_notice", "mit_as_is"))
+    bsd = [SENTENCES[name] for name in ("bsd_conditions", "bsd_source", "bsd_binary", "bsd_endorse")]
+    rows = {1: (f"{mit}\n\nDocumentation\nLicensed under CC BY 4.0.", ["MIT", "CC-BY-4.0"]),
+            2: (f"Documentation\nLicensed under CC BY 4.0.\nCode\nReleased under CC0 1.0.\n\n{mit}", ["MIT", "CC-BY-4.0", "CC0-1.0"]),
+            3: ("\n".join([*bsd[:3], textwrap.fill(bsd[3], 60)]), ["BSD-3-Clause"])}
+    got = {r["doc_id"]: r["licenses"] for r in document_licenses(documents([(k, v[0]) for k, v in rows.items()])).collect()}
+    assert got == {k: v[1] for k, v in rows.items()}
+
+
 # Made-up pages: what belongs to the frame says so in a tag, a class or its mere links.
 PAGES = {
     "<html><head><title>No</title></head><body class='has-sidebar'><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two<br>three"
