@@ -28,7 +28,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 NESTED = {"article", "aside", "blockquote", "body", "button", "details", "dialog", "div", "dl", "fieldset", "figure", "footer", "form",
           "header", "main", "menu", "nav", "ol", "section", "table", "td", "th", "ul"}
 MAIN = {"article", "main"}
-FRAME = {"aside", "button", "dialog", "fieldset", "footer", "form", "menu", "nav"}
+FRAME = {"aside", "button", "dialog", "fieldset", "footer", "menu", "nav"}
 # Words in class, id and role that name a part of the frame around an article, or the article.
 FRAME_WORDS = {"ad", "ads", "alert", "banner", "complementary", "consent", "contentinfo", "dialog", "discussion", "disqus", "form", "gdpr", "login",
                "masthead", "menu", "modal", "nav", "notice", "notices", "pager", "popup", "promo", "promos", "related", "replies", "reply", "search",
@@ -42,7 +42,8 @@ ASIDE_NAMES = re.compile(r"\b(?:has|with|no)-\S+", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACE = re.compile(r"\s+")
 
-ELSEWHERE, IN_MAIN, IN_FRAME = 0, 1, 2
+# Each form of a page is a place of its own, from IN_FORM on, until all of the page is read.
+ELSEWHERE, IN_MAIN, IN_FRAME, IN_FORM = 0, 1, 2, 3
 FEATURES = ("place", "words", "links", "words_before", "links_before", "words_after", "links_after")
 # Hand-labelled blocks: FEATURES, then 1 for main text and 0 for the rest.  Links are shares of the words.
 LABELLED = (
@@ -72,13 +73,15 @@ def place_of(tag: str, attributes: str, outer: int) -> int:
     """Where the content of an element stands, given where the element itself stands."""
     if outer == IN_FRAME or tag in FRAME:
         return IN_FRAME
-    if tag in MAIN and outer == ELSEWHERE:
+    if tag in MAIN and outer != IN_MAIN:
         return IN_MAIN
     if tag == "body" or not attributes:
         names = set()
     else:
         values = " ".join(ASIDE_NAMES.sub("", "".join(v)) for v in NAMES.findall(attributes))
         names = {part.lower() for part in NAME_PARTS.findall(values)}
+    if tag == "form":
+        names -= {"form", *MAIN_WORDS}  # mainForm is no more than a form
     if names & FRAME_WORDS or any(name.startswith(FRAME_STEMS) for name in names):
         return IN_FRAME
     if tag == "header" and outer != IN_MAIN:  # an article's own header holds its title
@@ -86,6 +89,18 @@ def place_of(tag: str, attributes: str, outer: int) -> int:
     return IN_MAIN if names & MAIN_WORDS else outer
 
 
+def settle_forms(blocks: list[Block], with_main: set[int]) -> None:
+    """Replace the places that are forms: a form is a part of the frame unless it wraps the page.
+
+    It wraps the page if main text starts in it, or if outside of forms there
+    are only links and the frame.
+    """
+    wrapped = not any(b.place == IN_MAIN or b.place == ELSEWHERE and b.links < 1 for b in blocks)
+    for block in blocks:
+        if block.place >= IN_FORM:
+            block.place = ELSEWHERE if wrapped or block.place in with_main else IN_FRAME
+
+
 def text_blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, character references decoded and white space reduced."""
     blocks: list[Block] = []
@@ -93,6 +108,18 @@ def text_blocks(html: str) -> list[Block]:
     place, block_place, link_depth = ELSEWHERE, ELSEWHERE, 0
     parts: list[str] = []
     linked: list[str] = []
+    forms = 0
+    with_main: set[int] = set()  # forms in which main text starts
+
+    def enter(tag: str, attributes: str) -> int:
+        nonlocal forms
+        inner = place_of(tag, attributes, place)
+        if tag == "form" and inner != IN_FRAME:
+            inner = IN_FORM + forms
+            forms += 1
+        elif inner == IN_MAIN and place >= IN_FORM:
+            with_main.add(place)
+        return inner
 
     def add(raw: str) -> None:
         parts.append(raw)
@@ -125,11 +152,11 @@ def text_blocks(html: str) -> list[Block]:
             continue
         if tag not in NESTED and tag != "span":  # a paragraph or the like: its own names hold for its block alone
             close_block()
-            block_place = place if closing else place_of(tag, attributes, place)
+            block_place = place if closing else enter(tag, attributes)
             continue
         if not closing:
             open_tags.append((tag, place))
-            inner = place_of(tag, attributes, place)
+            inner = enter(tag, attributes)
         elif tag == "span":
             if not open_tags or open_tags[-1][0] != "span":
                 continue
@@ -147,6 +174,7 @@ def text_blocks(html: str) -> list[Block]:
         place = inner
     add(html[at:])
     close_block()
+    settle_forms(blocks, with_main)
     return blocks
 
 

@@ -80,6 +80,12 @@ PAGES = {
     "<p>Mid <span class='ad-slot'>ad</span>dle.</p><ol class=commentlist><li><article class=comment><p>First to say so in so many words here</p></article></ol>"
     "<p>End.</p></div><div class=cookieBar>We use cookies on this site to make it work for you</div>": "Title Abc. Mid dle. End.",
     "<main class='with-sidebar'><section class='has-comments story'><p>Short.</p></section></main><section id=related><p>More words to read on</p></section>": "Short.",
+    "<body><form id=aspnetForm><nav><a href=/>Home</a></nav><div><article><h1>In a form</h1><p>Short.</p></article></div><div class=footer>Us</div></form></body>":
+        "In a form Short.",
+    "<form id=form1><div id=content><p>Named so.</p></div></form><form><p>Some words on how to send us your very own questions</p></form>": "Named so.",
+    "<form id=form1><div><p>" + "many plain words of a story " * 9 + "</p></div></form><ul><li><a href=x>One link</a><li><a href=y>Two links</a></ul>":
+        ("many plain words of a story " * 9).strip(),
+    "<article><p>Text.</p><form class=post-form><p>Leave us some words about what you have read here</p></form><p>End.</p></article>": "Text. End.",
     "": "", "<p>": "", "<!-- open": "", "<article>a<article": "a<article"}
 
 
