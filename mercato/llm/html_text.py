@@ -21,9 +21,17 @@ from pyspark.sql.functions import pandas_udf
 # Comments, declarations and tags; quoted attribute values may hold a closing bracket.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 # Their content is no markup and no text of the page.
-HIDDEN = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "object", "svg", "math", "select"}
+HIDDEN = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "object", "svg", "select", "annotation", "annotation-xml"}
+# Of these, all up to the end of the page is content if there is no end tag.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+# Only these can be closed by a slash in their start tag.
+FOREIGN = {"svg", "annotation", "annotation-xml"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
-          "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          # formulas
+          "maction", "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom",
+          "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder",
+          "munderover", "none", "semantics"}
 # Elements whose start and end are followed; all others only part blocks.
 NESTED = {"article", "aside", "blockquote", "body", "button", "details", "dialog", "div", "dl", "fieldset", "figure", "footer", "form",
           "header", "main", "menu", "nav", "ol", "section", "table", "td", "th", "ul"}
@@ -110,6 +118,7 @@ def text_blocks(html: str) -> list[Block]:
     linked: list[str] = []
     forms = 0
     with_main: set[int] = set()  # forms in which main text starts
+    unclosed: set[str] = set()  # hidden elements without a further end tag
 
     def enter(tag: str, attributes: str) -> int:
         nonlocal forms
@@ -142,9 +151,14 @@ def text_blocks(html: str) -> list[Block]:
         if not tag:
             continue
         if tag in HIDDEN:
-            if not closing:
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+            if not closing and tag not in unclosed and not (tag in FOREIGN and attributes.endswith("/")):
+                end = re.compile(rf"</{re.escape(tag)}(?![\w-])[^>]*>", re.I).search(html, at)
+                if end:
+                    at = end.end()
+                elif tag in RAW:
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
             continue
         if tag == "a":
             link_depth = 0 if closing else 1

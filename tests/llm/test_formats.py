@@ -86,6 +86,9 @@ PAGES = {
     "<form id=form1><div><p>" + "many plain words of a story " * 9 + "</p></div></form><ul><li><a href=x>One link</a><li><a href=y>Two links</a></ul>":
         ("many plain words of a story " * 9).strip(),
     "<article><p>Text.</p><form class=post-form><p>Leave us some words about what you have read here</p></form><p>End.</p></article>": "Text. End.",
+    "<article><p>An icon <svg class='i' />here, <math/>and <svg><text>no</text></svg>there.</p><p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn>"
+    "</mrow><annotation encoding='application/x-tex'>{x=2}</annotation></semantics></math> be.</p></article>": "An icon here, and there. Let x=2 be.",
+    "<article><p>Before <svg>it <object>all</p><p>After.</p></article>": "Before it all After.",
     "": "", "<p>": "", "<!-- open": "", "<article>a<article": "a<article"}
 
 
