@@ -11,6 +11,7 @@ from mercato.llm.language_id import in_training_part, with_language
 from mercato.llm.licenses import document_licenses
 from mercato.llm.mixing import mixing_plan
 from mercato.llm.near_copies import near_copy_groups
+from mercato.llm.vector_codes import compressed_vectors
 from mercato.llm.warc import archive_pages
 from mercato.sources.tables import read_table
 
@@ -54,3 +55,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, and whether the model was kept from learning from it."""
     found = with_language(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
     return found.select("doc_id", (~in_training_part()).alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A short code for each stored vector."""
+    return compressed_vectors(read_table(spark, root, "embeddings"))
