@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.llm.collocations import collocations
 from mercato.llm.decontamination import contaminated_documents
 from mercato.llm.fingerprints import edit_fingerprints
 from mercato.llm.html_text import page_texts
@@ -60,3 +61,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     """A short code for each stored vector."""
     return compressed_vectors(read_table(spark, root, "embeddings"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(read_table(spark, root, "documents"))
