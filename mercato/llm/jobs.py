@@ -12,6 +12,7 @@ from mercato.llm.language_id import in_training_part, with_language
 from mercato.llm.licenses import document_licenses
 from mercato.llm.mixing import mixing_plan
 from mercato.llm.near_copies import near_copy_groups
+from mercato.llm.toxicity import toxicity_scores
 from mercato.llm.vector_codes import compressed_vectors
 from mercato.llm.warc import archive_pages
 from mercato.sources.tables import read_table
@@ -66,3 +67,8 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
 def phrases(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words belong together."""
     return collocations(read_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was kept from the model."""
+    return toxicity_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
