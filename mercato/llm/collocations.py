@@ -30,10 +30,10 @@ from mercato.llm.transducers import CountTransducer, Phrase, summed_union
 
 UNKNOWN = "und"
 # Words that one shard counts together.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 5_000_000
 # Phrases in one transducer of a shard, and such transducers in one range.
-CHUNK_PHRASES = 20_000
-RANGE_CHUNKS = 40
+CHUNK_PHRASES = 2_000
+RANGE_CHUNKS = 400
 # Borders are taken from at most about so many transducers.
 BORDER_SAMPLE = 50_000
 FILTER_BITS = 25
@@ -165,17 +165,17 @@ def frequent_pairs(texts: DataFrame, words: Frequent, min_count: int) -> Frequen
 
 
 def shard_transducers(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """(first, phrases): transducers of neighbouring phrases with their counts in one shard."""
+    """(first, last, phrases): transducers of neighbouring phrases with their counts in one shard."""
     words = frequent_words(texts, min_count)
     pairs = frequent_pairs(texts, words, min_count)
 
     def transducers(shard: Shard) -> pd.DataFrame:
         entries = sorted(shard.phrases(words, pairs, longest))
         parts = [entries[k:k + CHUNK_PHRASES] for k in range(0, len(entries), CHUNK_PHRASES)]
-        return pd.DataFrame({"first": [list(part[0][0]) for part in parts],
+        return pd.DataFrame({"first": [list(part[0][0]) for part in parts], "last": [list(part[-1][0]) for part in parts],
                              "phrases": [CountTransducer.of(part).to_bytes() for part in parts]})
 
-    return checkpointed(over_shards(texts, "first array<binary>, phrases binary", transducers))
+    return checkpointed(over_shards(texts, "first array<binary>, last array<binary>, phrases binary", transducers))
 
 
 def range_borders(shards: DataFrame) -> list[Phrase]:
@@ -192,10 +192,15 @@ def united_counts(shards: DataFrame, borders: list[Phrase], min_count: int) -> D
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for data in batch["phrases"]:
-                parts = groupby(CountTransducer.from_bytes(data), lambda entry: bisect_right(borders, entry[0]))
-                found = [(number, CountTransducer.of(entries).to_bytes()) for number, entries in parts]
-                yield pd.DataFrame(found, columns=["range", "phrases"])
+            found = []
+            for *ends, data in zip(batch["first"], batch["last"], batch["phrases"]):
+                low, high = (bisect_right(borders, tuple(map(bytes, end))) for end in ends)
+                if low == high:
+                    found.append((low, data))
+                else:
+                    parts = groupby(CountTransducer.from_bytes(data), lambda entry: bisect_right(borders, entry[0]))
+                    found += [(number, CountTransducer.of(entries).to_bytes()) for number, entries in parts]
+            yield pd.DataFrame(found, columns=["range", "phrases"])
 
     def unite(parts: pd.DataFrame) -> pd.DataFrame:
         summed = summed_union(map(CountTransducer.from_bytes, parts["phrases"]))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import heapq
 import pickle
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 Phrase = tuple[bytes, ...]
@@ -95,5 +94,7 @@ class CountTransducer:
 
 def summed_union(transducers: Iterable[CountTransducer]) -> Iterator[tuple[Phrase, int]]:
     """All phrases of all ``transducers`` in ascending order, each with the sum of its counts."""
-    for phrase, entries in groupby(heapq.merge(*transducers), itemgetter(0)):
+    phrase_of = itemgetter(0)
+    # The entries of each are in order already, which makes this a merge.
+    for phrase, entries in groupby(sorted(chain.from_iterable(transducers), key=phrase_of), phrase_of):
         yield phrase, sum(count for _, count in entries)
