@@ -46,6 +46,11 @@ def stripped_is_blank(s: Column) -> Column:
     return F.coalesce(s.isin("", *MISSING_MARKERS), F.lit(True))
 
 
+def stripped_is_number(s: Column) -> Column:
+    """Whether a stripped cell is a plain number, however many digits it has."""
+    return F.coalesce(s.rlike(PLAIN_NUMBER), F.lit(False))
+
+
 def stripped_number(s: Column) -> Column:
     """``to_number`` for a column that is already stripped."""
     return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(WIDE_DECIMAL))

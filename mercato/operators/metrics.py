@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercato.operators.positions import page_bounds, with_running_total
+from mercato.session import stored
+
 MONEY_SUM = "decimal(38,2)"
 
 
@@ -82,19 +85,11 @@ def distinct_products(sales: DataFrame) -> DataFrame:
     return sales.select("store_id", "product_id").distinct()
 
 
-def page_bounds(page: int, limit: int, max_limit: int) -> tuple[int, int]:
-    if page < 1:
-        raise ValueError("page starts at 1")
-    limit = max(1, min(int(limit), max_limit))
-    return (page - 1) * limit + 1, page * limit
-
-
 def sales_page(sales: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    lo, hi = page_bounds(page, limit, 200)
-    w = Window.partitionBy("store_id").orderBy(F.col("date").desc(), F.col("product_id").asc())
+    """One page of each store's sales, newest first, with the store's number of rows."""
+    sales = stored(sales, "sales")
     totals = sales.groupBy("store_id").agg(F.count(F.lit(1)).alias("total_rows"))
-    ranked = sales.withColumn("position", F.row_number().over(w).cast("long")).where(
-        (F.col("position") <= hi) & (F.col("position") >= lo))
+    ranked = with_running_total(sales, ["store_id"], [F.desc("date"), F.asc("product_id")], within=page_bounds(page, limit, 200))
     return ranked.join(totals, "store_id").select(
         "store_id", "position", "date", "product_id", "product_name", "category", "quantity_sold", "revenue",
         "cost", "stock_level", "total_rows")

@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import cells
 from mercato.operators import merge
-from mercato.session import python_tasks
+from mercato.operators.positions import page_bounds, with_running_total
+from mercato.session import python_tasks, stored
 
 FOLD_SCHEMA = "product_id string, seq long, kind string, accepted boolean, stock_after long"
 
@@ -276,39 +277,39 @@ def sales_csv_rows(order_sales: DataFrame) -> DataFrame:
     return order_sales.select("dataset_id", *CSV_COLUMNS)
 
 
+def _by_newest() -> list[Column]:
+    return [F.desc("ordered_at"), F.desc("seq")]
+
+
 def _newest_first(partition: str) -> Window:
-    return Window.partitionBy(partition).orderBy(F.col("ordered_at").desc(), F.col("seq").desc())
+    return Window.partitionBy(partition).orderBy(*_by_newest())
 
 
 def pending_orders(outcomes: DataFrame) -> DataFrame:
-    p = outcomes.where(F.col("outcome") == "pending")
-    counts = p.groupBy("owner_id").agg(F.count(F.lit(1)).alias("pending_count"))
-    return (p.withColumn("position", F.row_number().over(_newest_first("owner_id")).cast("long"))
-            .join(counts, "owner_id")
+    """Each owner's orders that await a decision, newest first, with their number."""
+    pending = stored(outcomes.where(F.col("outcome") == "pending"), "pending")
+    counts = pending.groupBy("owner_id").agg(F.count(F.lit(1)).alias("pending_count"))
+    return (with_running_total(pending, ["owner_id"], _by_newest()).join(counts, "owner_id")
             .select("owner_id", "position", "order_id", "user_id", "product_id", "quantity", "total_price",
                     "ordered_at", "pending_count"))
 
 
+def _history_page(accepted: DataFrame, reader: str, within: tuple[int, int], *columns: str) -> DataFrame:
+    orders = stored(accepted, "orders")
+    totals = orders.groupBy(reader).agg(F.count(F.lit(1)).alias("total"))
+    return with_running_total(orders, [reader], _by_newest(), within=within).join(totals, reader).select(
+        reader, "position", *columns, "order_id", "user_id", "product_id", "quantity", "total_price", "status", "ordered_at", "total")
+
+
 def order_history(outcomes: DataFrame, page: int = 1, limit: int = 50) -> DataFrame:
-    from mercato.operators.metrics import page_bounds
-    lo, hi = page_bounds(page, limit, 100)
-    o = accepted_orders(outcomes)
-    totals = o.groupBy("owner_id").agg(F.count(F.lit(1)).alias("total"))
-    ranked = o.withColumn("position", F.row_number().over(_newest_first("owner_id")).cast("long"))
-    return (ranked.where((F.col("position") >= lo) & (F.col("position") <= hi)).join(totals, "owner_id")
-            .select("owner_id", "position", "order_id", "user_id", "product_id", "quantity", "total_price",
-                    "status", "ordered_at", "total"))
+    """One page of each owner's accepted orders, newest first, with their number."""
+    return _history_page(accepted_orders(outcomes), "owner_id", page_bounds(page, limit, 100))
 
 
 def buyer_order_history(outcomes: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
-    from mercato.operators.metrics import page_bounds
-    lo, hi = page_bounds(page, limit, 50)
-    o = accepted_orders(outcomes).where(F.col("user_id").isNotNull()).withColumn("buyer", F.col("user_id"))
-    totals = o.groupBy("buyer").agg(F.count(F.lit(1)).alias("total"))
-    ranked = o.withColumn("position", F.row_number().over(_newest_first("buyer")).cast("long"))
-    return (ranked.where((F.col("position") >= lo) & (F.col("position") <= hi)).join(totals, "buyer")
-            .select("buyer", "position", "owner_id", "order_id", "user_id", "product_id", "quantity", "total_price",
-                    "status", "ordered_at", "total"))
+    """One page of each buyer's accepted orders, newest first, with their number."""
+    known = accepted_orders(outcomes).where(F.col("user_id").isNotNull()).withColumn("buyer", F.col("user_id"))
+    return _history_page(known, "buyer", page_bounds(page, limit, 50), "owner_id")
 
 
 def buyer_recent_orders(outcomes: DataFrame, order_requests: DataFrame, n: int = 8) -> DataFrame:

@@ -12,9 +12,10 @@ operators here
 * count what cleaning did per file (``cleaning_report``),
 * and give the light cleaning of the batch lake job (``clean_sales_light``).
 
-All per-file statistics are plain aggregations keyed by ``file_id`` (partial
-aggregation before the shuffle); they are joined back to the lines, and the
-per-file side is broadcast only up to a checked number of files.
+Per-file checks are plain aggregations keyed by ``file_id`` (partial aggregation
+before the shuffle); they are joined back to the lines, and the per-file side is
+broadcast only up to a checked number of files.  Medians are computed only for
+columns that have something to fill, by ``positions.exact_medians``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import cells
+from mercato.operators.positions import exact_medians
+from mercato.session import stored
 
 SALES_REQUIRED = ("date", "product_id", "product_name", "quantity_sold", "revenue", "store_id")
 SALES_OPTIONAL = ("category", "cost", "stock_level")
@@ -59,14 +62,15 @@ def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFr
     for c in SALES_COLUMNS:
         parsed[f"_blank_{c}"] = cells.stripped_is_blank(F.col(f"_s_{c}"))
     for c in SALES_NUMERIC:
+        parsed[f"_plain_{c}"] = cells.stripped_is_number(F.col(f"_s_{c}"))
         parsed[f"_num_{c}"] = cells.stripped_number(F.col(f"_s_{c}"))
     parsed = stripped.withColumns(parsed)
     flags = {}
     for c in SALES_NUMERIC:
         # a non-blank cell that is not a plain number
-        flags[f"_bad_{c}"] = ~F.col(f"_blank_{c}") & F.col(f"_num_{c}").isNull()
+        flags[f"_bad_{c}"] = ~F.col(f"_blank_{c}") & ~F.col(f"_plain_{c}")
         # a cell of a header column that cleaning has to fill
-        flags[f"_fill_{c}"] = F.col(f"has_{c}") & F.col(f"_num_{c}").isNull()
+        flags[f"_fill_{c}"] = F.col(f"has_{c}") & ~F.col(f"_plain_{c}")
     flags["_date_ok"] = F.col("_date").isNotNull()
     flags["_keys_ok"] = ~F.col("_blank_product_id") & ~F.col("_blank_product_name")
     return parsed.withColumns(flags)
@@ -75,29 +79,33 @@ def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFr
 # The per-file table goes to all machines for up to this many files (some 20 MB), else both sides are shuffled.
 BROADCAST_FILES = 200_000
 KEPT = "_date_ok AND _keys_ok"
+# Stands for plain numbers with too many digits when values are put in order.
+OVERSIZE = Decimal(10) ** 27
 
 
-def _middle_values() -> list:
-    """The lower and the upper middle value of each numeric column over a file's kept lines.
+def column_medians(lines: DataFrame, checks: DataFrame) -> DataFrame:
+    """Medians of a file's numeric columns over its kept lines: file_id and _median_<column>.
 
-    Both are values of the column, not means, so nothing is rounded: a double
-    gives back every decimal number of up to 15 digits.
+    ``checks`` (see ``file_checks``) names the files and which of their columns
+    have cells to fill; other medians are not computed.
     """
-    return [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY CAST(_num_{c} AS DOUBLE) {order}) FILTER (WHERE {KEPT})")
-            .alias(f"_{name}_{c}") for c in SALES_NUMERIC for name, order in (("low", "ASC"), ("high", "DESC"))]
-
-
-def _median(c: str) -> Column:
-    """The exact mean of the two middle values."""
-    low, high = (F.col(f"_{name}_{c}").try_cast("decimal(36,10)") for name in ("low", "high"))
-    return ((low + high) * F.lit(Decimal("0.5"))).cast(cells.WIDE_DECIMAL)
+    needs = checks.select("file_id", *[F.col(f"fills_{c}").alias(f"_needs_{c}") for c in SALES_NUMERIC]).where(
+        " OR ".join(f"_needs_{c} > 0" for c in SALES_NUMERIC))
+    named = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(F.col(f"_needs_{c}") > 0, F.coalesce(
+            F.col(f"_num_{c}"), F.when(F.col(f"_plain_{c}"), F.when(F.col(f"_s_{c}").startswith("-"), -OVERSIZE).otherwise(OVERSIZE))
+        ).cast(cells.WIDE_DECIMAL)).alias("value")) for c in SALES_NUMERIC])
+    values = lines.where(KEPT).join(needs, "file_id").select("file_id", F.inline(named)).dropna()
+    medians = exact_medians(values, ["file_id", "column_name"])
+    return medians.groupBy("file_id").agg(
+        *[F.max(F.when(F.col("column_name") == c, F.col("median"))).alias(f"_median_{c}") for c in SALES_NUMERIC])
 
 
 def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per sales file: its failed strict checks, cleaning counters and column medians.
+    """One row per sales file: its failed strict checks, cleaning counters and cells to fill by column.
 
     Everything is one aggregation keyed by file (partial aggregation before the
-    shuffle); the medians are exact and cover the file's kept lines.
+    shuffle).
     """
     counts = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -105,7 +113,7 @@ def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
         *[F.count_if(F.col(f"_bad_{c}")).alias(f"nonnumeric_{c}") for c in SALES_NUMERIC],
         F.count_if(~F.col("_date_ok")).alias("bad_dates"),
         *_line_counters(),
-        *_middle_values(),
+        *[F.count_if(F.expr(KEPT) & F.col(f"_fill_{c}")).alias(f"fills_{c}") for c in SALES_NUMERIC],
     )
     files = sales_files(upload_files)
     checked = files.join(counts, "file_id", "left").fillna(0, subset=["rows", *COUNTERS])
@@ -127,12 +135,10 @@ def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit("missing_column").alias("check_name"), name.alias("column_name"), F.lit(1).cast("long").alias("bad_count")))
     failed = F.when(F.size("missing_columns") > 0, missing_rows).otherwise(
         F.filter(F.array(*problems), lambda p: p["bad_count"] > 0))
-    medians = {f"_median_{c}": _median(c) for c in SALES_NUMERIC}
     return (checked.withColumn("failed_checks", failed)
             .withColumn("accepted", F.size("failed_checks") == 0)
-            .withColumns(medians)
             .select("file_id", "owner_id", "uploaded_at", "file_path", "dataset_name", "rows",
-                    "accepted", "failed_checks", *COUNTERS, *medians))
+                    "accepted", "failed_checks", *COUNTERS, *[f"fills_{c}" for c in SALES_NUMERIC]))
 
 
 def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
@@ -142,8 +148,8 @@ def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame)
             .select("file_id", "f.check_name", "f.column_name", "f.bad_count"))
 
 
-def clean_lines(lines: DataFrame, checks: DataFrame) -> DataFrame:
-    """Lenient cleaning of annotated lines (see ``sales_lines``) of the files in ``checks`` (see ``file_checks``).
+def clean_lines(lines: DataFrame, medians: DataFrame) -> DataFrame:
+    """Lenient cleaning of annotated lines (see ``sales_lines``) of the files in ``medians`` (see ``column_medians``).
 
     Keeps lines with a real date and non-blank product id and name.  Blank or
     non-numeric cells take the file's median over its kept lines; counts are
@@ -151,13 +157,16 @@ def clean_lines(lines: DataFrame, checks: DataFrame) -> DataFrame:
     A number too large for its column becomes null.  The result keeps the
     file's upload order and header flags for merging.
     """
-    medians = checks.select("file_id", *[f"_median_{c}" for c in SALES_NUMERIC])
     filled = lines.where(F.col("_date_ok") & F.col("_keys_ok")).join(medians, "file_id")
+
+    def number_of(c: str) -> Column:
+        return F.when(F.col(f"_plain_{c}"), F.col(f"_num_{c}")).otherwise(F.col(f"_median_{c}"))
+
     out = {}
     for c in COUNT_COLUMNS:
-        out[c] = F.when(F.col(f"has_{c}"), cells.truncate_long(F.coalesce(F.col(f"_num_{c}"), F.col(f"_median_{c}"))))
+        out[c] = F.when(F.col(f"has_{c}"), cells.truncate_long(number_of(c)))
     for c in MONEY_COLUMNS:
-        out[c] = F.when(F.col(f"has_{c}"), cells.round_money(F.coalesce(F.col(f"_num_{c}"), F.col(f"_median_{c}"))))
+        out[c] = F.when(F.col(f"has_{c}"), cells.round_money(number_of(c)))
     out["product_id"] = F.col("_s_product_id")
     out["product_name"] = F.col("_s_product_name")
     out["category"] = F.when(~F.col("_blank_category"), F.col("_s_category"))
@@ -175,12 +184,13 @@ MERGE_COLUMNS = CLEAN_COLUMNS + ("uploaded_at", "has_category", "has_cost", "has
 def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_accepted: bool) -> DataFrame:
     """Cleaned lines of all sales files, or of those that pass every strict check, with MERGE_COLUMNS."""
     lines = sales_lines(upload_files, sales_upload_rows)
-    checks = file_checks(upload_files, lines)
+    checks = stored(file_checks(upload_files, lines), "file-checks")
     if only_accepted:
         checks = checks.where(F.col("accepted"))
-    if upload_files.count() <= BROADCAST_FILES:
-        checks = F.broadcast(checks)
-    return clean_lines(lines, checks).select(*MERGE_COLUMNS)
+    few = upload_files.count() <= BROADCAST_FILES
+    medians = column_medians(lines, F.broadcast(checks) if few else checks)
+    medians = checks.select("file_id").join(medians, "file_id", "left")
+    return clean_lines(lines, F.broadcast(medians) if few else medians).select(*MERGE_COLUMNS)
 
 
 def clean_sales_rows(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 Operators never depend on the session time zone for their results (UTC dates
 are computed from epoch micros), but a UTC session keeps printed timestamps
-unambiguous.  ``checkpoint_dir`` reads the shared folder the cluster names in
-``spark.checkpoint.dir`` and only falls back to a caller-given folder when the
-setting is absent (local runs and tests).
+unambiguous.  Intermediate results that are read several times go to the
+shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,19 +48,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder of the cluster, else ``fallback``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines share, as ``spark.checkpoint.dir`` names it.
 
-    The fallback is only set on the context when the cluster names none, so a
-    cluster-wide setting is never overridden.
+    A local session without that setting gets a temporary folder; a cluster
+    must name one.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return str(configured)
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.match(r"local(\[|$)", context.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="mercato-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and written to the shared folder as Parquet, for results that are read several times."""
+    folder = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def python_tasks(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from mercato.operators.quality import SALES_COLUMNS, clean_sales_rows, file_checks, sales_lines
+from mercato.operators.quality import SALES_COLUMNS, clean_sales_rows, column_medians, file_checks, sales_lines, validate_sales_files
 from mercato.plans.lake import unregistered_files
 from mercato.plans.sales import build_current_sales
 
@@ -32,10 +32,26 @@ def test_median_of_any_size_is_exact(spark):
     assert got["large", 5]["revenue"] == Decimal("10000000000000.00")
     assert got["even", 4]["revenue"] == Decimal("10.02")  # 10.015 is rounded away from zero
     assert got["even", 6]["quantity_sold"] == 1
-    medians = {r["file_id"]: r["_median_revenue"] for r in file_checks(files, sales_lines(files, lines)).collect()}
+    annotated = sales_lines(files, lines)
+    medians = {r["file_id"]: r["_median_revenue"] for r in column_medians(annotated, file_checks(files, annotated)).collect()}
     assert medians["fine"] == Decimal("0.0000001200")
 
 
+def test_medians_keep_all_digits(spark):
+    files, lines = tables(spark, long=[("1", "1234567890123456.78"), ("1", "1234567890123456.78"), ("1", None)],
+                          close=[("1", "9007199254740993.01"), ("1", "9007199254740993.02"), ("1", "9007199254740993.03"), ("1", "NA")])
+    got = {(r["file_id"], r["line_no"]): r["revenue"] for r in clean_sales_rows(files, lines).collect()}
+    assert got["long", 4] == Decimal("1234567890123456.78") and got["close", 5] == Decimal("9007199254740993.02")
+
+
+def test_numbers_of_any_length_are_numbers(spark):
+    endless = "1" * 40
+    files, lines = tables(spark, f=[("1", endless), ("2", "-" + endless), ("3", "5"), ("", "7"), ("5", "")])
+    assert validate_sales_files(files, lines).count() == 0
+    got = {r["line_no"]: (r["quantity_sold"], r["revenue"]) for r in clean_sales_rows(files, lines).collect()}
+    assert got == {2: (1, None), 3: (2, None), 4: (3, Decimal("5.00")), 5: (2, Decimal("7.00")), 6: (5, Decimal("6.00"))}
+
+
 def test_numbers_too_large_for_their_column_become_null(spark):
     files, lines = tables(spark, f=[("99999999999999999999", "1"), ("2", "99999999999999999999.5"), ("-3.9", "1.005")])
     got = {r["product_id"]: (r["quantity_sold"], r["revenue"]) for r in build_current_sales(files, lines).collect()}
