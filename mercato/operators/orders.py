@@ -10,80 +10,19 @@ be decided from the tables alone is relational:
 
 Only acceptance needs a sequential pass: a request is accepted when the stock
 left by every earlier acceptance (and, in the full lifecycle, every earlier
-rejection that returned stock) covers it.  That fold runs per product over
-events that Spark hash-partitions by product and sorts by ``seq``; the Python
-side streams Arrow batches of a partition with a few integers of state, so a
-very popular product never has to fit in memory as one group.
+rejection that returned stock) covers it (see ``operators.allocation``).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions import cells
 from mercato.operators import merge
+from mercato.operators.allocation import stock_fold, stock_in_rounds
 from mercato.operators.positions import page_bounds, with_running_total
-from mercato.session import python_tasks, stored
-
-FOLD_SCHEMA = "product_id string, seq long, kind string, accepted boolean, stock_after long"
-
-
-def _stock_fold(batches):
-    """Sequential stock check over events sorted by product and seq.
-
-    Events: ``kind`` 'R' (request of ``quantity``), 'X' (a rejection that
-    returns the quantity of order ``order_id`` if that order was accepted in
-    this fold) or 'Y' (a rejection of an order accepted earlier, which always
-    returns its quantity).
-    """
-    current = None
-    stock = 0
-    returnable: set = set()
-    for pdf in batches:
-        n = len(pdf)
-        pids = pdf["product_id"].to_numpy()
-        kinds = pdf["kind"].to_numpy()
-        qty = pdf["quantity"].to_numpy(dtype=np.int64)
-        start = pdf["stock0"].to_numpy(dtype=np.int64)
-        orders = pdf["order_id"].to_numpy()
-        will_return = pdf["will_return"].to_numpy(dtype=bool)
-        accepted = np.zeros(n, dtype=bool)
-        after = np.empty(n, dtype=np.int64)
-        for i in range(n):
-            if pids[i] != current:
-                current, stock, returnable = pids[i], int(start[i]), set()
-            if kinds[i] == "R":
-                if stock >= qty[i]:
-                    stock -= int(qty[i])
-                    accepted[i] = True
-                    if will_return[i]:
-                        returnable.add(orders[i])
-            elif kinds[i] == "Y":
-                stock += int(qty[i])
-                accepted[i] = True
-            elif orders[i] in returnable:
-                returnable.discard(orders[i])
-                stock += int(qty[i])
-                accepted[i] = True
-            after[i] = stock
-        yield pd.DataFrame({"product_id": pids, "seq": pdf["seq"].to_numpy(dtype=np.int64), "kind": kinds,
-                            "accepted": accepted, "stock_after": after})
-
-
-def stock_fold(events: DataFrame) -> DataFrame:
-    """Run the stock check per product in seq order.
-
-    ``events``: product_id, seq, kind, order_id, quantity, stock0, will_return.
-    """
-    ordered = (events.select("product_id", "seq", "kind", "order_id", F.col("quantity").cast("long"),
-                             F.col("stock0").cast("long"), F.col("will_return").cast("boolean"))
-               .repartition(python_tasks(events.sparkSession), "product_id")
-               .sortWithinPartitions("product_id", "seq"))
-    return ordered.mapInPandas(_stock_fold, FOLD_SCHEMA)
-
+from mercato.session import stored
 
 def requests_with_products(order_requests: DataFrame, products: DataFrame) -> DataFrame:
     """Every request with its catalog product and the reason it cannot be placed, if any."""
@@ -145,11 +84,21 @@ def request_events(candidates: DataFrame, winners: DataFrame | None) -> DataFram
     return req.unionByName(returns)
 
 
-def allocate_stock(order_requests: DataFrame, products: DataFrame) -> DataFrame:
+# Products with more requests than this are allocated over many tasks.
+BUSY_REQUESTS = 1_000_000
+
+
+def allocate_stock(order_requests: DataFrame, products: DataFrame, busy_requests: int = BUSY_REQUESTS) -> DataFrame:
     """Accept valid, first-time requests per product in arrival order while stock covers them."""
     cands = requests_with_products(order_requests, products).where(F.col("reason").isNull())
-    folded = stock_fold(request_events(cands, None))
-    return folded.select("seq", "product_id", "accepted", "stock_after")
+    columns = ("seq", "product_id", "accepted", "stock_after")
+    busy = order_requests.groupBy("product_id").count().where(F.col("count") > busy_requests).select("product_id")
+    if busy.isEmpty():
+        return stock_fold(request_events(cands, None)).select(*columns)
+    # They are few: each has at least ``busy_requests`` of all requests.
+    busy = F.broadcast(stored(busy, "busy-products"))
+    others = stock_fold(request_events(cands.join(busy, "product_id", "left_anti"), None))
+    return others.select(*columns).unionByName(stock_in_rounds(cands.join(busy, "product_id", "left_semi")).select(*columns))
 
 
 def placed_orders(order_requests: DataFrame, products: DataFrame) -> DataFrame:

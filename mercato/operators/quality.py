@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions import cells
 from mercato.operators.positions import exact_medians
-from mercato.session import stored
+from mercato.session import spread, stored
 
 SALES_REQUIRED = ("date", "product_id", "product_name", "quantity_sold", "revenue", "store_id")
 SALES_OPTIONAL = ("category", "cost", "stock_level")
@@ -53,7 +53,7 @@ def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFr
     File and line number identify a line.  A cell of a column the header lacks
     is treated as absent even if present.
     """
-    joined = sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS).join(sales_files(upload_files), "file_id")
+    joined = spread(sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS)).join(sales_files(upload_files), "file_id")
     # Strip every cell once; flags and values below derive from the stripped text.
     stripped = joined.select(
         "file_id", "line_no", "owner_id", "uploaded_at", *[f"has_{c}" for c in SALES_COLUMNS],
@@ -189,7 +189,7 @@ def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_ac
         checks = checks.where(F.col("accepted"))
     few = upload_files.count() <= BROADCAST_FILES
     medians = column_medians(lines, F.broadcast(checks) if few else checks)
-    medians = checks.select("file_id").join(medians, "file_id", "left")
+    medians = stored(checks.select("file_id").join(medians, "file_id", "left"), "file-medians")
     return clean_lines(lines, F.broadcast(medians) if few else medians).select(*MERGE_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.calendar import with_calendar
 from mercato.operators import features, merge, metrics, quality
+from mercato.session import stored
 from mercato.sources.tables import Tables
 
 
@@ -149,7 +150,7 @@ def sales_page(spark: SparkSession, root: str, page: int = 1, limit: int = 50) -
 
 def store_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return metrics.store_kpis(sales_of(spark, root), t.products, alerts_of(spark, root))
+    return metrics.store_kpis(stored(sales_of(spark, root), "sales"), t.products, alerts_of(spark, root))
 
 
 def approx_store_distinct_products(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over all cores, for costly work on inputs that come in few files; larger inputs stay as they are read."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def python_tasks(spark: SparkSession) -> int:
     """Task count for stages whose cost is Python compute rather than bytes.
 
