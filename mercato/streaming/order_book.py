@@ -1,123 +1,187 @@
 """The order book as a stream: requests and decisions arrive interleaved.
 
-Each micro-batch holds events with larger ``seq`` than every earlier batch;
-events up to the last ``seq`` applied were delivered before and are skipped.
-Between batches the stream keeps four tables of changes: the stock of every
-product that an event has touched, orders still pending, the outcome of every
-request, and the last ``seq``.  Orders injected in a batch go on to the daily
-sales table, if one is kept.
+Spark's state store keeps what later events need: the first request of each
+order, and the stock and the undecided orders of each product.  A batch costs
+as much as the events in it, however old the stream is.  Results are appended
+to one table of outcomes by Spark's file sink, which counts every batch once;
+stock and daily sales follow from it.
+
+Events of one batch are applied by ``seq``, and later batches hold larger ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from mercato.functions import cells
 from mercato.functions.calendar import with_calendar
-from mercato.operators import merge, orders
-from mercato.streaming.changes import ChangeTable
+from mercato.operators import orders
 
 EVENT_SCHEMA = ("seq long, event string, order_id string, user_id string, user_email string, product_id string, "
                 "quantity long, ordered_at timestamp, owner_id string, decision string, dataset_id string, "
                 "decided_at timestamp")
-ORDER = "product_id string, quantity long, ordered_at timestamp, owner_id string, price_per_unit decimal(18,2), total_price decimal(38,2)"
-OPEN_SCHEMA = f"order_id string, seq long, {ORDER}"
-OUTCOME_SCHEMA = f"seq long, order_id string, outcome string, dataset_id string, decided_seq long, decided_at timestamp, {ORDER}"
-DAILY_SCHEMA = ("store_id string, product_id string, date date, product_name string, category string, quantity_sold long, "
-                "revenue decimal(38,2), cost decimal(18,2), stock_level long, live_stock boolean, is_weekend int, is_holiday int, season_encoded int")
+# Events with what the catalog and the upload register say about them.
+KNOWN_SCHEMA = ("seq long, event string, order_id string, product_id string, quantity long, ordered_at timestamp, owner_id string, "
+                "price_per_unit decimal(18,2), stock0 long, decision string, dataset_id string, decided_at timestamp")
+# The order's request, its latest outcome, and the product's stock right after the event that led to it.
+OUTCOME_SCHEMA = ("seq long, order_id string, outcome string, product_id string, quantity long, ordered_at timestamp, owner_id string, "
+                  "price_per_unit decimal(18,2), total_price decimal(38,2), dataset_id string, decided_seq long, decided_at timestamp, "
+                  "event_seq long, stock_after long")
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
-class OrderBook:
-    """The stream's tables under one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.stock = ChangeTable(spark, f"{folder}/stock", "product_id string, stock long", ("product_id",))
-        self.open = ChangeTable(spark, f"{folder}/open", OPEN_SCHEMA, ("order_id",))
-        self.outcomes = ChangeTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA, ("seq",))
-        self.applied = ChangeTable(spark, f"{folder}/applied", "name string, seq long", ("name",))
-        self.daily = ChangeTable(spark, f"{folder}/daily_sales", DAILY_SCHEMA, merge.KEY)
-
-    def products(self, catalog: DataFrame) -> DataFrame:
-        """The products table with its current stock."""
-        left = self.stock.current().withColumnRenamed("stock", "left")
-        return catalog.join(left, "product_id", "left").withColumn("stock", F.coalesce("left", "stock")).select(*catalog.columns)
-
-    def daily_sales(self) -> DataFrame:
-        """The sales rows that injected orders have touched; rows that an order describes show the current stock."""
-        left = self.stock.current().withColumnRenamed("stock", "left")
-        return self.daily.current().join(left, "product_id", "left").withColumn(
-            "stock_level", F.when(F.col("live_stock"), F.coalesce("left", F.lit(0))).otherwise(F.col("stock_level"))).drop("left", "live_stock")
-
-
-def apply_events(book: OrderBook, events: DataFrame, products: DataFrame, upload_files: DataFrame, batch: int) -> None:
-    """Apply one micro-batch of requests and decisions to the order book."""
-    last = book.applied.current(batch).first()
-    if last:
-        events = events.where(F.col("seq") > last["seq"])
-    events = events.dropDuplicates(["seq"])
-    open_before = book.open.current(batch)
-    seen = book.outcomes.changes(batch).select("order_id").distinct()
-    requests = events.where("event = 'request'").select("seq", "order_id", "user_id", "user_email", "product_id", "quantity", "ordered_at")
-    decisions = events.where("event = 'decision'").select("seq", "order_id", "owner_id", "decision", "dataset_id", "decided_at")
-
-    start = book.stock.current(batch, first=products).withColumnRenamed("stock", "start")
-    r = orders.requests_with_products(requests, products).join(start, "product_id", "left").withColumn("stock0", F.col("start")).drop("start")
-    r = r.join(seen.withColumn("was_seen", F.lit(True)), "order_id", "left").withColumn(
-        "reason", F.when(F.col("was_seen"), "duplicate").otherwise(F.col("reason"))).drop("was_seen")
-    placed = r.where("reason is null")
-    wins = orders.winning_decisions(placed.select("order_id", "seq", "owner_id").unionByName(open_before.select("order_id", "seq", "owner_id")),
-                                    decisions, upload_files)
-    returns = (open_before.join(wins.where("decision = 'reject'"), "order_id").join(start, "product_id")
-               .select("product_id", F.col("decided_seq").alias("seq"), F.lit("Y").alias("kind"), "order_id", "quantity",
-                       F.col("start").alias("stock0"), F.lit(False).alias("will_return")))
-    folded = orders.stock_fold(orders.request_events(placed, wins).unionByName(returns))
-
-    accepted = folded.where("kind = 'R'").select("seq", "accepted")
-    out = r.join(accepted, "seq", "left").join(wins, "order_id", "left").withColumn(
-        "total_price", (F.col("price_per_unit") * F.col("quantity")).cast("decimal(38,2)"))
-    ok = F.col("reason").isNull() & F.coalesce("accepted", F.lit(False))
-    decided = F.when(F.col("decision") == "inject", "injected").when(F.col("decision") == "reject", "rejected")
-    outcome = F.when(F.col("reason").isNotNull(), F.col("reason")).when(~ok, "insufficient_stock").otherwise(F.coalesce(decided, F.lit("pending")))
-    only_placed = {c: F.when(ok, F.col(c)) for c in ("owner_id", "price_per_unit", "total_price", "dataset_id", "decided_seq", "decided_at")}
-    new = out.withColumn("outcome", outcome).withColumn("is_open", ok & F.col("decision").isNull()).withColumns(only_placed)
-    old = open_before.join(wins, "order_id").withColumn("outcome", decided)
-    columns = _names(OUTCOME_SCHEMA)
-    book.outcomes.write(new.select(*columns).unionByName(old.select(*columns)), batch)
-    book.open.write(new.where("is_open").select(*_names(OPEN_SCHEMA)), batch, removed=old)
-    book.stock.write(folded.groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("stock")), batch)
-    book.applied.write(events.agg(F.lit("events").alias("name"), F.max("seq").alias("seq")).where("seq is not null"), batch)
-
-
-def book_sales(book: OrderBook, sales: DataFrame, products: DataFrame, upload_files: DataFrame, batch: int) -> None:
-    """Add the orders that a batch injected to the daily sales table, which starts as ``sales``."""
-    injected = book.outcomes.changes(batch + 1).where((F.col("batch") == batch) & (F.col("outcome") == "injected"))
-    own = orders.orders_to_sales(injected, book.stock.current(batch + 1), products, upload_files)
-    keys = list(merge.KEY)
-    first = with_calendar(sales.withColumn("live_stock", F.lit(False)), "date")
-    before = book.daily.current(batch, first=first)
-    touched = orders.daily_sales_after_orders(before, own, injected)
-    described = own.select(*keys).distinct().withColumn("by_order", F.lit(True))
-    live = before.where("live_stock").select(*keys, "live_stock")
-    rows = touched.join(described, keys, "left").join(live, keys, "left").withColumn("live_stock", F.coalesce("by_order", "live_stock", F.lit(False)))
-    book.daily.write(with_calendar(rows.drop("by_order"), "date"), batch)
-
-
-def start_order_stream(spark: SparkSession, arrivals: str, products: DataFrame, upload_files: DataFrame, folder: str,
-                       checkpoint: str, sales: DataFrame | None = None):
-    """Process the events that have arrived since the last start; with ``sales``, keep daily sales as well."""
-    book = OrderBook(spark, folder)
-
-    def apply(events: DataFrame, batch: int) -> None:
-        apply_events(book, events, products, upload_files, batch)
-        if sales is not None:
-            book_sales(book, sales, products, upload_files, batch)
-
-    source = spark.readStream.schema(EVENT_SCHEMA).parquet(arrivals)
-    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
+def _by_seq(rows: Iterator[pd.DataFrame]) -> list[dict]:
+    """Events in order of arrival, with None for everything missing."""
+    events = pd.concat(rows).sort_values("seq").astype(object)
+    return events.where(events.notna(), None).to_dict("records")
+
+
+class FirstRequests(StatefulProcessor):
+    """By order: marks repeated requests, and tells decisions which product they are about."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", "seq long, product_id string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        first = self.first.get() if self.first.exists() else None
+        known, passed = first, []
+        for event in _by_seq(rows):
+            if event["event"] == "decision":
+                if first and event["seq"] > first[0]:
+                    passed.append(event | {"product_id": first[1]})
+            elif first is None:
+                first = (event["seq"], event["product_id"])
+                passed.append(event)
+            elif event["seq"] != first[0]:  # else it was delivered again
+                passed.append(event | {"event": "duplicate"})
+        if first != known:
+            self.first.update(first)
+        yield pd.DataFrame(passed, columns=_names(KNOWN_SCHEMA), dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+class ProductLedger(StatefulProcessor):
+    """By product: accepts requests that the stock covers, and settles each accepted order once."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stock = handle.getValueState("stock", "stock long")
+        self.undecided = handle.getMapState("undecided", "order_id string", ", ".join(
+            ("seq long", "quantity long", "ordered_at timestamp", "owner_id string", "price_per_unit decimal(18,2)")))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        stock = before = self.stock.get()[0] if self.stock.exists() else None
+        outcomes = []
+        for event in _by_seq(rows):
+            if stock is None and event["event"] == "request" and event["owner_id"] is not None:
+                stock = event["stock0"]
+            result = dict.fromkeys(_names(OUTCOME_SCHEMA)) | {
+                c: event[c] for c in ("seq", "order_id", "product_id", "quantity", "ordered_at")} | {"event_seq": event["seq"]}
+            order = (event["order_id"],)
+            if event["event"] == "decision":
+                if not self.undecided.containsKey(order):
+                    continue
+                seq, quantity, ordered_at, owner, price = self.undecided.getValue(order)
+                if owner != event["owner_id"]:
+                    continue
+                self.undecided.removeKey(order)
+                rejected = event["decision"] == "reject"
+                stock += quantity if rejected else 0
+                result |= {"seq": seq, "outcome": "rejected" if rejected else "injected", "quantity": quantity, "ordered_at": ordered_at,
+                           "dataset_id": event["dataset_id"], "decided_seq": event["seq"], "decided_at": event["decided_at"]}
+            elif event["event"] == "duplicate":
+                result["outcome"] = "duplicate"
+            elif event["owner_id"] is None:
+                result["outcome"] = "unknown_product"
+            elif event["quantity"] < 1:
+                result["outcome"] = "bad_quantity"
+            elif event["quantity"] > stock:
+                result["outcome"] = "insufficient_stock"
+            else:
+                quantity, owner, price = event["quantity"], event["owner_id"], event["price_per_unit"]
+                stock -= quantity
+                self.undecided.updateValue(order, (event["seq"], quantity, event["ordered_at"], owner, price))
+                result["outcome"] = "pending"
+            if result["outcome"] in ("pending", "injected", "rejected"):
+                result |= {"owner_id": owner, "price_per_unit": price, "total_price": Decimal(price) * quantity}
+            outcomes.append(result | {"stock_after": stock})
+        if stock != before:
+            self.stock.update((stock,))
+        yield pd.DataFrame(outcomes, columns=_names(OUTCOME_SCHEMA), dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+def known_events(events: DataFrame, products: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """Requests with their product's owner, price and first stock, and those decisions that could count.
+
+    A decision is 'inject' or 'reject' (trimmed, any case), and an inject
+    names 'external' or one of the decider's sales uploads.
+    """
+    catalog = products.select("product_id", F.col("owner_id").alias("_seller"), F.col("price").alias("price_per_unit"), F.col("stock").alias("stock0"))
+    own = upload_files.where("kind = 'sales'").select(F.col("file_id").alias("dataset_id"), "owner_id", F.lit(True).alias("_own"))
+    known = (events.withColumn("decision", F.lower(cells.strip("decision")))
+             .join(catalog, "product_id", "left").join(own, ["dataset_id", "owner_id"], "left"))
+    counts = F.expr("event = 'request' or decision = 'reject' or decision = 'inject' and (dataset_id = 'external' or _own)")
+    # Without nulls, whole numbers stay whole on their way through pandas.
+    return known.where(counts).fillna(0, subset=["quantity", "stock0"]).withColumn(
+        "owner_id", F.when(F.col("event") == "request", F.col("_seller")).otherwise(F.col("owner_id"))).select(*_names(KNOWN_SCHEMA))
+
+
+def start_order_stream(spark: SparkSession, arrivals: str, products: DataFrame, upload_files: DataFrame, folder: str, checkpoint: str):
+    """Process the events that have arrived since the last start; ``order_outcomes`` reads the results."""
+    events = known_events(spark.readStream.schema(EVENT_SCHEMA).parquet(arrivals), products, upload_files)
+    routed = events.groupBy("order_id").transformWithStateInPandas(FirstRequests(), KNOWN_SCHEMA, "Append", "None")
+    outcomes = routed.groupBy("product_id").transformWithStateInPandas(ProductLedger(), OUTCOME_SCHEMA, "Append", "None")
+    provider = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKS_DB)  # the one that keeps several states a key; a query keeps the settings of its start
+    try:
+        return (outcomes.writeStream.format("parquet").option("path", f"{folder}/outcomes").option("checkpointLocation", checkpoint)
+                .outputMode("append").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(PROVIDER, provider)
+
+
+def _results(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{folder}/outcomes")
+
+
+def order_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request that has arrived, with its latest outcome."""
+    rows = _results(spark, folder)
+    newest = rows.groupBy("seq").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "seq"]), "event_seq").alias("last"))
+    return newest.select("seq", "last.*").drop("event_seq", "stock_after")
+
+
+def stock_left(spark: SparkSession, folder: str) -> DataFrame:
+    """(product_id, stock) of all catalog products that an event was about."""
+    return _results(spark, folder).where("stock_after is not null").groupBy("product_id").agg(F.max_by("stock_after", "event_seq").alias("stock"))
+
+
+def current_products(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
+    """The products table with its current stock."""
+    left = stock_left(spark, folder).withColumnRenamed("stock", "left")
+    return catalog.join(left, "product_id", "left").withColumn("stock", F.coalesce("left", "stock")).select(*catalog.columns)
+
+
+def daily_sales(spark: SparkSession, folder: str, sales: DataFrame, products: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """The rows of ``sales`` that injected orders have touched, with every such order added once."""
+    outcomes = order_outcomes(spark, folder)
+    booked = orders.orders_to_sales(outcomes, stock_left(spark, folder), products, upload_files)
+    return with_calendar(orders.daily_sales_after_orders(sales, booked, outcomes), "date")
 
 
 def events_of(order_requests: DataFrame, order_decisions: DataFrame) -> DataFrame:

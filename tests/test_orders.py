@@ -89,14 +89,11 @@ def test_bookings_and_histories(spark, book):
 def test_events_delivered_again_change_nothing(spark, book, scratch_dir):
     requests, decisions, products, files = book
     events = order_book.events_of(requests, decisions)
-    state = order_book.OrderBook(spark, scratch_dir)
-    batches = [events.where("seq <= 8"), events.where("seq between 5 and 12"), events, events.where("seq <= 15").union(events)]
-    for number, batch in enumerate(batches):
-        order_book.apply_events(state, batch, products, files, number)
-    order_book.apply_events(state, batches[2], products, files, 2)  # a batch run again after a failure
-    assert outcomes_of(state.outcomes.current()) == OUTCOMES
-    assert {r["product_id"]: r["stock"] for r in state.products(products).collect()} == {"tea": 4, "jam": 0}
-    assert [r["order_id"] for r in state.open.current().collect()] == ["o14"]
+    for batch in (events.where("seq <= 8"), events.where("seq between 5 and 12"), events, events.where("seq <= 15").union(events)):
+        batch.write.mode("append").parquet(f"{scratch_dir}/arrivals")
+        order_book.start_order_stream(spark, f"{scratch_dir}/arrivals", products, files, scratch_dir, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert outcomes_of(order_book.order_outcomes(spark, scratch_dir)) == OUTCOMES
+    assert {r["product_id"]: r["stock"] for r in order_book.current_products(spark, scratch_dir, products).collect()} == {"tea": 4, "jam": 0}
 
 
 def test_action_tags(spark, book):
