@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,16 +25,26 @@ from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"  # how the vocabulary writes the start of a word
-# Longer runs of letters are scored in parts, so that products stay within a double's range.
+# The model learns from longer runs of letters in parts; it scores them whole.
 LONGEST = 24
 FLOOR = 1e-9
+# Sums are rescaled after so many letters, so that they stay within a double's range.
+RESCALED_LETTERS = 8
 # Words looked up at once; bounds the memory of a batch of long texts.
 CHUNK_WORDS = 400_000
 NO_NODE, OTHER_LETTER = -1, 1
 
 
+def _characters(*categories: str) -> str:
+    return "".join(re.escape(c) for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in categories)
+
+
+_LETTER = rf"[^\W\d_{_characters('No', 'Nl')}]"
+# Letters with the signs that follow them, such as the vowels of many scripts.
+LETTERS = re.compile(f"(?:{_LETTER}[{_characters('Mn', 'Mc')}]*)+")
+
+
 def letter_pieces(tokenizer_folder: str | None = None) -> list[str]:
     """The lower-case pieces of letters in the public vocabulary (folder: TOKENIZER_DIR by default)."""
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
@@ -52,6 +64,7 @@ class PieceTrie:
     keys: np.ndarray
     targets: np.ndarray
     is_piece: np.ndarray
+    longest: int
 
     @classmethod
     def of(cls, pieces: list[str]) -> PieceTrie:
@@ -66,7 +79,8 @@ class PieceTrie:
         order = np.argsort(keys)
         is_piece = np.zeros(len(steps) + 2, bool)
         is_piece[list(ends)] = True
-        return cls(keys[order], np.fromiter(steps.values(), np.int64, len(steps))[order], is_piece)
+        return cls(keys[order], np.fromiter(steps.values(), np.int64, len(steps))[order], is_piece,
+                   max(map(len, pieces)))
 
     def step(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
         wanted = nodes << 21 | letters
@@ -112,7 +126,23 @@ def forward(trie: PieceTrie, chances: np.ndarray, letters: np.ndarray) -> tuple[
     return sums, spans
 
 
+def log_chances(trie: PieceTrie, chances: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Per word and language: the log of the summed probability of all segmentations, for words of any length."""
+    sums = np.zeros((letters.shape[1] + 1, len(letters), chances.shape[1]))
+    sums[0] = 1.0
+    logs = np.zeros(sums.shape[1:])
+    rescaled = 0
+    for start, end, rows, nodes in trie.spans(letters):
+        if start >= rescaled + RESCALED_LETTERS:
+            rescaled = start
+            logs += np.log(sums[start])
+            sums[start:start + trie.longest] /= sums[start].copy()
+        sums[end, rows] += sums[start, rows] * chances[nodes]
+    return logs + np.log(sums[-1])
+
+
 def split_words(text: str | None) -> list[str]:
+    """Words to learn from."""
     found = LETTERS.findall((text or "").lower())
     if found and max(map(len, found)) > LONGEST:
         return [w[k:k + LONGEST] for w in found for k in range(0, len(w), LONGEST)]
@@ -129,7 +159,7 @@ class LanguageModel:
         """Log probability of each word in each language."""
         scores = np.zeros((len(words), len(self.languages)))
         for rows, letters in by_length(words):
-            scores[rows] = np.log(forward(self.trie, self.chances, letters)[0][-1])
+            scores[rows] = log_chances(self.trie, self.chances, letters)
         return scores
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -147,7 +177,7 @@ class LanguageModel:
             ids.clear(), found.clear(), owners.clear()
 
         for n, text in enumerate(texts):
-            words = split_words(text)
+            words = LETTERS.findall((text or "").lower())
             sizes[n] = len(words)
             if words:
                 found.extend([ids.setdefault(w, len(ids)) for w in words])

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mercato.llm.language_id import LONGEST, LanguageModel, PieceTrie, by_length, forward, with_language
+from mercato.llm.language_id import LETTERS, LONGEST, LanguageModel, PieceTrie, by_length, forward, log_chances, with_language
 from mercato.sources.tables import read_table
 
 
@@ -42,6 +42,24 @@ def test_forward_sums_all_segmentations():
                 assert own[language] == pytest.approx(total)
 
 
+def test_long_words_are_scored_over_all_segmentations():
+    trie = PieceTrie.of(["▁a", "▁", "a", "b", "ab", "babab", "abbaabba"])
+    rng = np.random.default_rng(1)
+    chances = np.where(trie.is_piece[:, None], rng.random((len(trie.is_piece), 2)) * [[1e-8, 1e-3]], 0)
+    words = ["ab" * 300, "ba" * 300, "abbaabba" * 75, "ab" * 3]
+    for rows, letters in by_length(words):
+        expected = np.full((letters.shape[1] + 1, len(rows), 2), -np.inf)
+        expected[0] = 0
+        for start, end, at, nodes in trie.spans(letters):
+            expected[end, at] = np.logaddexp(expected[end, at], expected[start, at] + np.log(chances[nodes]))
+        assert np.allclose(log_chances(trie, chances, letters), expected[-1])
+
+
+def test_letters_are_neither_numerals_nor_torn_from_their_signs():
+    assert LETTERS.findall("½ ² ① Ⅷ 12 _") == []
+    assert LETTERS.findall("हिन्दी भाषा, l'été x²") == ["हिन्दी", "भाषा", "l", "été", "x"]
+
+
 def test_held_out_documents_are_told_apart(spark, root):
     docs = read_table(spark, root, "documents")
     found = with_language(docs.withColumnRenamed("n_chars", "score")).where("crc32(cast(doc_id as string)) % 5 = 0").collect()
@@ -54,9 +72,10 @@ def test_odd_texts(documents):
     english, french = "the cat and the dog of the house", "le chat et les chiens de la maison"
     docs = documents([(k, english, "en") for k in range(40)] + [(k, french, "fr") for k in range(40, 80)] + [
         (100, None, "en"), (101, "", "fr"), (102, "12 + 34 = 46!", "en"), (103, "THE HOUSE", None), (104, "maison" * 5000, None),
-        (105, "\U0001f600 漢字", None)])
+        (105, "\U0001f600 漢字", None), (106, "½ ² ①", "en")])
     found = {r["doc_id"]: r for r in with_language(docs, rows_per_language=30).collect()}
     assert [found[k]["lang_pred"] for k in range(100, 105)] == ["und", "und", "und", "en", "fr"]
+    assert found[106]["lang_pred"] == "und"
     assert found[105]["lang_pred"] in ("en", "fr") and found[100]["score"] == 0
     assert len("maison" * 5000) > LONGEST
 
