@@ -264,3 +264,9 @@ def with_language(docs: DataFrame, **fit_options) -> DataFrame:
     model = fit_language_model(docs.where(in_training_part()), **fit_options)
     found = docs.withColumn("_language", language_of(F.col("text"), model))
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
+
+
+def in_known_language(docs: DataFrame, **fit_options) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that the model knows; texts without letters go."""
+    model = fit_language_model(docs.where(in_training_part()), **fit_options)
+    return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNKNOWN)

@@ -47,28 +47,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
     return levels.select(*SOURCE, "source_size", F.least("most", final * F.col("weight")).alias("target"))
 
 
-def queue_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
-    """``docs`` with its place in its source's queue.
-
-    Adds size (words), source_size, target, and queue_end: the words of the
-    source up to and including this document in shuffled order.  The order
-    hangs on doc_id and text alone, so reruns agree.  Null texts
-    have size zero.  Columns of ``docs`` with one of the added names are
-    replaced.
+def queue_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3,
+                    keep: Sequence[str] | None = None) -> DataFrame:
+    """Every row of ``docs`` with its place in its source's queue.
+
+    Returns document (its columns, or those in ``keep``, as they are), size
+    (words), source_size, target, and queue_end: the words of the source up
+    to and including this document in shuffled order.  The order hangs on
+    doc_id and text alone, so reruns agree.  Null texts have size zero.
     """
-    added = ["size", "source_size", "target", "queue_end"]
-    sized = docs.drop(*added).withColumns({
-        "size": F.size(words_of(F.col("text"))).cast("long"),
-        SOURCE[0]: F.col("source").isNull(), SOURCE[1]: F.coalesce("source", F.lit("")),
-        "ticket": F.xxhash64("doc_id", "text")}).withColumn("slice", F.shiftrightunsigned("ticket", 52))
+    sized = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("document"), F.col("doc_id").alias("number"),
+        F.size(words_of(F.col("text"))).cast("long").alias("size"), F.col("source").isNull().alias(SOURCE[0]),
+        F.coalesce("source", F.lit("")).alias(SOURCE[1]), F.xxhash64("doc_id", "text").alias("ticket")
+    ).withColumn("slice", F.shiftrightunsigned("ticket", 52))
     slices = sized.groupBy(*SOURCE, "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy(*SOURCE).agg(F.sum("slice_size").alias("source_size")), weights, max_repeats)
     earlier = Window.partitionBy(*SOURCE).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0))).join(targets, SOURCE)
-    within = Window.partitionBy(*SOURCE, "slice").orderBy("ticket", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    return (sized.join(starts, [*SOURCE, "slice"])
-            .withColumn("queue_end", F.col("slice_start") + F.sum("size").over(within))
-            .select(*[c for c in docs.columns if c not in added], *added))
+    within = Window.partitionBy(*SOURCE, "slice").orderBy("ticket", "number", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return (sized.join(starts, [*SOURCE, "slice"]).withColumn("queue_end", F.col("slice_start") + F.sum("size").over(within))
+            .select("document", "size", "source_size", "target", "queue_end"))
 
 
 def times_taken(max_repeats: int = 3):
@@ -86,16 +85,17 @@ def times_taken(max_repeats: int = 3):
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """The mix itself: documents in sending order, repeated as often as they are sent.
 
-    Returns the columns of ``docs`` and virtual_finish.  Documents without
-    words are never sent.
+    Returns the columns of ``docs`` as they are, and virtual_finish, which
+    replaces a column of that name.  Documents without words are never sent.
     """
     sent = queue_documents(docs, weights, max_repeats).withColumn("repeats", times_taken(max_repeats)).where("repeats > 0")
     turns = sent.withColumn("turn_of_source", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)))
     finish = (F.col("source_size") * F.col("turn_of_source") + F.col("queue_end")) / F.col("target")
-    return turns.withColumn("virtual_finish", finish).select(*docs.columns, "virtual_finish").orderBy("virtual_finish", "doc_id")
+    timed = turns.withColumn("virtual_finish", finish).orderBy("virtual_finish", "document.doc_id")
+    return timed.select(*[F.col(f"document.`{c}`") for c in docs.columns if c != "virtual_finish"], "virtual_finish")
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """What the mix takes of every document: doc_id, size, source_size, target, taken (words, repeats counted)."""
-    queued = queue_documents(docs.select("doc_id", "text", "source"), weights, max_repeats)
-    return queued.select("doc_id", "size", "source_size", "target", (F.col("size") * times_taken(max_repeats)).alias("taken"))
+    queued = queue_documents(docs, weights, max_repeats, keep=["doc_id"])
+    return queued.select("document.doc_id", "size", "source_size", "target", (F.col("size") * times_taken(max_repeats)).alias("taken"))
