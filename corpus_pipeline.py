@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before it kept.  Stages are
 written to the shared folder, so a lost machine costs one stage at most and
 later stages never compute earlier ones again.
+
+Documents come out as they went in, whatever columns they have; the mix adds
+virtual_finish.  Null and empty texts leave with the first stage, which finds
+no language in them.  Rows that share a doc_id are one document: they stay or
+go together, and the mix counts each.  An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.llm.decontamination import without_benchmark
-from mercato.llm.language_id import UNKNOWN, with_language
+from mercato.llm.language_id import in_known_language
 from mercato.llm.mixing import mixed_documents
 from mercato.llm.near_copies import without_near_copies
 from mercato.llm.shared import new_folder
@@ -19,7 +24,7 @@ from mercato.sources.tables import read_table
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows; texts without letters go."""
-    return with_language(docs).where(f"lang_pred <> '{UNKNOWN}'").select(docs.columns)
+    return in_known_language(docs)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
