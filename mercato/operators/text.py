@@ -1,22 +1,23 @@
 """Text and vector work: record texts, embeddings, similarity search, digests.
 
-Search is exact: every query is compared with every candidate record of its
-store, but the comparison runs inside one join stage whose ranking Spark
-limits to ``k`` rows per query and task before any shuffle, so only the
-nearest candidates of each task ever leave it.  A store holding a large share
-of all records is split across tasks by adaptive skew-join handling.
+Search is exact but does not compare every query with every record: records
+are grouped by the nearest of a few pivots, and groups that the triangle
+inequality rules out are never joined.  Spark limits the ranking to ``k`` rows
+per query and task before any shuffle, and a store that holds a large share of
+all records has them in many groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators import alerts, metrics
-from mercato.session import python_tasks
+from mercato.session import python_tasks, stored
 
 
 def sales_to_text(sales: DataFrame) -> DataFrame:
@@ -75,22 +76,86 @@ def build_sales_index(texts: DataFrame, encoder: Callable[[pd.Series], pd.Series
     return spread.mapInPandas(embed, schema)
 
 
-def _distance(a: str, b: str) -> F.Column:
+def _distance(a: str | F.Column, b: str | F.Column) -> F.Column:
     sq = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
 
 
+# Vectors are grouped by the nearest of this many pivots.
+PIVOTS = 16
+
+
+def with_nearest_pivot(vectors: DataFrame, pivots: int = PIVOTS) -> tuple[DataFrame, list[list[float]]]:
+    """Each different record with a vector, with the number of its nearest pivot and the distance to it.
+
+    Pivots are some of the vectors, the same in every run: out of a small
+    sample, each is the one furthest from those before it.
+    """
+    known = vectors.where(F.col("embedding").isNotNull()).select("store_id", "product_id", "date", F.col("embedding").alias("_vec")).distinct()
+    sample = known.select("_vec").distinct().orderBy(F.xxhash64("_vec"), "_vec").limit(pivots * 16).collect()
+    points = np.array([row["_vec"] for row in sample], float)
+    centres: list[list[float]] = []
+    away = np.full(len(points), np.inf)
+    while len(centres) < pivots and len(points) and away.max() > 0:
+        centres.append(points[away.argmax()].tolist())
+        away = np.minimum(away, ((points - centres[-1]) ** 2).sum(axis=1))
+
+    @F.pandas_udf("number int, away double")
+    def nearest(own: pd.Series) -> pd.DataFrame:
+        if not len(own):
+            return pd.DataFrame({"number": [], "away": []})
+        points, at = np.stack(own.to_list()).astype(float), np.array(centres)
+        away = np.stack([np.sqrt(((points - centre) ** 2).sum(axis=1)) for centre in at], axis=1)
+        return pd.DataFrame({"number": away.argmin(axis=1), "away": away.min(axis=1)})
+
+    near = known.withColumn("_near", nearest("_vec"))
+    return stored(near.select(*known.columns, F.col("_near.number").alias("_pivot"), F.col("_near.away").alias("_away")), "pivots"), centres
+
+
+def _pivots(centres: list[list[float]]) -> F.Column:
+    return F.array(*[F.struct(F.lit(n).alias("number"), F.array(*map(F.lit, c)).cast("array<double>").alias("at")) for n, c in enumerate(centres)]
+                   ).cast("array<struct<number:int,at:array<double>>>")
+
+
+def compared_pairs(queries: DataFrame, vectors: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
+    """Pairs of queries and records of their store, without most records that cannot be among the ``k`` nearest.
+
+    By the triangle inequality, a group of records lies at least and at most
+    so far from a query as its pivot's distance tells.  The nearest groups
+    with ``k`` records between them bound the k-th distance; groups, and then
+    records, that must be further away are left out.
+    """
+    known, centres = with_nearest_pivot(vectors, pivots)
+    groups = known.groupBy("store_id", "_pivot").agg(F.min("_away").alias("_nearest"), F.max("_away").alias("_furthest"), F.count("*").alias("_size"))
+    asked = queries.select("query_id", "store_id", F.col("embedding").alias("_q"), F.inline(_pivots(centres))).select(
+        "query_id", "store_id", "_q", F.col("number").alias("_pivot"), _distance("_q", "at").alias("_to_pivot"))
+    reach = asked.join(groups, ["store_id", "_pivot"]).withColumn("_at_most", F.col("_to_pivot") + F.col("_furthest"))
+    by_reach = Window.partitionBy("query_id").orderBy("_at_most", "_pivot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = reach.withColumn("_held", F.sum("_size").over(by_reach))
+    enough = F.min(F.when(F.col("_held") >= k, F.col("_at_most"))).over(Window.partitionBy("query_id"))
+    # The slack covers the rounding of distances.
+    bounded = held.withColumn("_bound", F.coalesce(enough, F.lit(float("inf"))) + 1e-9)
+    near = bounded.where("_to_pivot - _furthest <= _bound and _nearest - _to_pivot <= _bound").select(
+        "query_id", "store_id", "_pivot", "_q", "_to_pivot", "_bound")
+    return known.join(near, ["store_id", "_pivot"]).where("abs(_to_pivot - _away) <= _bound")
+
+
 def similarity_search(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` records of the query's store nearest to each query vector (Euclidean, exact)."""
-    cands = (vectors.where(F.col("embedding").isNotNull())
-             .select("store_id", "product_id", "date", F.col("embedding").alias("_vec")).distinct())
-    q = queries.select("query_id", "store_id", F.col("embedding").alias("_q"))
-    pairs = cands.join(q, "store_id").withColumn("distance", _distance("_q", "_vec"))
+    pairs = compared_pairs(queries, vectors, k).withColumn("distance", _distance("_q", "_vec"))
     w = Window.partitionBy("query_id").orderBy("distance", "product_id", "date")
     return (pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("query_id", "rank", "store_id", "product_id", "date", "distance"))
 
 
+def search_effort(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """How many of its store's records each query is compared with: query_id, compared and records."""
+    records = vectors.where(F.col("embedding").isNotNull()).distinct().groupBy("store_id").agg(F.count("*").alias("records"))
+    compared = compared_pairs(queries, vectors, k).groupBy("query_id").agg(F.count("*").alias("compared"))
+    return queries.select("query_id", "store_id").join(records, "store_id", "left").join(compared, "query_id", "left").select(
+        "query_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("compared", "records")])
+
+
 def store_signal_report(sales: DataFrame, stored_alerts: DataFrame) -> DataFrame:
     """One combined signal record per store with sales."""
     summary = metrics.sales_summary(sales).select(
@@ -129,11 +194,13 @@ def store_signal_report(sales: DataFrame, stored_alerts: DataFrame) -> DataFrame
 
 
 def context_digests(sales: DataFrame, products: DataFrame, stored_alerts: DataFrame, outcomes: DataFrame,
-                    low_stock: int = 20, market_items: int = 30) -> DataFrame:
+                    low_stock: int = 20, market_items: int = 30,
+                    market_categories: int | None = None) -> DataFrame:
     """Short text digests per store (and one marketplace digest) for the assistants.
 
     Each digest is built from bounded aggregates: totals, counts and the top
-    few rows of an ordered list, never from raw rows.
+    few rows of an ordered list, never from raw rows.  The marketplace digest
+    names all categories, or the ``market_categories`` most common ones.
     """
     inv = products.groupBy(F.col("owner_id").alias("store_id")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("stock") < low_stock).alias("low"),
@@ -168,7 +235,9 @@ def context_digests(sales: DataFrame, products: DataFrame, stored_alerts: DataFr
     w = Window.orderBy(F.col("created_at").desc(), F.col("product_id"))
     market = (products.where(F.col("stock") > 0).withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") <= market_items))
-    common = products.groupBy("category").count().orderBy(F.desc("count"), "category").limit(market_items)
+    common = products.groupBy("category").count()
+    if market_categories is not None:
+        common = common.orderBy(F.desc("count"), "category").limit(market_categories)
     cats = common.agg(F.sort_array(F.collect_list("category")).alias("c"))
     items = market.agg(F.sort_array(F.collect_list(F.struct("_rn", F.format_string(
         "%s (%s) at %s", "product_name", "category", F.col("price").cast("string")).alias("s")))).alias("l"))
