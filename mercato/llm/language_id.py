@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +23,7 @@ from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor
 
 UNKNOWN = "und"
+LETTERS = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"  # how the vocabulary writes the start of a word
 # The model learns from longer runs of letters in parts; it scores them whole.
 LONGEST = 24
@@ -36,13 +35,12 @@ CHUNK_WORDS = 400_000
 NO_NODE, OTHER_LETTER = -1, 1
 
 
-def _characters(*categories: str) -> str:
-    return "".join(re.escape(c) for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in categories)
-
-
-_LETTER = rf"[^\W\d_{_characters('No', 'Nl')}]"
-# Letters with the signs that follow them, such as the vowels of many scripts.
-LETTERS = re.compile(f"(?:{_LETTER}[{_characters('Mn', 'Mc')}]*)+")
+def letter_words(text: str | None) -> list[str]:
+    """The lower-case words of letters in ``text``; numerals are no letters."""
+    found = LETTERS.findall((text or "").lower())
+    if "".join(found).isalpha():
+        return found
+    return list(filter(None, ("".join(filter(str.isalpha, word)) for word in found)))
 
 
 def letter_pieces(tokenizer_folder: str | None = None) -> list[str]:
@@ -50,7 +48,7 @@ def letter_pieces(tokenizer_folder: str | None = None) -> list[str]:
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     vocabulary = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
     pieces = map(vocabulary.id_to_piece, range(vocabulary.get_piece_size()))
-    return sorted({p for p in pieces if LETTERS.fullmatch(p.removeprefix(WORD_START)) and p == p.lower()})
+    return sorted({p for p in pieces if letter_words(p.removeprefix(WORD_START)) == [p.removeprefix(WORD_START)] and p == p.lower()})
 
 
 @dataclass
@@ -143,7 +141,7 @@ def log_chances(trie: PieceTrie, chances: np.ndarray, letters: np.ndarray) -> np
 
 def split_words(text: str | None) -> list[str]:
     """Words to learn from."""
-    found = LETTERS.findall((text or "").lower())
+    found = letter_words(text)
     if found and max(map(len, found)) > LONGEST:
         return [w[k:k + LONGEST] for w in found for k in range(0, len(w), LONGEST)]
     return found
@@ -177,7 +175,7 @@ class LanguageModel:
             ids.clear(), found.clear(), owners.clear()
 
         for n, text in enumerate(texts):
-            words = LETTERS.findall((text or "").lower())
+            words = letter_words(text)
             sizes[n] = len(words)
             if words:
                 found.extend([ids.setdefault(w, len(ids)) for w in words])

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mercato.llm.language_id import LETTERS, LONGEST, LanguageModel, PieceTrie, by_length, forward, log_chances, with_language
+from mercato.llm.language_id import LONGEST, LanguageModel, PieceTrie, by_length, forward, letter_words, log_chances, with_language
 from mercato.sources.tables import read_table
 
 
@@ -55,9 +55,9 @@ def test_long_words_are_scored_over_all_segmentations():
         assert np.allclose(log_chances(trie, chances, letters), expected[-1])
 
 
-def test_letters_are_neither_numerals_nor_torn_from_their_signs():
-    assert LETTERS.findall("½ ² ① Ⅷ 12 _") == []
-    assert LETTERS.findall("हिन्दी भाषा, l'été x²") == ["हिन्दी", "भाषा", "l", "été", "x"]
+def test_numerals_are_no_letters():
+    assert letter_words("½ ² ① Ⅷ 12 _") == letter_words(None) == []
+    assert letter_words("L'été x² 漢字") == ["l", "été", "x", "漢字"]
 
 
 def test_held_out_documents_are_told_apart(spark, root):
