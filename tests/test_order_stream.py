@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +57,49 @@ def test_stream_equals_the_batch_order_book(spark, tables, scratch_dir):
     booked = {r["product_id"]: (r["quantity_sold"], float(r["revenue"]), r["stock_level"])
               for r in order_book.daily_sales(spark, scratch_dir, sales, products, files).collect()}
     assert booked == {"jam": (7, 17.0, 1), "tea": (4, 8.0, 0 + 10 - 4 - 5 - 1)}
+
+
+class CountedState(dict):
+    """A map state in memory that counts its calls."""
+
+    calls = 0
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.get(key)
+
+    def containsKey(self, key):
+        self.calls += 1
+        return key in self
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+    def removeKey(self, key):
+        self.calls += 1
+        del self[key]
+
+
+class CountedStates(dict):
+    def getMapState(self, name, key_schema, value_schema):
+        return self.setdefault(name, CountedState())
+
+
+def _events(first_seq: int, *events) -> pd.DataFrame:
+    rows = [dict.fromkeys(order_book._names(order_book.KNOWN_SCHEMA)) | {"seq": first_seq + k, "event": kind, "order_id": order, "product_id": product,
+            "quantity": 1, "stock0": 100, "owner_id": "ann", "price_per_unit": Decimal(2), "decision": "inject"}
+            for k, (kind, order, product) in enumerate(events)]
+    return pd.DataFrame(rows)
+
+
+def test_one_call_serves_many_products_and_settled_orders_stay_out_of_the_state():
+    ledger, states = order_book.ProductLedger(), CountedStates()
+    ledger.init(states)
+    day = [(kind, f"o{k}", f"p{k % 3}") for k in range(50) for kind in ("request", "decision")]
+    found, = ledger.handleInputRows((0,), iter([_events(1, *day, ("request", "open", "p0"))]), None)
+    assert found["outcome"].tolist() == ["pending", "injected"] * 50 + ["pending"]
+    assert set(states["undecided"]) == {("open",)} and states["stock"] == {("p0",): (82,), ("p1",): (83,), ("p2",): (84,)}
+    assert states["stock"].calls == 6  # one reading and one update a product, however many events
+    found, = ledger.handleInputRows((0,), iter([_events(200, ("decision", "open", "p0"), ("decision", "open", "p0"))]), None)
+    assert found["outcome"].tolist() == ["injected"] and not states["undecided"]
