@@ -32,6 +32,16 @@ def _start(spark: SparkSession, schema: str, arrivals: str, checkpoint: str, app
     return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply).trigger(availableNow=True).start()
 
 
+def with_lines(files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
+    """Uploaded files with their lines, as the stream takes them; a file without lines is one row.
+
+    Lines stay where they are unless the files are too many to send to all machines.
+    """
+    known = F.broadcast(files) if files.count() <= quality.BROADCAST_FILES else files
+    empty = files.join(sales_upload_rows.select("file_id").distinct(), "file_id", "left_anti")
+    return sales_upload_rows.join(known, "file_id").unionByName(empty, allowMissingColumns=True)
+
+
 def sales_table(spark: SparkSession, folder: str) -> ChangeTable:
     return ChangeTable(spark, f"{folder}/sales", SALES_SCHEMA, merge.KEY)
 
