@@ -63,3 +63,16 @@ def test_row_counts_belong_to_owner_and_path(spark):
     counts = spark.createDataFrame([("a", "/x.csv", 3), ("b", "/x.csv", 5)], "owner_id string, file_path string, row_count long")
     new = unregistered_files(storage, storage.where("file_path = '/known.csv'"), counts)
     assert sorted(map(tuple, new.collect())) == [("a", "/x.csv", 3), ("b", "/x.csv", 5)]
+
+
+def test_medians_of_small_and_large_files_agree(spark):
+    files = spark.createDataFrame([(f, "ann", "sales", "date,product_id,product_name,quantity_sold,revenue,store_id") for f in ("few", "many")],
+                                  "file_id string, owner_id string, kind string, header string").selectExpr(
+        "*", "timestamp'2026-01-01' as uploaded_at", "file_id as file_path", "file_id as dataset_name")
+    lines = spark.range(12).selectExpr(
+        "if(id < 4, 'few', 'many') as file_id", "id as line_no", "'2026-01-01' as date", "'p' as product_id", "'Tea' as product_name",
+        "if(id % 4 = 0, '', cast(id as string)) as quantity_sold", "'2' as revenue", "'ann' as store_id", "null as category", "null as cost", "null as stock_level")
+    annotated = sales_lines(files, lines)
+    checks = file_checks(files, annotated)
+    found = [{r["file_id"]: (r["_median_quantity_sold"], r["_median_revenue"]) for r in column_medians(annotated, checks, limit).collect()} for limit in (0, 5, 100)]
+    assert found[0] == found[1] == found[2] == {"few": (2, None), "many": (8, None)}

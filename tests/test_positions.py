@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import metrics, positions
-from mercato.operators.positions import exact_medians, page_bounds, with_running_total
+from mercato.operators.positions import exact_medians, list_medians, page_bounds, with_running_total
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,11 @@ def test_page_bounds():
     assert page_bounds(3, 20, 50) == (41, 60) and page_bounds(1, 500, 50) == (1, 50)
     with pytest.raises(ValueError):
         page_bounds(0, 10, 50)
+
+
+def test_medians_from_lists_are_the_exact_ones(spark):
+    rows = [("a", "3"), ("a", "1.5"), ("a", None), ("b", "7"), ("b", "-2"), ("b", "7"), ("c", None), ("d", "1" + "0" * 27), ("e", "0.0000000001"), ("e", "0")]
+    table = spark.createDataFrame(rows, "name string, value string").selectExpr("name", "cast(value as decimal(38,10)) as value")
+    exact = {r["name"]: r["median"] for r in exact_medians(table, ["name"]).collect()}
+    listed = {r["name"]: r["value"] for r in list_medians(table, ["name"], ["value"]).collect()}
+    assert listed == exact | {"c": None} and listed["a"] == Decimal("2.25")
