@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from decimal import Decimal
 
 import pandas as pd
@@ -86,6 +87,10 @@ class CountedStates(dict):
         return self.setdefault(name, CountedState())
 
 
+def _entries(state: CountedState) -> dict:
+    return {key: value for part, in state.values() for key, value in pickle.loads(part).items()}
+
+
 def _events(first_seq: int, *events) -> pd.DataFrame:
     rows = [dict.fromkeys(order_book._names(order_book.KNOWN_SCHEMA)) | {"seq": first_seq + k, "event": kind, "order_id": order, "product_id": product,
             "quantity": 1, "stock0": 100, "owner_id": "ann", "price_per_unit": Decimal(2), "decision": "inject"}
@@ -99,7 +104,20 @@ def test_one_call_serves_many_products_and_settled_orders_stay_out_of_the_state(
     day = [(kind, f"o{k}", f"p{k % 3}") for k in range(50) for kind in ("request", "decision")]
     found, = ledger.handleInputRows((0,), iter([_events(1, *day, ("request", "open", "p0"))]), None)
     assert found["outcome"].tolist() == ["pending", "injected"] * 50 + ["pending"]
-    assert set(states["undecided"]) == {("open",)} and states["stock"] == {("p0",): (82,), ("p1",): (83,), ("p2",): (84,)}
+    assert set(_entries(states["undecided"])) == {"open"} and _entries(states["stock"]) == {"p0": 82, "p1": 83, "p2": 84}
     assert states["stock"].calls == 6  # one reading and one update a product, however many events
     found, = ledger.handleInputRows((0,), iter([_events(200, ("decision", "open", "p0"), ("decision", "open", "p0"))]), None)
     assert found["outcome"].tolist() == ["injected"] and not states["undecided"]
+
+
+def test_calls_to_the_state_do_not_grow_with_orders_and_products():
+    firsts, ledger, states = order_book.FirstRequests(), order_book.ProductLedger(), CountedStates()
+    firsts.init(states)
+    ledger.init(states)
+    for day in range(2):
+        events = _events(1 + 5000 * day, *[("request", f"o{day}-{k}", f"p{k}") for k in range(2000)], ("request", "o0-7", "p7"))
+        routed, = firsts.handleInputRows((0,), iter([events]), None)
+        found, = ledger.handleInputRows((0,), iter([routed]), None)
+        assert found["outcome"].tolist() == ["pending"] * 2000 + ["duplicate"]
+    assert {name: len(_entries(state)) for name, state in states.items()} == {"first": 4000, "stock": 2000, "undecided": 4000}
+    assert all(state.calls <= 4 * order_book.STATE_PARTS for state in states.values())
