@@ -7,6 +7,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.operators import alerts, models, orders
 from mercato.plans.models import forecast_training_frame
@@ -84,3 +85,24 @@ def test_backtest_never_sees_the_last_days(spark):
     again = models.backtest_forecasts(forecast_training_frame(series(spark, changed)), 7).first()
     predicted = sum(10 + n % 7 for n in range(53)) / 53
     assert again["baseline_mae"] == pytest.approx(abs(13 - predicted))
+
+
+def test_ledger_merges_upload_lines_once(spark):
+    merged = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(store):
+        merged.add(1)
+        return store
+
+    uploads = spark.range(10, numPartitions=1).selectExpr(
+        "'s' as store_id", "concat('p', id % 3) as product_id", "date'2026-01-01' as date", "'Tea' as product_name", "'Drinks' as category",
+        "1.5BD as cost", "9L as stock_level", "2L as quantity_sold", "3BD as revenue", "'f' as file_id", "id as line_no",
+        "timestamp'2026-01-01 08:00:00' as uploaded_at", "true as has_category", "true as has_cost", "true as has_stock_level")
+    own = spark.createDataFrame([], "order_id string, store_id string, product_id string, date date, product_name string, category string, "
+                                    "cost decimal(18,2), stock_level long, quantity_sold long, revenue decimal(38,2), decided_seq long")
+    outcomes = spark.sql("select 'o' order_id, 'injected' outcome, 'external' dataset_id, timestamp'2026-01-01 09:00:00' decided_at, 's' owner_id, "
+                         "'p0' product_id, 4L quantity, 5BD total_price, timestamp'2026-01-01 07:00:00' ordered_at")
+    ledger = orders.sales_ledger(uploads.withColumn("store_id", counted.asNondeterministic()("store_id")), own, outcomes)
+    assert sorted((r.product_id, r.quantity_sold) for r in ledger.collect()) == [("p0", 6), ("p1", 2), ("p2", 2)]
+    assert merged.value == 10
