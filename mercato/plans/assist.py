@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mercato.operators import chat, text
 from mercato.plans.commerce import lifecycle_of
 from mercato.plans.sales import alerts_of, over_current_sales, sales_of
+from mercato.session import stored
 from mercato.sources.tables import Tables
 
 
@@ -25,12 +26,12 @@ def similarity_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def store_signal_report(spark: SparkSession, root: str) -> DataFrame:
-    return text.store_signal_report(sales_of(spark, root), alerts_of(spark, root))
+    return text.store_signal_report(stored(sales_of(spark, root), "sales"), alerts_of(spark, root))
 
 
 def context_digests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return text.context_digests(sales_of(spark, root), t.products, alerts_of(spark, root), lifecycle_of(spark, root)[0])
+    return text.context_digests(stored(sales_of(spark, root), "sales"), t.products, alerts_of(spark, root), lifecycle_of(spark, root)[0])
 
 
 def parse_insights(spark: SparkSession, root: str) -> DataFrame:

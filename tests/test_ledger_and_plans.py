@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import alerts, models, orders
+from mercato.plans import assist
 from mercato.plans.models import forecast_training_frame
 
 START = dt.datetime(2026, 3, 1)
@@ -106,3 +107,8 @@ def test_ledger_merges_upload_lines_once(spark):
     ledger = orders.sales_ledger(uploads.withColumn("store_id", counted.asNondeterministic()("store_id")), own, outcomes)
     assert sorted((r.product_id, r.quantity_sold) for r in ledger.collect()) == [("p0", 6), ("p1", 2), ("p2", 2)]
     assert merged.value == 10
+
+
+def test_store_reports_build_the_sales_table_once(spark, root):
+    for report in (assist.store_signal_report, assist.context_digests):
+        assert not any("sales_upload_rows" in file for file in report(spark, root).inputFiles())
