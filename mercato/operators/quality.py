sales_by_date: upload lines are no longer shuffled to meet their files

Symptom: Once the table of files outgrew Spark's broadcast limit, every raw line was shuffled and sorted by file in each of three passes, so cost rose much faster than the data. All queries over the sales table share this.
Evidence: With five times the lines (3.5 to 17.5 million, broadcast limit 256 KB), shuffle rose from 144 to 3329 MB, a power of 1.95, and the plan changed from a broadcast join to a sort-merge join.
Fix: The few columns of the files are broadcast up to the library's checked number of files, beyond which both sides are shuffled as before. Lines of rejected files are left out before their cells are parsed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 880 s, shuffle 1.83 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.28 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 442 -> 407 MB; at 6 GB of input CPU 4678 -> 3642 s, shuffle 12.82 -> 11.21 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 7.65 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1009 -> 898 s, shuffle 1.84 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.28 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 442 -> 407 MB.

@@ -51,9 +51,13 @@ def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFr
     """Every data line of a sales file with parsed cells and its file's header flags.
 
     File and line number identify a line.  A cell of a column the header lacks
-    is treated as absent even if present.
+    is treated as absent even if present.  Lines stay where they are read
+    unless the files are too many to send to all machines.
     """
-    joined = spread(sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS)).join(sales_files(upload_files), "file_id")
+    files = sales_files(upload_files)
+    if upload_files.count() <= BROADCAST_FILES:
+        files = F.broadcast(files)
+    joined = spread(sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS)).join(files, "file_id")
     # Strip every cell once; flags and values below derive from the stripped text.
     stripped = joined.select(
         "file_id", "line_no", "owner_id", "uploaded_at", *[f"has_{c}" for c in SALES_COLUMNS],
@@ -194,6 +198,8 @@ def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_ac
     checks = stored(file_checks(upload_files, lines), "file-checks")
     if only_accepted:
         checks = checks.where(F.col("accepted"))
+        # lines of rejected files are not parsed again
+        lines = sales_lines(upload_files.join(checks, "file_id", "left_semi"), sales_upload_rows)
     few = upload_files.count() <= BROADCAST_FILES
     medians = column_medians(lines, F.broadcast(checks) if few else checks)
     medians = stored(checks.select("file_id").join(medians, "file_id", "left"), "file-medians")
