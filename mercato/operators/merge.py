sum_duplicate_sales: lines are dealt out once, and merges carry a shorter upload order

Symptom: The query shuffled many times what it read.
Evidence: Lines that came in fewer files than there are cores were dealt out to all cores in each of three passes. Each merged value also carried its file's upload time and id, up to four times a row.
Fix: Such lines are dealt out once and stored. Files are numbered in upload order, and merges compare that number. Both steps of the merge stay, so a key with very many lines is still summed up before it is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 1163 s, shuffle 4.49 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.40 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 543 -> 541 MB; at 6 GB of input CPU 6665 -> 5006 s, shuffle 28.45 -> 25.52 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 8.38 GB, longest task 56 -> 36 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1419 -> 1140 s, shuffle 4.48 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.40 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 543 -> 541 MB.

@@ -5,7 +5,8 @@ snapshot of the table as a DataFrame; writers put it in a new folder and never
 overwrite the snapshot they read.
 
 ``merge_last_wins`` is the upload merge: lines apply in upload order
-(``uploaded_at``, ``file_id``, ``line_no``) and the last line of a
+(``upload_place``, which follows ``uploaded_at`` and ``file_id``, then
+``line_no``) and the last line of a
 ``(store_id, product_id, date)`` key wins, except that a column absent from a
 file's header keeps the earlier value.  It is one aggregation with ``max_by``
 on an ordering struct: each task collapses its own lines before the shuffle,
@@ -23,20 +24,14 @@ SALES_COLUMNS = ("store_id", "product_id", "date", "product_name", "category", "
 OPTIONAL = ("category", "cost", "stock_level")
 
 
-def _order() -> F.Column:
-    return F.struct(F.col("_tier"), F.col("uploaded_at"), F.col("file_id"), F.col("line_no"))
-
-
 def merge_last_wins(rows: DataFrame) -> DataFrame:
     """Collapse rows to one per key, last in upload order winning.
 
-    ``rows`` carries the sales columns plus ``uploaded_at``, ``file_id``,
-    ``line_no`` and ``has_category``, ``has_cost``, ``has_stock_level``; an
-    optional ``_tier`` column ranks whole groups (0 = an earlier snapshot).
+    ``rows`` carries the sales columns plus ``upload_place``, ``line_no`` and
+    ``has_category``, ``has_cost``, ``has_stock_level``; an optional ``_tier``
+    column ranks whole groups (0 = an earlier snapshot).
     """
-    if "_tier" not in rows.columns:
-        rows = rows.withColumn("_tier", F.lit(1))
-    order = _order()
+    order = F.struct(*[c for c in ("_tier", "upload_place", "line_no") if c in rows.columns])
     merged = rows.groupBy(*KEY).agg(
         F.max_by(F.struct("product_name", "quantity_sold", "revenue"), order).alias("_last"),
         *[F.max_by(c, F.when(F.col(f"has_{c}"), order)).alias(c) for c in OPTIONAL],
@@ -50,6 +45,7 @@ def snapshot_as_rows(sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_COLUMNS).withColumns({
         "_tier": F.lit(0),
         "uploaded_at": F.lit(None).cast("timestamp"),
+        "upload_place": F.lit(None).cast("long"),
         "file_id": F.lit(None).cast("string"),
         "line_no": F.lit(None).cast("long"),
         **{f"has_{c}": F.lit(True) for c in OPTIONAL},
@@ -62,13 +58,14 @@ def sum_within_file(rows: DataFrame) -> DataFrame:
     Quantity and revenue are summed; the other columns come from the file's
     last such line, which also gives the group its place in upload order.
     """
-    grouped = rows.groupBy("file_id", "uploaded_at", *KEY, "has_category", "has_cost", "has_stock_level").agg(
+    grouped = rows.groupBy("file_id", *KEY, "has_category", "has_cost", "has_stock_level").agg(
         F.sum("quantity_sold").alias("quantity_sold"),
         F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
         F.max_by(F.struct("product_name", "category", "cost", "stock_level"), "line_no").alias("_last"),
+        F.max("upload_place").alias("upload_place"),
         F.max("line_no").alias("line_no"),
     )
-    return grouped.select("file_id", "uploaded_at", "line_no", *KEY, "_last.product_name", "_last.category",
+    return grouped.select("file_id", "upload_place", "line_no", *KEY, "_last.product_name", "_last.category",
                           "quantity_sold", "revenue", "_last.cost", "_last.stock_level",
                           "has_category", "has_cost", "has_stock_level")
 

@@ -80,6 +80,13 @@ def sales_lines(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFr
     return parsed.withColumns(flags)
 
 
+def spread_once(sales_upload_rows: DataFrame) -> DataFrame:
+    """Lines to be read several times; those that come in too few files for all cores are dealt out once and stored."""
+    rows = sales_upload_rows.select("file_id", "line_no", *SALES_COLUMNS)
+    dealt = spread(rows)
+    return rows if dealt is rows else stored(dealt, "upload-lines")
+
+
 # The per-file table goes to all machines for up to this many files (some 20 MB), else both sides are shuffled.
 BROADCAST_FILES = 200_000
 KEPT = "_date_ok AND _keys_ok"
@@ -189,11 +196,18 @@ def clean_lines(lines: DataFrame, medians: DataFrame) -> DataFrame:
 
 CLEAN_COLUMNS = ("file_id", "line_no", "store_id", "product_id", "date", "product_name", "category",
                  "quantity_sold", "revenue", "cost", "stock_level")
-MERGE_COLUMNS = CLEAN_COLUMNS + ("uploaded_at", "has_category", "has_cost", "has_stock_level")
+MERGE_COLUMNS = CLEAN_COLUMNS + ("uploaded_at", "upload_place", "has_category", "has_cost", "has_stock_level")
+
+
+def upload_places(files: DataFrame) -> DataFrame:
+    """Each file's place in upload order: one number, so that merges need not carry its time and id with every value."""
+    return files.select("file_id", "uploaded_at").orderBy("uploaded_at", "file_id").select(
+        "file_id", F.monotonically_increasing_id().alias("upload_place"))
 
 
 def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_accepted: bool) -> DataFrame:
     """Cleaned lines of all sales files, or of those that pass every strict check, with MERGE_COLUMNS."""
+    sales_upload_rows = spread_once(sales_upload_rows)
     lines = sales_lines(upload_files, sales_upload_rows)
     checks = stored(file_checks(upload_files, lines), "file-checks")
     if only_accepted:
@@ -202,7 +216,7 @@ def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_ac
         lines = sales_lines(upload_files.join(checks, "file_id", "left_semi"), sales_upload_rows)
     few = upload_files.count() <= BROADCAST_FILES
     medians = column_medians(lines, F.broadcast(checks) if few else checks)
-    medians = stored(checks.select("file_id").join(medians, "file_id", "left"), "file-medians")
+    medians = stored(upload_places(checks).join(medians, "file_id", "left"), "file-medians")
     return clean_lines(lines, F.broadcast(medians) if few else medians).select(*MERGE_COLUMNS)
 
 

@@ -1,8 +1,11 @@
-"""Lines of sales uploads and how they meet their files."""
+"""Lines of sales uploads: how they meet their files, and in which order they merge."""
 
 from __future__ import annotations
 
-from mercato.operators.quality import SALES_COLUMNS, sales_lines
+import datetime as dt
+
+from mercato.operators.merge import merge_last_wins, sum_within_file
+from mercato.operators.quality import SALES_COLUMNS, cleaned_files, sales_lines, spread_once, upload_places
 
 HEADER = "date,product_id,product_name,quantity_sold,revenue,store_id"
 FILES = "file_id string, owner_id string, kind string, dataset_name string, file_path string, header string, uploaded_at timestamp"
@@ -29,3 +32,20 @@ def test_lines_are_not_shuffled_to_meet_files_beyond_sparks_own_limit(spark):
         assert sorted(r["file_id"] for r in known.collect()) == ["f1", "f2", "f2"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_lines_of_few_files_are_dealt_out_once(spark):
+    lines = _lines(spark, ("f1", 1, "1"), ("f1", 1, "1"), (None, None, None)).coalesce(1)
+    dealt = spread_once(lines)
+    assert "Exchange" not in dealt._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, lines.collect()))
+    assert spread_once(lines.limit(0)).count() == 0
+
+
+def test_files_merge_by_time_then_id_and_those_without_time_first(spark):
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    files = _files(spark, ("f1", late), ("f4", early), ("f3", early), ("f5", None))
+    assert [r["file_id"] for r in upload_places(files).orderBy("upload_place").collect()] == ["f5", "f3", "f4", "f1"]
+    rows = cleaned_files(files, _lines(spark, ("f1", 1, "1"), ("f1", 2, "2"), ("f4", 1, "8"), ("f5", 1, "9")), only_accepted=True)
+    assert [r["quantity_sold"] for r in merge_last_wins(rows).collect()] == [2]
+    assert [r["quantity_sold"] for r in merge_last_wins(sum_within_file(rows)).collect()] == [3]
