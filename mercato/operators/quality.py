stream_sales_uploads: a batch works out its files, checks and cleaned lines once

Symptom: Each micro-batch read what had arrived many times over, and ran the strict checks twice.
Evidence: Over 0.35 million lines in four batches, the event log shows 7.7 million rows read. Some 2.8 million of these lay out the input; the rest is validation, cleaning and merging, each reading the batch again.
Fix: The batch's files, their checks and the cleaned lines are stored once. Validation and cleaning take the same checks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4083 -> 2159 s, shuffle 13.52 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 5.67 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 437 -> 319 MB; at 6 GB of input CPU 17230 -> 10370 s, shuffle 81.65 -> 27.56 GB, spill 4.57 -> 4.74 GB, read 72.17 -> 35.51 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 1242 -> 1342 MB; with hot keys, at 1 GB of input CPU 3633 -> 2184 s, shuffle 13.75 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 5.67 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 437 -> 319 MB.

@@ -159,9 +159,13 @@ def file_checks(upload_files: DataFrame, lines: DataFrame) -> DataFrame:
                     "accepted", "failed_checks", *COUNTERS, *[f"fills_{c}" for c in SALES_NUMERIC]))
 
 
-def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame) -> DataFrame:
-    """One row per failed strict check: file, check, column and offending count."""
-    checks = file_checks(upload_files, sales_lines(upload_files, sales_upload_rows))
+def validate_sales_files(upload_files: DataFrame, sales_upload_rows: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+    """One row per failed strict check: file, check, column and offending count.
+
+    ``checks`` are the files' ``file_checks``, if they are known already.
+    """
+    if checks is None:
+        checks = file_checks(upload_files, sales_lines(upload_files, sales_upload_rows))
     return (checks.select("file_id", F.explode("failed_checks").alias("f"))
             .select("file_id", "f.check_name", "f.column_name", "f.bad_count"))
 
@@ -205,11 +209,16 @@ def upload_places(files: DataFrame) -> DataFrame:
         "file_id", F.monotonically_increasing_id().alias("upload_place"))
 
 
-def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_accepted: bool) -> DataFrame:
-    """Cleaned lines of all sales files, or of those that pass every strict check, with MERGE_COLUMNS."""
+def cleaned_files(upload_files: DataFrame, sales_upload_rows: DataFrame, only_accepted: bool,
+                  checks: DataFrame | None = None) -> DataFrame:
+    """Cleaned lines of all sales files, or of those that pass every strict check, with MERGE_COLUMNS.
+
+    ``checks`` are the files' stored ``file_checks``, if they are known already.
+    """
     sales_upload_rows = spread_once(sales_upload_rows)
     lines = sales_lines(upload_files, sales_upload_rows)
-    checks = stored(file_checks(upload_files, lines), "file-checks")
+    if checks is None:
+        checks = stored(file_checks(upload_files, lines), "file-checks")
     if only_accepted:
         checks = checks.where(F.col("accepted"))
         # lines of rejected files are not parsed again

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators import catalog, merge, quality
+from mercato.session import stored
 from mercato.streaming.changes import ChangeTable
 
 FILE_SCHEMA = ("file_id string, owner_id string, kind string, dataset_name string, file_path string, header string, encoding string, "
@@ -53,12 +54,16 @@ def quarantine(spark: SparkSession, folder: str) -> ChangeTable:
 
 
 def apply_uploads(arrived: DataFrame, folder: str, batch: int) -> None:
-    """Validate, clean and merge the files of one micro-batch; whole files arrive together."""
+    """Validate, clean and merge the files of one micro-batch; whole files arrive together.
+
+    Files, their checks and the cleaned lines are each worked out once and stored, since several steps read them.
+    """
     spark = arrived.sparkSession
-    files = arrived.select(*[c.split()[0] for c in FILE_SCHEMA.split(", ")]).dropDuplicates(["file_id"])
-    lines = arrived.where("line_no is not null").select("file_id", "line_no", *quality.SALES_COLUMNS)
-    quarantine(spark, folder).write(quality.validate_sales_files(files, lines), batch)
-    rows = quality.cleaned_files(files, lines, only_accepted=True)
+    files = stored(arrived.select(*[c.split()[0] for c in FILE_SCHEMA.split(", ")]).dropDuplicates(["file_id"]), "arrived-files")
+    lines = quality.spread_once(arrived.where("line_no is not null"))
+    checks = stored(quality.file_checks(files, quality.sales_lines(files, lines)), "file-checks")
+    quarantine(spark, folder).write(quality.validate_sales_files(files, lines, checks), batch)
+    rows = stored(quality.cleaned_files(files, lines, only_accepted=True, checks=checks), "arrived-sales")
     table = sales_table(spark, folder)
     before = table.current(batch).join(rows.select(*merge.KEY).distinct(), list(merge.KEY), "left_semi")
     table.write(merge.merge_last_wins(merge.snapshot_as_rows(before).unionByName(rows.withColumn("_tier", F.lit(1)))), batch)
